@@ -295,3 +295,38 @@ def export_negotiation_documents(spark, data_dir):
     out = f"{warehouse_dir(spark)}/exports/negotiation_documents"
     files.write_json_documents(_t(spark, data_dir, "negotiations"), out)
     return files.read_json_documents(spark, out, schemas.NEGOTIATIONS)
+
+
+# ---- streaming --------------------------------------------------------------
+
+def _stream_target(spark, job: str, source: str) -> str:
+    import hashlib
+
+    return f"{warehouse_dir(spark)}/streams.db/{job}-{hashlib.sha1(source.encode()).hexdigest()[:12]}"
+
+
+def stream_attendance_monthly(spark, data_dir):
+    """Stream the attendance table's files through the monthly department totals."""
+    from hangar.streaming import jobs as streams
+
+    return streams.stream_attendance_monthly(
+        spark, data_dir, _t(spark, data_dir, "employees"),
+        _stream_target(spark, "attendance_monthly", data_dir), fmt="parquet", glob="employee_attendance.parquet")
+
+
+def stream_payments_cash_flow(spark, data_dir):
+    """Stream the payments table's files through the monthly cash-flow totals."""
+    from hangar.streaming import jobs as streams
+
+    return streams.stream_payments_cash_flow(
+        spark, data_dir, _t(spark, data_dir, "invoices"),
+        _stream_target(spark, "payments_cash_flow", data_dir), fmt="parquet", glob="payments.parquet")
+
+
+def stream_negotiation_upsert(spark, data_dir):
+    """Stream the negotiation documents into the current-document table."""
+    from hangar.streaming import jobs as streams
+
+    return streams.stream_negotiation_upsert(
+        spark, data_dir, _stream_target(spark, "negotiation_upsert", data_dir), fmt="parquet",
+        glob="negotiations.parquet")

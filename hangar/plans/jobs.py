@@ -143,3 +143,26 @@ def refresh_marts(spark: SparkSession, raw: dict[str, DataFrame], database: str
     }
     counts = _land_many(spark, available, database)
     return spark.createDataFrame(counts, "mart string, rows bigint")
+
+
+def ingest_negotiation_documents(spark: SparkSession, path: str, database: str = "raw") -> DataFrame:
+    """Read exported documents (array or line layout), split and land headers and rounds.
+
+    Returns (table_name, rows): documents landed as ``negotiations`` and
+    array elements landed as ``negotiation_rounds``; repeated documents are
+    landed as they come.
+    """
+    from hangar import schemas
+    from hangar.sources.files import read_json_documents
+
+    docs = read_json_documents(spark, path, schemas.NEGOTIATIONS)
+    return land_tables(spark, split_documents(docs), database)
+
+
+def ingest_attendance_file(spark: SparkSession, uri: str, database: str = "raw") -> DataFrame:
+    """Read the attendance CSV with its declared schema and land it unchanged; return the landed table."""
+    from hangar import schemas
+    from hangar.sources.files import read_object_csv
+
+    replace_table(read_object_csv(spark, uri, schemas.EMPLOYEE_ATTENDANCE), "employee_attendance", database=database)
+    return spark.table(f"`{database}`.employee_attendance")

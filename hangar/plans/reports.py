@@ -330,3 +330,24 @@ def stream_negotiation_upsert(spark, data_dir):
     return streams.stream_negotiation_upsert(
         spark, data_dir, _stream_target(spark, "negotiation_upsert", data_dir), fmt="parquet",
         glob="negotiations.parquet")
+
+
+# ---- predictive reports -----------------------------------------------------
+
+def late_delivery_model(spark, data_dir):
+    from hangar.operators import learning
+
+    return learning.late_delivery_model(_t(spark, data_dir, "sales_orders"), _t(spark, data_dir, "contractors"),
+                                        _t(spark, data_dir, "products"))
+
+
+def negotiation_outcome_model(spark, data_dir):
+    from hangar.operators import learning
+
+    return learning.negotiation_outcome_model(_t(spark, data_dir, "negotiations"))
+
+
+def monthly_revenue_forecast(spark, data_dir):
+    from hangar.operators import learning
+
+    return learning.monthly_revenue_forecast(_t(spark, data_dir, "sales_orders"))

@@ -23,17 +23,28 @@ _CSV_OPTIONS = {
 
 
 def _hadoop_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
-    """Data files under ``path`` with their first non-blank byte (metadata-sized reads)."""
+    """Data files under ``path`` (recursively) with their first non-blank byte.
+
+    Only the first bytes of each file are read, on the driver: a listing-sized
+    cost, whatever the size of the files.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         raise FileNotFoundError(path)
-    statuses = [fs.getFileStatus(hpath)] if fs.isFile(hpath) else list(fs.listStatus(hpath))
+    if fs.isFile(hpath):
+        statuses = [fs.getFileStatus(hpath)]
+    else:
+        statuses, it = [], fs.listFiles(hpath, True)
+        while it.hasNext():
+            statuses.append(it.next())
+    base = fs.makeQualified(hpath).toUri().getPath().rstrip("/")
     out = []
     for st in statuses:
-        name = st.getPath().getName()
-        if not st.isFile() or name.startswith((".", "_")) or st.getLen() == 0:
+        rel = st.getPath().toUri().getPath()[len(base):]
+        hidden = any(part.startswith((".", "_")) for part in rel.split("/") if part)
+        if not st.isFile() or hidden or st.getLen() == 0:
             continue
         stream = fs.open(st.getPath())
         try:

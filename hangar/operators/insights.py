@@ -92,3 +92,23 @@ def top_research_spend(research_overview: DataFrame, k: int = 1) -> DataFrame:
     """The research project(s) with the highest amount spent (ties: smaller id)."""
     return research_overview.orderBy(F.col("spent").desc_nulls_last(),
                                      F.col("project_id").asc_nulls_last()).limit(k)
+
+
+def _top_sql(mart_sql: str, order: str) -> str:
+    return f"select * from ({mart_sql}) order by {order} limit 1"
+
+
+def _top_sql_lazy():
+    from hangar.operators.marts import MART_REVENUE_BY_CONTRACTOR_SQL, MART_SALES_SUMMARY_SQL, MART_SUPPLIER_SCORECARD_SQL
+
+    return (
+        _top_sql(MART_REVENUE_BY_CONTRACTOR_SQL, "total_revenue desc nulls last, contractor_id asc nulls last"),
+        f"""select product_id, max(product_name) as product_name, max(product_code) as product_code,
+                   cast(sum(total_orders) as bigint) as total_orders
+            from ({MART_SALES_SUMMARY_SQL}) group by 1
+            order by total_orders desc nulls last, product_id asc nulls last limit 1""",
+        _top_sql(MART_SUPPLIER_SCORECARD_SQL, "total_units_ordered desc nulls last, supplier_id asc nulls last"),
+    )
+
+
+TOP_CONTRACTORS_SQL, TOP_PRODUCTS_SQL, TOP_SUPPLIERS_SQL = _top_sql_lazy()

@@ -166,3 +166,33 @@ def ingest_attendance_file(spark: SparkSession, uri: str, database: str = "raw")
 
     replace_table(read_object_csv(spark, uri, schemas.EMPLOYEE_ATTENDANCE), "employee_attendance", database=database)
     return spark.table(f"`{database}`.employee_attendance")
+
+
+def _count_sql(names: list[str]) -> str:
+    return "\nunion all\n".join(f"select '{n}' as table_name, count(*) as rows from {n}" for n in names)
+
+
+_FLAT = ["departments", "employees", "contractors", "products", "sales_orders", "suppliers", "components",
+         "purchase_orders", "invoices", "payments"]
+_ROUNDS_COUNT = "select 'negotiation_rounds' as table_name, cast(coalesce(sum(len(rounds)), 0) as bigint) as rows from negotiations"
+
+SNAPSHOT_OPERATIONAL_TABLES_SQL = _count_sql(_FLAT)
+INGEST_ALL_SQL = "\nunion all\n".join([_count_sql(_FLAT + ["negotiations", "employee_attendance"]), _ROUNDS_COUNT])
+INGEST_NEGOTIATION_DOCUMENTS_SQL = "\nunion all\n".join([_count_sql(["negotiations"]), _ROUNDS_COUNT])
+
+
+def _refresh_marts_sql() -> str:
+    m = marts
+    parts = {
+        "mart_sales_summary": m.MART_SALES_SUMMARY_SQL,
+        "mart_revenue_by_contractor": m.MART_REVENUE_BY_CONTRACTOR_SQL,
+        "mart_order_status_overview": m.MART_ORDER_STATUS_OVERVIEW_SQL,
+        "mart_negotiation_analytics": m.MART_NEGOTIATION_ANALYTICS_SQL,
+        "mart_supplier_scorecard": m.MART_SUPPLIER_SCORECARD_SQL,
+        "mart_payment_analytics": m.MART_PAYMENT_ANALYTICS_SQL,
+        "mart_employee_attendance": m.MART_EMPLOYEE_ATTENDANCE_SQL,
+    }
+    return "\nunion all\n".join(f"select '{k}' as mart, count(*) as rows from ({v})" for k, v in parts.items())
+
+
+REFRESH_MARTS_SQL = _refresh_marts_sql()

@@ -104,3 +104,9 @@ def read_object_csv(spark: SparkSession, uri: str, schema: StructType) -> DataFr
 def write_csv(df: DataFrame, uri: str) -> None:
     """Write CSV with one header line per file, replacing the folder; NULL is an empty field."""
     df.write.mode("overwrite").options(**_CSV_OPTIONS).option("emptyValue", '""').csv(uri)
+
+
+# A written folder read back equals its input, so the reference result of an
+# export (or of landing a CSV) is the input table itself.
+EXPORT_ATTENDANCE_CSV_SQL = "select * from employee_attendance"
+EXPORT_NEGOTIATION_DOCUMENTS_SQL = "select * from negotiations"

@@ -9,7 +9,6 @@ because the DataFrames stay lazy.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hangar import schemas
@@ -54,26 +53,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def replace_table(df: DataFrame, name: str, database: str = "raw", location: str | None = None,
                   partition_by: list[str] | None = None) -> int:
-    """Replace a catalog table whole (rows and columns) and return rows written.
+    """Replace a catalog table whole (rows and columns) and return the rows it now holds.
 
     The table is external, stored at ``location`` (default
     ``<warehouse>/<database>.db/<name>``), so a later session can replace it
-    again even though an in-memory catalog forgot it.  The row count is
-    observed while writing, so the data is scanned only once.
+    again even though an in-memory catalog forgot it.  Rows are counted on the
+    stored table, which for Parquet reads only file footers.
     """
     spark = df.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     location = location or f"{warehouse_dir(spark)}/{database}.db/{name}"
-    from pyspark.sql.observation import Observation
-
-    obs = Observation(f"rows_{database}_{name}")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite").format("parquet").option("path", location)
+    writer = df.write.mode("overwrite").format("parquet").option("path", location)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
     writer.saveAsTable(f"`{database}`.`{name}`")
-    return int(obs.get["rows"])
+    return spark.table(f"`{database}`.`{name}`").count()
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -17,13 +17,13 @@ from hangar.sources.tables import checkpoint_dir
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def stream_location(spark: SparkSession, job: str, source: str) -> str:
-    """A checkpoint folder for ``job`` reading ``source``, under the shared checkpoint dir.
+def stream_location(spark: SparkSession, job: str, source: str, target: str) -> str:
+    """A checkpoint folder for ``job`` from ``source`` to ``target``, under the shared checkpoint dir.
 
-    The source path is part of the name, so the same job over another source
-    never resumes from the wrong progress and state.
+    Source and target paths are part of the name, so a job over another source,
+    or writing another table, never resumes from the wrong progress and state.
     """
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
+    tag = hashlib.sha1(f"{source}\n{target}".encode()).hexdigest()[:16]
     return f"{checkpoint_dir(spark)}/streams/{job}-{tag}"
 
 
@@ -90,7 +90,7 @@ def stream_attendance_monthly(spark: SparkSession, source: str, employees: DataF
     rows = read_file_stream(spark, source, schemas.EMPLOYEE_ATTENDANCE, fmt, glob, max_files_per_trigger)
     totals = attendance_monthly_totals(rows, employees)
     q = (totals.writeStream.outputMode("complete").foreachBatch(_overwrite_sink(target))
-         .option("checkpointLocation", checkpoint or stream_location(spark, "attendance_monthly", source))
+         .option("checkpointLocation", checkpoint or stream_location(spark, "attendance_monthly", source, target))
          .trigger(availableNow=True).start())
     _run(q)
     return spark.read.parquet(target)
@@ -119,7 +119,7 @@ def stream_payments_cash_flow(spark: SparkSession, source: str, invoices: DataFr
     payments = read_file_stream(spark, source, schemas.PAYMENTS, fmt, glob, max_files_per_trigger)
     q = (cash_flow_totals(payments, invoices).writeStream.outputMode("complete")
          .foreachBatch(_overwrite_sink(target))
-         .option("checkpointLocation", checkpoint or stream_location(spark, "payments_cash_flow", source))
+         .option("checkpointLocation", checkpoint or stream_location(spark, "payments_cash_flow", source, target))
          .trigger(availableNow=True).start())
     _run(q)
     return spark.read.parquet(target)
@@ -180,7 +180,24 @@ def stream_negotiation_upsert(spark: SparkSession, source: str, target: str, fmt
     else:
         docs = read_file_stream(spark, source, schemas.NEGOTIATIONS, fmt, glob, max_files_per_trigger)
     q = (docs.writeStream.foreachBatch(lambda b, i: upsert_documents(spark, b, target, buckets))
-         .option("checkpointLocation", checkpoint or stream_location(spark, "negotiation_upsert", source))
+         .option("checkpointLocation", checkpoint or stream_location(spark, "negotiation_upsert", source, target))
          .trigger(availableNow=True).start())
     _run(q)
     return spark.read.schema(_bucketed_schema()).parquet(target).drop(BUCKET)
+
+
+STREAM_ATTENDANCE_MONTHLY_SQL = """
+with d as (select distinct * from employee_attendance)
+select e.department_id, cast(date_trunc('month', try_cast(d.date as date)) as date) as attendance_month,
+       count(*) as attendance_rows, count(*) filter (where d.status = 'present') as present_days,
+       sum(d.hours_worked) as total_hours
+from d left join employees e on d.employee_id = e.employee_id
+group by 1, 2
+"""
+
+STREAM_PAYMENTS_CASH_FLOW_SQL = """
+select i.source_type, cast(date_trunc('month', p.payment_date) as date) as payment_month, p.method,
+       count(*) as total_payments, cast(sum(p.amount) as decimal(38,2)) as total_amount
+from payments p left join invoices i on p.invoice_id = i.invoice_id
+group by 1, 2, 3
+"""

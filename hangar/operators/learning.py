@@ -36,18 +36,22 @@ def _positive_probability(scored: DataFrame) -> F.Column:
 # ---- late delivery ----------------------------------------------------------
 
 def delivery_features(sales_orders: DataFrame, contractors: DataFrame, products: DataFrame) -> DataFrame:
-    """Per order: lead time granted, size, price per unit, product class and customer type."""
+    """Per order: lead time granted, size, price per unit, product class and customer type.
+
+    Missing numbers become 0 and missing categories ``unknown``, so every order
+    can be scored.
+    """
     c = contractors.select(F.col("contractor_id").alias("_cid"), F.coalesce("client_type", F.lit("unknown")).alias("client_type"))
     p = products.select(F.col("product_id").alias("_pid"), F.coalesce("product_class", F.lit("unknown")).alias("product_class"))
     o = sales_orders.join(c, sales_orders.contractor_id == c._cid, "left").join(
         p, sales_orders.product_id == p._pid, "left")
     return o.select(
         "order_id", "status", "actual_delivery_date", "delivery_deadline",
-        days_between("delivery_deadline", "order_date").cast("double").alias("lead_days"),
+        F.coalesce(days_between("delivery_deadline", "order_date").cast("double"), F.lit(0.0)).alias("lead_days"),
         F.log1p(F.coalesce(F.col("quantity"), F.lit(0)).cast("double")).alias("log_quantity"),
         F.log1p(F.coalesce(F.col("total_price").cast("double") / F.greatest(F.col("quantity"), F.lit(1)),
                            F.lit(0.0))).alias("log_unit_price"),
-        F.month("order_date").cast("double").alias("order_month_of_year"),
+        F.coalesce(F.month("order_date").cast("double"), F.lit(0.0)).alias("order_month_of_year"),
         F.coalesce(F.col("client_type"), F.lit("unknown")).alias("client_type"),
         F.coalesce(F.col("product_class"), F.lit("unknown")).alias("product_class"),
     )

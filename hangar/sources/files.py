@@ -93,16 +93,24 @@ def write_json_documents(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
-def read_object_csv(spark: SparkSession, uri: str, schema: StructType) -> DataFrame:
+def read_object_csv(spark: SparkSession, uri: str, schema: StructType, multi_line: bool = False) -> DataFrame:
     """Read UTF-8 CSV with a header from a file, folder or bucket URI with a declared schema.
 
     Only an empty field becomes NULL; text such as ``08:05`` or ``NA`` stays text.
+    Files are split across tasks; pass ``multi_line`` for files whose quoted
+    values contain line breaks (such files are then read whole, one per task).
     """
-    return spark.read.schema(schema).options(**_CSV_OPTIONS).option("mode", "FAILFAST").csv(uri)
+    return (spark.read.schema(schema).options(**_CSV_OPTIONS).option("multiLine", str(multi_line).lower())
+            .option("mode", "FAILFAST").csv(uri))
 
 
 def write_csv(df: DataFrame, uri: str) -> None:
-    """Write CSV with one header line per file, replacing the folder; NULL is an empty field."""
+    """Write CSV with one header line per file, replacing the folder; NULL is an empty field.
+
+    Text with commas, quotes or line breaks is quoted and leading or trailing
+    spaces are kept.  Empty text is written as a quoted empty field, which the
+    reader, like NULL, reads back as NULL.
+    """
     df.write.mode("overwrite").options(**_CSV_OPTIONS).option("emptyValue", '""').csv(uri)
 
 

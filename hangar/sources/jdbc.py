@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -11,30 +12,26 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, key: str | None =
                     schema: StructType | None = None) -> DataFrame:
     """Read all rows and columns of one table, range-partitioned on a numeric key.
 
-    The key's bounds come from one small ``min/max`` query; executors then
+    The key's bounds come from one ``min/max`` pushed into the database; executors then
     read ``num_partitions`` key ranges in parallel, so no rows pass through
     the driver.  With a declared ``schema`` the columns are cast to it and
     put in its order.
     """
     props = dict(properties or {})
+
+    def reader():
+        return spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**props)
+
     if key:
-        bounds = (
-            spark.read.format("jdbc").option("url", url)
-            .option("query", f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}")
-            .options(**props).load().first()
-        )
-        lo, hi = bounds[0], bounds[1]
+        # MIN/MAX run inside the database (aggregate pushdown), one row comes back.
+        lo, hi = reader().option("pushDownAggregate", "true").load().agg(F.min(key), F.max(key)).first()
         if lo is not None:
-            reader = (
-                spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**props)
-                .option("partitionColumn", key).option("lowerBound", str(int(lo)))
-                .option("upperBound", str(int(hi) + 1)).option("numPartitions", str(num_partitions))
-            )
-            df = reader.load()
+            df = (reader().option("partitionColumn", key).option("lowerBound", str(int(lo)))
+                  .option("upperBound", str(int(hi) + 1)).option("numPartitions", str(num_partitions)).load())
         else:
-            df = spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**props).load()
+            df = reader().load()
     else:
-        df = spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**props).load()
+        df = reader().load()
     if schema is not None:
         lower = {c.lower(): c for c in df.columns}
         df = df.select(*[df[lower[f.name.lower()]].cast(f.dataType).alias(f.name) for f in schema.fields])

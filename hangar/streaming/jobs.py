@@ -144,8 +144,7 @@ def upsert_documents(spark: SparkSession, batch: DataFrame, target: str, buckets
     incoming = _with_bucket(negotiation_latest_versions(batch), buckets)
     fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
     fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    exists = fs.exists(fs_path) and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target + "/_SUCCESS"))
-    if exists:
+    if fs.exists(fs_path):
         # The touched bucket numbers: at most ``buckets`` small integers.
         touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
         if not touched:

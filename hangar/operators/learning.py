@@ -87,28 +87,34 @@ def late_delivery_model(sales_orders: DataFrame, contractors: DataFrame, product
 # ---- negotiation outcome ----------------------------------------------------
 
 def negotiation_features(docs: DataFrame) -> DataFrame:
-    """Per current document: size, list price, rounds, and how the last offer moved."""
+    """Per current document: size, list price, product and how the counter-offers moved.
+
+    Only ``counter_offered`` rounds are used: the deciding round of a closed
+    negotiation (accepted or rejected) would give its outcome away, and an
+    open negotiation has no such round yet.
+    """
     current = negotiation_latest_versions(docs)
-    last = F.try_element_at(F.array_sort(F.col("rounds")), F.lit(-1))
-    n = F.size("rounds")
-    by_contractor = F.size(F.filter("rounds", lambda r: r["proposed_by"] == "contractor"))
+    counters = F.array_sort(F.filter("rounds", lambda r: r["outcome"] == "counter_offered"))
+    first = F.try_element_at(counters, F.lit(1))
+    last = F.try_element_at(counters, F.lit(-1))
+    listed = F.col("initial_list_price")
     return current.select(
         "negotiation_id", "final_outcome",
         F.log1p(F.coalesce(F.col("quantity"), F.lit(0)).cast("double")).alias("log_quantity"),
-        F.log1p(F.coalesce(F.col("initial_list_price"), F.lit(0.0))).alias("log_list_price"),
-        n.cast("double").alias("rounds"),
-        F.when(n > 0, by_contractor / n).otherwise(0.0).alias("contractor_share"),
-        F.coalesce(F.when(F.col("initial_list_price") > 0,
-                          last["unit_price_proposed"] / F.col("initial_list_price")), F.lit(1.0)).alias("last_price_ratio"),
+        F.log1p(F.coalesce(listed, F.lit(0.0))).alias("log_list_price"),
+        F.size(counters).cast("double").alias("counter_offers"),
+        F.coalesce(F.when(listed > 0, first["unit_price_proposed"] / listed), F.lit(1.0)).alias("first_offer_ratio"),
+        F.coalesce(F.when(listed > 0, last["unit_price_proposed"] / listed), F.lit(1.0)).alias("last_offer_ratio"),
         F.coalesce(days_between(iso_date("last_update"), iso_date("start_date")), F.lit(0)).cast("double")
         .alias("duration_days"),
         F.coalesce(last["proposed_by"], F.lit("none")).alias("last_proposed_by"),
+        F.coalesce(F.col("product_code"), F.lit("none")).alias("product_code"),
     )
 
 
-NEGOTIATION_NUMERIC = ["log_quantity", "log_list_price", "rounds", "contractor_share", "last_price_ratio",
+NEGOTIATION_NUMERIC = ["log_quantity", "log_list_price", "counter_offers", "first_offer_ratio", "last_offer_ratio",
                        "duration_days"]
-NEGOTIATION_CATEGORICAL = ["last_proposed_by"]
+NEGOTIATION_CATEGORICAL = ["last_proposed_by", "product_code"]
 
 
 def negotiation_training_set(features: DataFrame) -> DataFrame:

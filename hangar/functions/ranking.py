@@ -1,0 +1,49 @@
+"""Global ranks computed in parallel.
+
+A window with an ORDER BY but no PARTITION BY runs in a single task.  Here the
+rows are instead cut into value ranges (buckets) at approximate quantiles of
+the ranked column; each bucket is ranked by its own task, and each bucket's
+offset (rows, or distinct values, in all higher buckets) comes from a
+per-bucket count table whose size is the bucket count, so it is broadcast
+safely.  Equal values always share a bucket, so ties rank exactly as with
+``rank`` / ``dense_rank`` over the whole table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+_BUCKET = "_rank_bucket"
+
+
+def global_rank(df: DataFrame, column: str, out: str, dense: bool = False, buckets: int | None = None,
+                accuracy: int = 10000) -> DataFrame:
+    """Add ``out``: the rank of ``column`` over all rows, highest first, NULL last.
+
+    ``dense`` gives ``dense_rank`` (no gaps after ties), otherwise ``rank``.
+    """
+    spark = df.sparkSession
+    k = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    value = F.col(column)
+    key = value.cast("double")
+    probs = [i / k for i in range(1, k)] or [0.5]
+    # The k - 1 bucket edges, as a scalar subquery: one small array, planned lazily.
+    edges = df.filter(value.isNotNull()).select(F.percentile_approx(key, probs, accuracy)).scalar()
+    empty = F.array().cast("array<double>")
+    with_edges = df.withColumn("_edges", F.coalesce(edges, empty) if k > 1 else empty)
+    # Bucket 0 holds the highest values; NULLs get their own last bucket.
+    bucket = F.when(value.isNull(), F.lit(k)).otherwise(F.size(F.filter("_edges", lambda e: e > key)))
+    placed = with_edges.withColumn(_BUCKET, bucket.cast("int")).drop("_edges")
+    w = Window.partitionBy(_BUCKET).orderBy(value.desc_nulls_last())
+    local = placed.withColumn("_local", (F.dense_rank() if dense else F.rank()).over(w))
+    # Bucket sizes come from the bucketed rows directly (one partial aggregate),
+    # not from the ranked rows, so the per-bucket sort runs once.
+    sizes = placed.groupBy(_BUCKET).agg(
+        (F.count_distinct(value) + F.max(value.isNull().cast("int")) if dense else F.count(F.lit(1))).alias("_size"))
+    offsets = sizes.select(
+        _BUCKET,
+        (F.sum("_size").over(Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"))
+    ranked = local.join(F.broadcast(offsets), _BUCKET, "left")
+    return ranked.withColumn(out, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("long")).drop(
+        _BUCKET, "_local", "_offset")

@@ -5,7 +5,9 @@ the partial (map-side) aggregation absorbs hot customers and popular products
 before any shuffle; the dimension is then joined to the aggregated rows and,
 where the mart groups by the dimension's key, the partial results are merged
 again.  All merged measures are sums and counts, so the results are exact.
-Windows run after aggregation, over one row per group.
+Windows run after aggregation, over one row per group; the two ranks over
+all customers or suppliers use ``global_rank``, which ranks value ranges in
+parallel instead of in one task.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from hangar.functions import (
     pct,
     sum_money,
 )
+from hangar.functions.ranking import global_rank
 from hangar.operators.staging import SQL_DISCOUNT_PCT, SQL_WHITESPACE, discount_pct
 
 _UNBOUNDED_TO_CURRENT = (Window.unboundedPreceding, Window.currentRow)
@@ -119,8 +122,7 @@ def mart_revenue_by_contractor(sales_orders: DataFrame, contractors: DataFrame,
             (F.sum("_revenue").cast("double") / F.sum("_price_n")).alias("avg_order_value"),
         )
     )
-    rank = F.dense_rank().over(Window.orderBy(F.col("total_revenue").desc_nulls_last()))
-    return merged.withColumn("revenue_rank", rank.cast("long"))
+    return global_rank(merged, "total_revenue", "revenue_rank", dense=True)
 
 
 MART_REVENUE_BY_CONTRACTOR_SQL = f"""
@@ -271,8 +273,8 @@ def mart_supplier_scorecard(purchase_orders: DataFrame, components: DataFrame,
             F.sum("_rows").alias("_rows"),
         )
     )
-    rank = F.rank().over(Window.orderBy(F.col("total_orders").desc_nulls_last()))
-    return merged.select(
+    ranked = global_rank(merged, "total_orders", "rank_by_order_volume")
+    return ranked.select(
         "supplier_id",
         "supplier_name",
         "country",
@@ -281,7 +283,7 @@ def mart_supplier_scorecard(purchase_orders: DataFrame, components: DataFrame,
         "avg_lead_time_days",
         "delivered_count",
         pct(F.col("delivered_count"), F.col("_rows")).alias("delivery_rate_pct"),
-        rank.cast("long").alias("rank_by_order_volume"),
+        "rank_by_order_volume",
     )
 
 

@@ -121,16 +121,20 @@ from departments d left join (select department_id, min(employee_id) as head fro
 
 
 def workday_calendar(employees: DataFrame, start: str | dt.date = "2025-01-01",
-                     end: str | dt.date = "2026-04-13") -> DataFrame:
-    """One row per employee and Monday-to-Friday date from max(start, hire date) to end.
-
-    Each employee's dates are generated in place with ``sequence``, so the work
-    is spread with the employee rows and needs neither a join nor a shuffle.
+                     end: str | dt.date = "2026-04-13", leaving_column: str | None = None) -> DataFrame:
+    """One row per employee and Monday-to-Friday date from max(start, hire date) to
+    min(end, leaving date), all bounds inclusive.
+
+    ``leaving_column`` names an optional leaving-date column (NULL: still
+    employed).  Each employee's dates are generated in place with
+    ``sequence``, so the work is spread with the employee rows and needs
+    neither a join nor a shuffle.
     """
     s, e = _date(start), _date(end)
     first = F.greatest(s, F.col("hire_date"))
-    days = employees.filter(F.col("hire_date").isNotNull() & (first <= e)).select(
-        "employee_id", F.explode(F.sequence(first, e)).alias("work_date")
+    last = F.least(e, F.coalesce(F.col(leaving_column), e)) if leaving_column else e
+    days = employees.filter(F.col("hire_date").isNotNull() & (first <= last)).select(
+        "employee_id", F.explode(F.sequence(first, last)).alias("work_date")
     )
     return days.filter(F.dayofweek("work_date").between(2, 6))
 

@@ -174,6 +174,9 @@ def mart_order_status_overview(sales_orders: DataFrame, products: DataFrame) ->
     )
 
 
+# The status funnel is also known as the pipeline overview.
+mart_pipeline_overview = mart_order_status_overview
+
 MART_ORDER_STATUS_OVERVIEW_SQL = """
 select o.product_id, p.name as product_name, count(*) as total_orders,
        count(*) filter (where o.status = 'draft') as draft_orders,

@@ -167,6 +167,11 @@ def run_checks(tables: dict[str, DataFrame], checks: list[Check] | None = None)
     return report.withColumn("passed", F.col("failures") == 0)
 
 
+def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """The declared checks over the landed tables: one row per check, 26 in all."""
+    return run_checks(tables, DEFAULT_CHECKS)
+
+
 def _sql_check(c: Check) -> str:
     head = f"select '{c.model}' as model, '{c.column}' as column_name, '{c.kind}' as \"check\", "
     if c.kind == "unique":

@@ -72,7 +72,7 @@ def raw_tables(spark: SparkSession, database: str = "raw") -> dict[str, DataFram
     return {t.name: spark.table(f"`{database}`.`{t.name}`") for t in spark.catalog.listTables(database)}
 
 
-def publish_raw_views(raw: dict[str, DataFrame]) -> list[str]:
+def register_raw_views(raw: dict[str, DataFrame]) -> list[str]:
     """One all-columns view ``raw_<table>`` per landed table."""
     for name, df in raw.items():
         publish_view(df, f"raw_{name}")
@@ -87,7 +87,7 @@ def refresh_staging(spark: SparkSession, raw: dict[str, DataFrame], fail: bool =
     check failed and ``fail`` is set, ``QualityCheckFailed`` is raised after
     reporting, carrying the report.
     """
-    publish_raw_views(raw)
+    register_raw_views(raw)
     for model, df in build_all_staging(raw).items():
         publish_view(df, model)
     rows = run_checks(raw).collect()
@@ -129,12 +129,18 @@ def build_mart(raw: dict[str, DataFrame], mart: str) -> DataFrame:
     return builder(*[build_staging(raw, m) for m in models])
 
 
-def refresh_marts(spark: SparkSession, raw: dict[str, DataFrame], database: str = "marts") -> DataFrame:
-    """Daily build: rebuild, store and count every mart whose raw tables are present.
+def refresh_marts(spark: SparkSession, raw: dict[str, DataFrame], database: str = "marts",
+                  seeds_folder: str | None = None) -> DataFrame:
+    """Daily build: reload the seeds (when a folder is given), then rebuild, store and
+    count every mart whose raw tables are present.
 
-    Returns (mart, rows), rows being the count stored, observed during the write.
+    Returns (mart, rows), rows being the count of the stored table.
     """
     from hangar.plans.models import STAGING_MODELS
+    from hangar.sources.seeds import load_seeds
+
+    if seeds_folder:
+        load_seeds(spark, seeds_folder)
 
     available = {
         mart: build_mart(raw, mart)

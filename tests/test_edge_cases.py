@@ -257,3 +257,13 @@ def test_latest_versions_is_idempotent_and_prefers_longer_rounds(spark):
     got = once.collect()
     assert len(got) == 1 and got[0].num_rounds == 2
     assert negotiations.negotiation_latest_versions(once).exceptAll(once).count() == 0
+
+
+def test_workday_calendar_with_leaving_dates(spark):
+    # Hired on a Friday and leaving the next Monday gives two working days.
+    emp = spark.createDataFrame([(1, D(2025, 1, 3), D(2025, 1, 6)), (2, D(2025, 1, 3), None)],
+                                "employee_id long, hire_date date, left_on date")
+    got = sorted((r.employee_id, r.work_date) for r in
+                 workday_calendar(emp, "2025-01-01", "2025-01-07", leaving_column="left_on").collect())
+    assert got == [(1, D(2025, 1, 3)), (1, D(2025, 1, 6)), (2, D(2025, 1, 3)), (2, D(2025, 1, 6)),
+                   (2, D(2025, 1, 7))]

@@ -60,3 +60,26 @@ s as (select *, sum(new) over (partition by employee_id order by day rows betwee
 select employee_id, min(day) as start_date, max(day) as end_date, count(*) as workdays
 from s group by employee_id, spell
 """
+
+
+def attendance_conflicts(attendance: DataFrame) -> DataFrame:
+    """Employee days whose rows disagree: corrections that need review.
+
+    After dropping exact repeats, one row per (employee_id, date) with more
+    than one distinct row: the distinct statuses, sorted (NULL left out), and
+    the number of distinct rows.
+    """
+    distinct_rows = attendance.distinct()
+    return (
+        distinct_rows.groupBy("employee_id", "date")
+        .agg(F.count(F.lit(1)).alias("versions"), F.array_sort(F.collect_set("status")).alias("statuses"))
+        .filter(F.col("versions") > 1)
+        .select("employee_id", "date", "statuses", "versions")
+    )
+
+
+ATTENDANCE_CONFLICTS_SQL = """
+with d as (select distinct * from employee_attendance)
+select employee_id, date, list_sort(list_distinct(list(status))) as statuses, count(*) as versions
+from d group by 1, 2 having count(*) > 1
+"""

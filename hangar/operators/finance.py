@@ -169,3 +169,39 @@ select currency,
 from invoices where status in ('issued', 'overdue')
 group by 1, 2
 """
+
+
+def days_sales_outstanding(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per customer: how long paid sales invoices took to be paid.
+
+    Sales invoices with at least one payment; days = first payment date minus
+    issue date.  Per client_id (NULL one group): invoices, avg_days_to_pay
+    (exact mean), max_days_to_pay, and paid_late (first payment after the
+    due date).
+    """
+    first = payments.groupBy(F.col("invoice_id").alias("_iid")).agg(F.min("payment_date").alias("_first"))
+    sales_inv = invoices.filter(F.col("source_type") == "sales_order").select(
+        "invoice_id", "client_id", "issue_date", "due_date")
+    days = days_between("_first", "issue_date")
+    return (
+        sales_inv.join(first, sales_inv.invoice_id == first._iid, "inner")
+        .groupBy("client_id")
+        .agg(
+            F.count(F.lit(1)).alias("invoices"),
+            (F.sum(days).cast("double") / F.count(days)).alias("avg_days_to_pay"),
+            F.max(days).alias("max_days_to_pay"),
+            F.count_if(F.col("_first") > F.col("due_date")).cast("long").alias("paid_late"),
+        )
+    )
+
+
+DAYS_SALES_OUTSTANDING_SQL = """
+with f as (select invoice_id, min(payment_date) as first_payment from payments group by 1)
+select i.client_id, count(*) as invoices,
+       cast(sum(f.first_payment - i.issue_date) as double) / count(f.first_payment - i.issue_date) as avg_days_to_pay,
+       cast(max(f.first_payment - i.issue_date) as bigint) as max_days_to_pay,
+       count(*) filter (where f.first_payment > i.due_date) as paid_late
+from invoices i join f on f.invoice_id = i.invoice_id
+where i.source_type = 'sales_order'
+group by 1
+"""

@@ -112,3 +112,44 @@ def _top_sql_lazy():
 
 
 TOP_CONTRACTORS_SQL, TOP_PRODUCTS_SQL, TOP_SUPPLIERS_SQL = _top_sql_lazy()
+
+
+def purchase_spend_by_category_month(purchase_orders: DataFrame, components: DataFrame) -> DataFrame:
+    """Received purchase volume and spend per component category and order month.
+
+    Orders ``delivered`` or ``partially_delivered``; spend is component price
+    times quantity, exact.  The category is trimmed and lower-cased, so
+    ``Sensors `` and ``sensors`` are one; unknown components form the NULL
+    category.  Orders are reduced per component and month before the
+    components table is joined.
+    """
+    from hangar.functions import trim_ws
+
+    received = purchase_orders.filter(F.col("status").isin("delivered", "partially_delivered"))
+    per_component = received.groupBy("component_id", month_start("order_date").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("quantity").alias("_units"))
+    comp = components.select(F.col("component_id").alias("_cid"), F.lower(trim_ws("category")).alias("category"),
+                             "price")
+    return (
+        per_component.join(comp, per_component.component_id == comp._cid, "left")
+        .groupBy("category", "order_month")
+        .agg(
+            F.sum("_n").cast("long").alias("orders"),
+            F.sum("_units").cast("long").alias("units"),
+            F.sum(F.col("price") * F.col("_units").cast("decimal(20,0)")).cast("decimal(38,2)").alias("spend"),
+        )
+    )
+
+
+PURCHASE_SPEND_BY_CATEGORY_MONTH_SQL = """
+select lower(trim(c.category, (' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12) || chr(133) || chr(160)
+       || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198)
+       || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287)
+       || chr(12288)))) as category,
+       cast(date_trunc('month', po.order_date) as date) as order_month,
+       count(*) as orders, cast(sum(po.quantity) as bigint) as units,
+       cast(sum(c.price * po.quantity) as decimal(38,2)) as spend
+from purchase_orders po left join components c on po.component_id = c.component_id
+where po.status in ('delivered', 'partially_delivered')
+group by 1, 2
+"""

@@ -198,6 +198,10 @@ def order_to_cash_days(spark, data_dir):
                                       _t(spark, data_dir, "payments"))
 
 
+def days_sales_outstanding(spark, data_dir):
+    return finance.days_sales_outstanding(_t(spark, data_dir, "invoices"), _t(spark, data_dir, "payments"))
+
+
 def invoice_aging(spark, data_dir):
     return finance.invoice_aging(_t(spark, data_dir, "invoices"))
 
@@ -212,6 +216,15 @@ def attendance_absence_spells(spark, data_dir):
     return attendance.attendance_absence_spells(_t(spark, data_dir, "employee_attendance"))
 
 
+def attendance_conflicts(spark, data_dir):
+    return attendance.attendance_conflicts(_t(spark, data_dir, "employee_attendance"))
+
+
+def purchase_spend_by_category_month(spark, data_dir):
+    return insights.purchase_spend_by_category_month(_t(spark, data_dir, "purchase_orders"),
+                                                     _t(spark, data_dir, "components"))
+
+
 def on_time_delivery_by_contractor_month(spark, data_dir):
     return insights.on_time_delivery_by_contractor_month(_t(spark, data_dir, "sales_orders"))
 

@@ -17,14 +17,37 @@ from hangar.sources.tables import checkpoint_dir
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def stream_location(spark: SparkSession, job: str, source: str, target: str) -> str:
     """A checkpoint folder for ``job`` from ``source`` to ``target``, under the shared checkpoint dir.
 
-    Source and target paths are part of the name, so a job over another source,
-    or writing another table, never resumes from the wrong progress and state.
+    Source and target are part of the name, so a job over another source, or
+    writing another table, never resumes from the wrong progress and state.
+    Folders are numbered by generation: while the target exists the latest
+    generation is resumed; when the target is gone, its old progress would
+    skip files already consumed, so a new generation starts from the
+    beginning (old folders are left in place).
     """
     tag = hashlib.sha1(f"{source}\n{target}".encode()).hexdigest()[:16]
-    return f"{checkpoint_dir(spark)}/streams/{job}-{tag}"
+    base = f"{checkpoint_dir(spark)}/streams"
+    prefix = f"{job}-{tag}-g"
+    fs, bpath = _fs(spark, base)
+    generations = [0]
+    if fs.exists(bpath):
+        for st in fs.listStatus(bpath):
+            name = st.getPath().getName()
+            if name.startswith(prefix) and name[len(prefix):].isdigit():
+                generations.append(int(name[len(prefix):]))
+    latest = max(generations)
+    tfs, tpath = _fs(spark, target)
+    target_exists = tfs.exists(tpath)
+    generation = latest if (target_exists and latest > 0) else latest + 1
+    return f"{base}/{prefix}{generation}"
 
 
 def read_file_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
@@ -142,8 +165,7 @@ def upsert_documents(spark: SparkSession, batch: DataFrame, target: str, buckets
     leaves the same table.
     """
     incoming = _with_bucket(negotiation_latest_versions(batch), buckets)
-    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
-    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, fs_path = _fs(spark, target)
     if fs.exists(fs_path):
         # The touched bucket numbers: at most ``buckets`` small integers.
         touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]

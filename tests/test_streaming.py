@@ -76,3 +76,18 @@ def test_negotiation_upsert_is_order_independent(spark, data_root, scratch):
             got = streams.stream_negotiation_upsert(spark, source, target, max_files_per_trigger=1,
                                                     checkpoint=ckpt, buckets=4)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stream_rebuilds_a_removed_target(spark, data_root, scratch):
+    import shutil
+
+    sf = f"{data_root}/sf0.001"
+    inv = read_table(spark, sf, "invoices")
+    want = streams.cash_flow_totals(read_table(spark, sf, "payments"), inv)
+    target = f"{scratch}/cash"
+    first = streams.stream_payments_cash_flow(spark, sf, inv, target, glob="payments.parquet")
+    assert first.exceptAll(want).count() == 0
+    # The target is dropped (made by this test) while the shared checkpoint stays.
+    shutil.rmtree(target)
+    again = streams.stream_payments_cash_flow(spark, sf, inv, target, glob="payments.parquet")
+    assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0

@@ -43,6 +43,7 @@ def test_budget_status_bands(spark):
 
 
 def test_staging_derivations(spark):
+    # Made-up employee names with non-ASCII letters.
     e = rows(spark, schemas.EMPLOYEES, [(1, "Åse", None, D(2024, 1, 2), None, None, None, 1, 1),
                                         (2, "Jörg", "Nuñez", D(2024, 1, 2), None, None, None, 1, 0)])
     got = {r.employee_id: (r.full_name, r.is_active) for r in staging.stg_employees(e).collect()}

@@ -1,4 +1,4 @@
-"""Command-line entry for schedulers: ``spark-submit -m hangar.plans.run <job> ...``.
+"""Command-line entry for schedulers: ``spark-submit hangar/plans/run.py <job> ...``.
 
 Jobs:
 

@@ -13,10 +13,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
 
 from hangar import schemas
 from hangar.plans import jobs, reports
+from hangar.session import build_session
 from hangar.sources.tables import read_table
 
 
@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     report.add_argument("--out")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"hangar-{args.job}").getOrCreate()
+    spark = build_session(f"hangar-{args.job}")
     if args.job == "ingest":
         sources = {n: read_table(spark, args.data, n) for n in schemas.SOURCE_TABLES}
         jobs.ingest_all(spark, sources).show(truncate=False)

@@ -13,10 +13,13 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hangar import schemas
 from hangar.operators import marts
 from hangar.operators.negotiations import negotiation_headers, negotiation_rounds
 from hangar.operators.quality import run_checks
-from hangar.plans.models import build_all_staging, build_staging
+from hangar.plans.models import STAGING_MODELS, build_all_staging, build_staging
+from hangar.sources.files import read_json_documents, read_object_csv
+from hangar.sources.seeds import load_seeds
 from hangar.sources.tables import publish_view, replace_table
 
 COUNT_SCHEMA = "table_name string, rows bigint"
@@ -136,9 +139,6 @@ def refresh_marts(spark: SparkSession, raw: dict[str, DataFrame], database: str
 
     Returns (mart, rows), rows being the count of the stored table.
     """
-    from hangar.plans.models import STAGING_MODELS
-    from hangar.sources.seeds import load_seeds
-
     if seeds_folder:
         load_seeds(spark, seeds_folder)
 
@@ -158,18 +158,12 @@ def ingest_negotiation_documents(spark: SparkSession, path: str, database: str =
     array elements landed as ``negotiation_rounds``; repeated documents are
     landed as they come.
     """
-    from hangar import schemas
-    from hangar.sources.files import read_json_documents
-
     docs = read_json_documents(spark, path, schemas.NEGOTIATIONS)
     return land_tables(spark, split_documents(docs), database)
 
 
 def ingest_attendance_file(spark: SparkSession, uri: str, database: str = "raw") -> DataFrame:
     """Read the attendance CSV with its declared schema and land it unchanged; return the landed table."""
-    from hangar import schemas
-    from hangar.sources.files import read_object_csv
-
     replace_table(read_object_csv(spark, uri, schemas.EMPLOYEE_ATTENDANCE), "employee_attendance", database=database)
     return spark.table(f"`{database}`.employee_attendance")
 

@@ -8,14 +8,17 @@ current documents), replaces that table whole and returns it.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hangar import schemas
-from hangar.operators import approx, attendance, derive, finance, insights, marts, negotiations, quality, staging
+from hangar.operators import approx, attendance, derive, finance, insights, learning, marts, negotiations, quality
 from hangar.plans import jobs
-from hangar.plans.models import build_staging
+from hangar.plans.models import STAGING_MODELS, build_staging
 from hangar.sources import files
 from hangar.sources.tables import publish_mart, read_table, replace_table, warehouse_dir
+from hangar.streaming import jobs as streams
 
 
 def _raw(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
@@ -27,8 +30,6 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _stg(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
-    from hangar.plans.models import STAGING_MODELS
-
     return build_staging(_raw(spark, data_dir, STAGING_MODELS[model][1]), model)
 
 
@@ -52,8 +53,6 @@ def stg_suppliers(spark, data_dir): return _stg(spark, data_dir, "stg_suppliers"
 # ---- marts (stored, replaced whole) -----------------------------------------
 
 def _mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    from hangar.plans.models import STAGING_MODELS
-
     _, models = jobs.MART_BUILDERS[name]
     raw = _raw(spark, data_dir, *{STAGING_MODELS[m][1] for m in models})
     return publish_mart(jobs.build_mart(raw, name), name)
@@ -237,8 +236,6 @@ def supplier_lead_time_percentiles(spark, data_dir):
 # ---- top-k reports ----------------------------------------------------------
 
 def _unstored_mart(spark, data_dir, name):
-    from hangar.plans.models import STAGING_MODELS
-
     _, models = jobs.MART_BUILDERS[name]
     return jobs.build_mart(_raw(spark, data_dir, *{STAGING_MODELS[m][1] for m in models}), name)
 
@@ -313,15 +310,11 @@ def export_negotiation_documents(spark, data_dir):
 # ---- streaming --------------------------------------------------------------
 
 def _stream_target(spark, job: str, source: str) -> str:
-    import hashlib
-
     return f"{warehouse_dir(spark)}/streams.db/{job}-{hashlib.sha1(source.encode()).hexdigest()[:12]}"
 
 
 def stream_attendance_monthly(spark, data_dir):
     """Stream the attendance table's files through the monthly department totals."""
-    from hangar.streaming import jobs as streams
-
     return streams.stream_attendance_monthly(
         spark, data_dir, _t(spark, data_dir, "employees"),
         _stream_target(spark, "attendance_monthly", data_dir), fmt="parquet", glob="employee_attendance.parquet")
@@ -329,8 +322,6 @@ def stream_attendance_monthly(spark, data_dir):
 
 def stream_payments_cash_flow(spark, data_dir):
     """Stream the payments table's files through the monthly cash-flow totals."""
-    from hangar.streaming import jobs as streams
-
     return streams.stream_payments_cash_flow(
         spark, data_dir, _t(spark, data_dir, "invoices"),
         _stream_target(spark, "payments_cash_flow", data_dir), fmt="parquet", glob="payments.parquet")
@@ -338,8 +329,6 @@ def stream_payments_cash_flow(spark, data_dir):
 
 def stream_negotiation_upsert(spark, data_dir):
     """Stream the negotiation documents into the current-document table."""
-    from hangar.streaming import jobs as streams
-
     return streams.stream_negotiation_upsert(
         spark, data_dir, _stream_target(spark, "negotiation_upsert", data_dir), fmt="parquet",
         glob="negotiations.parquet")
@@ -348,19 +337,13 @@ def stream_negotiation_upsert(spark, data_dir):
 # ---- predictive reports -----------------------------------------------------
 
 def late_delivery_model(spark, data_dir):
-    from hangar.operators import learning
-
     return learning.late_delivery_model(_t(spark, data_dir, "sales_orders"), _t(spark, data_dir, "contractors"),
                                         _t(spark, data_dir, "products"))
 
 
 def negotiation_outcome_model(spark, data_dir):
-    from hangar.operators import learning
-
     return learning.negotiation_outcome_model(_t(spark, data_dir, "negotiations"))
 
 
 def monthly_revenue_forecast(spark, data_dir):
-    from hangar.operators import learning
-
     return learning.monthly_revenue_forecast(_t(spark, data_dir, "sales_orders"))

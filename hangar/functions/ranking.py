@@ -7,6 +7,10 @@ offset (rows, or distinct values, in all higher buckets) comes from a
 per-bucket count table whose size is the bucket count, so it is broadcast
 safely.  Equal values always share a bucket, so ties rank exactly as with
 ``rank`` / ``dense_rank`` over the whole table.
+
+When the optimizer's size estimate for the rows is small (an upper bound for
+aggregated rows), one task can rank them all, and the plain window is used:
+it saves the extra passes.
 """
 
 from __future__ import annotations
@@ -17,12 +21,29 @@ from pyspark.sql import functions as F
 _BUCKET = "_rank_bucket"
 
 
+SINGLE_TASK_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate for ``df`` in bytes, or None if unavailable."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
 def global_rank(df: DataFrame, column: str, out: str, dense: bool = False, buckets: int | None = None,
-                accuracy: int = 10000) -> DataFrame:
+                accuracy: int = 10000, single_task_bytes: int = SINGLE_TASK_BYTES) -> DataFrame:
     """Add ``out``: the rank of ``column`` over all rows, highest first, NULL last.
 
     ``dense`` gives ``dense_rank`` (no gaps after ties), otherwise ``rank``.
+    Rows estimated at no more than ``single_task_bytes`` are ranked by one
+    window; larger inputs are ranked in parallel value ranges.
     """
+    size = estimated_bytes(df)
+    if size is not None and size <= single_task_bytes:
+        fn = F.dense_rank() if dense else F.rank()
+        return df.withColumn(out, fn.over(Window.orderBy(F.col(column).desc_nulls_last())).cast("long"))
     spark = df.sparkSession
     k = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     value = F.col(column)

@@ -34,11 +34,38 @@ class QualityCheckFailed(RuntimeError):
         self.failed = failed
 
 
+# Raw tables stored hash-bucketed on their join key: invoices and payments meet on
+# invoice_id in the receivables, payables, duplicate-payment, order-to-cash,
+# days-to-pay and cash-flow reports.
+CO_LOCATED: dict[str, str] = {"invoices": "invoice_id", "payments": "invoice_id"}
+BUCKET_BYTES = 512 * 1024 * 1024
+
+
+def bucket_layout(tables: dict[str, DataFrame], co_located: dict[str, str] | None = None
+                  ) -> dict[str, tuple[int, list[str]]]:
+    """Bucket spec per table: one bucket count for all co-located tables, sized so a
+    bucket of the largest holds about ``BUCKET_BYTES`` (a power of two, at least 8)."""
+    from hangar.functions.ranking import estimated_bytes
+
+    co_located = CO_LOCATED if co_located is None else co_located
+    present = {n: k for n, k in co_located.items() if n in tables}
+    if not present:
+        return {}
+    largest = max((estimated_bytes(tables[n]) or 0) for n in present)
+    count = 8
+    while count * BUCKET_BYTES < largest:
+        count *= 2
+    return {n: (count, [k]) for n, k in present.items()}
+
+
 def _land_many(spark: SparkSession, tables: dict[str, DataFrame], database: str,
-               parallelism: int = 4) -> list[tuple[str, int]]:
+               parallelism: int = 4, layout: dict[str, tuple[int, list[str]]] | None = None
+               ) -> list[tuple[str, int]]:
     items = list(tables.items())
+    layout = layout or {}
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(items)))) as pool:
-        counts = list(pool.map(lambda kv: replace_table(kv[1], kv[0], database=database), items))
+        counts = list(pool.map(
+            lambda kv: replace_table(kv[1], kv[0], database=database, bucket_by=layout.get(kv[0])), items))
     return [(name, n) for (name, _), n in zip(items, counts)]
 
 
@@ -48,8 +75,11 @@ def split_documents(docs: DataFrame) -> dict[str, DataFrame]:
 
 
 def land_tables(spark: SparkSession, tables: dict[str, DataFrame], database: str = "raw") -> DataFrame:
-    """Replace each table whole and report (table_name, rows landed)."""
-    return spark.createDataFrame(_land_many(spark, tables, database), COUNT_SCHEMA)
+    """Replace each table whole and report (table_name, rows landed).
+
+    Invoices and payments are stored bucketed on invoice_id (see ``CO_LOCATED``).
+    """
+    return spark.createDataFrame(_land_many(spark, tables, database, layout=bucket_layout(tables)), COUNT_SCHEMA)
 
 
 def ingest_all(spark: SparkSession, sources: dict[str, DataFrame], database: str = "raw") -> DataFrame:

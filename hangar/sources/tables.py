@@ -52,13 +52,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def replace_table(df: DataFrame, name: str, database: str = "raw", location: str | None = None,
-                  partition_by: list[str] | None = None) -> int:
+                  partition_by: list[str] | None = None,
+                  bucket_by: tuple[int, list[str]] | None = None) -> int:
     """Replace a catalog table whole (rows and columns) and return the rows it now holds.
 
     The table is external, stored at ``location`` (default
     ``<warehouse>/<database>.db/<name>``), so a later session can replace it
     again even though an in-memory catalog forgot it.  Rows are counted on the
-    stored table, which for Parquet reads only file footers.
+    stored table, which for Parquet reads only file footers.  ``bucket_by``
+    (bucket count, columns) stores the rows hash-bucketed and sorted on those
+    columns, so joins between tables bucketed alike need no shuffle.
     """
     spark = df.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
@@ -66,6 +69,9 @@ def replace_table(df: DataFrame, name: str, database: str = "raw", location: str
     writer = df.write.mode("overwrite").format("parquet").option("path", location)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if bucket_by:
+        count, cols = bucket_by
+        writer = writer.bucketBy(count, *cols).sortBy(*cols)
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
     writer.saveAsTable(f"`{database}`.`{name}`")
     return spark.table(f"`{database}`.`{name}`").count()

@@ -79,3 +79,21 @@ def test_staging_refresh_fails_after_reporting(spark, data_root):
     report = err.value.report
     assert report.count() == 26 and report.filter(~F.col("passed")).count() == len(err.value.failed)
     assert "stg_sales_orders" in [t.name for t in spark.catalog.listTables()]
+
+
+def test_landed_invoices_and_payments_join_without_shuffle(spark, data_root):
+    from hangar.operators import finance
+
+    d = f"{data_root}/sf0.001"
+    jobs.land_tables(spark, {n: read_table(spark, d, n) for n in ("invoices", "payments")}, database="colocated")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        inv, pay = spark.table("colocated.invoices"), spark.table("colocated.payments")
+        joined = inv.join(pay.withColumnRenamed("amount", "paid"), "invoice_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        dup = finance.duplicate_payments(pay, inv)
+        assert dup.count() == finance.duplicate_payments(read_table(spark, d, "payments"),
+                                                         read_table(spark, d, "invoices")).count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -34,20 +34,22 @@ class QualityCheckFailed(RuntimeError):
         self.failed = failed
 
 
-# Raw tables stored hash-bucketed on their join key: invoices and payments meet on
+# Join keys for an optional bucketed landing: invoices and payments meet on
 # invoice_id in the receivables, payables, duplicate-payment, order-to-cash,
-# days-to-pay and cash-flow reports.
+# days-to-pay and cash-flow reports.  Bucketing removes those shuffles, but a
+# bucketed scan cannot be split by adaptive skew handling: an invoice holding a
+# large share of all payments would land in one bucket and one task.  It is
+# therefore used only when asked for.
 CO_LOCATED: dict[str, str] = {"invoices": "invoice_id", "payments": "invoice_id"}
 BUCKET_BYTES = 512 * 1024 * 1024
 
 
-def bucket_layout(tables: dict[str, DataFrame], co_located: dict[str, str] | None = None
+def bucket_layout(tables: dict[str, DataFrame], co_located: dict[str, str]
                   ) -> dict[str, tuple[int, list[str]]]:
     """Bucket spec per table: one bucket count for all co-located tables, sized so a
     bucket of the largest holds about ``BUCKET_BYTES`` (a power of two, at least 8)."""
     from hangar.functions.ranking import estimated_bytes
 
-    co_located = CO_LOCATED if co_located is None else co_located
     present = {n: k for n, k in co_located.items() if n in tables}
     if not present:
         return {}
@@ -74,15 +76,19 @@ def split_documents(docs: DataFrame) -> dict[str, DataFrame]:
     return {"negotiations": negotiation_headers(docs), "negotiation_rounds": negotiation_rounds(docs)}
 
 
-def land_tables(spark: SparkSession, tables: dict[str, DataFrame], database: str = "raw") -> DataFrame:
+def land_tables(spark: SparkSession, tables: dict[str, DataFrame], database: str = "raw",
+                co_located: dict[str, str] | None = None) -> DataFrame:
     """Replace each table whole and report (table_name, rows landed).
 
-    Invoices and payments are stored bucketed on invoice_id (see ``CO_LOCATED``).
+    ``co_located`` (table -> join key, e.g. ``CO_LOCATED``) stores those tables
+    bucketed alike on their key, for shuffle-free joins when no key is hot.
     """
-    return spark.createDataFrame(_land_many(spark, tables, database, layout=bucket_layout(tables)), COUNT_SCHEMA)
+    layout = bucket_layout(tables, co_located) if co_located else {}
+    return spark.createDataFrame(_land_many(spark, tables, database, layout=layout), COUNT_SCHEMA)
 
 
-def ingest_all(spark: SparkSession, sources: dict[str, DataFrame], database: str = "raw") -> DataFrame:
+def ingest_all(spark: SparkSession, sources: dict[str, DataFrame], database: str = "raw",
+               co_located: dict[str, str] | None = None) -> DataFrame:
     """Daily full reload: land every source as a raw table and report rows per table.
 
     ``sources`` holds the flat operational tables, ``negotiations`` (documents
@@ -97,7 +103,7 @@ def ingest_all(spark: SparkSession, sources: dict[str, DataFrame], database: str
             tables.update(split_documents(df))
         else:
             tables[name] = df
-    return land_tables(spark, tables, database)
+    return land_tables(spark, tables, database, co_located)
 
 
 def raw_tables(spark: SparkSession, database: str = "raw") -> dict[str, DataFrame]:

@@ -85,7 +85,8 @@ def test_landed_invoices_and_payments_join_without_shuffle(spark, data_root):
     from hangar.operators import finance
 
     d = f"{data_root}/sf0.001"
-    jobs.land_tables(spark, {n: read_table(spark, d, n) for n in ("invoices", "payments")}, database="colocated")
+    jobs.land_tables(spark, {n: read_table(spark, d, n) for n in ("invoices", "payments")}, database="colocated",
+                     co_located=jobs.CO_LOCATED)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         inv, pay = spark.table("colocated.invoices"), spark.table("colocated.payments")

@@ -200,7 +200,8 @@ def ingest_negotiation_documents(spark: SparkSession, path: str, database: str =
 
 def ingest_attendance_file(spark: SparkSession, uri: str, database: str = "raw") -> DataFrame:
     """Read the attendance CSV with its declared schema and land it unchanged; return the landed table."""
-    replace_table(read_object_csv(spark, uri, schemas.EMPLOYEE_ATTENDANCE), "employee_attendance", database=database)
+    replace_table(read_object_csv(spark, uri, schemas.EMPLOYEE_ATTENDANCE), "employee_attendance", database=database,
+                  count=False)
     return spark.table(f"`{database}`.employee_attendance")
 
 

@@ -146,7 +146,7 @@ def negotiation_rounds(spark, data_dir):
 
 def negotiation_latest_versions(spark, data_dir):
     current = negotiations.negotiation_latest_versions(_t(spark, data_dir, "negotiations"))
-    replace_table(current, "negotiation_current", database="curated")
+    replace_table(current, "negotiation_current", database="curated", count=False)
     return spark.table("curated.negotiation_current")
 
 

@@ -53,13 +53,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def replace_table(df: DataFrame, name: str, database: str = "raw", location: str | None = None,
                   partition_by: list[str] | None = None,
-                  bucket_by: tuple[int, list[str]] | None = None) -> int:
+                  bucket_by: tuple[int, list[str]] | None = None, count: bool = True) -> int | None:
     """Replace a catalog table whole (rows and columns) and return the rows it now holds.
 
     The table is external, stored at ``location`` (default
     ``<warehouse>/<database>.db/<name>``), so a later session can replace it
-    again even though an in-memory catalog forgot it.  Rows are counted on the
-    stored table, which for Parquet reads only file footers.  ``bucket_by``
+    again even though an in-memory catalog forgot it.  Unless ``count`` is
+    off, rows are counted on the stored table, which for Parquet reads only
+    file footers.  ``bucket_by``
     (bucket count, columns) stores the rows hash-bucketed and sorted on those
     columns, so joins between tables bucketed alike need no shuffle.
     """
@@ -74,7 +75,7 @@ def replace_table(df: DataFrame, name: str, database: str = "raw", location: str
         writer = writer.bucketBy(count, *cols).sortBy(*cols)
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
     writer.saveAsTable(f"`{database}`.`{name}`")
-    return spark.table(f"`{database}`.`{name}`").count()
+    return spark.table(f"`{database}`.`{name}`").count() if count else None
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -85,5 +86,5 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 def publish_mart(df: DataFrame, name: str, location: str | None = None) -> DataFrame:
     """Store a mart in the ``marts`` database, replaced whole; return the stored table."""
-    replace_table(df, name, database="marts", location=location)
+    replace_table(df, name, database="marts", location=location, count=False)
     return df.sparkSession.table(f"marts.`{name}`")

@@ -234,28 +234,49 @@ def orphan_reference_report(tables: dict[str, DataFrame],
                             references: list[tuple[str, str, str, str]] | None = None) -> DataFrame:
     """For every reference, child rows with a non-NULL key that no parent has, and NULL rows.
 
-    Each child column is first reduced to (value, rows) and each parent to its
-    distinct keys, so the left join never multiplies rows and sees one row
-    per distinct value.
+    Each child table is read once: its reference columns are stacked as
+    (reference, value) pairs and counted per distinct pair.  Each parent
+    table is read once for its distinct keys, tagged with every reference
+    that points at it.  One left join of the two sides (one row per distinct
+    value on each) and one aggregate give all the counts, so a hot key never
+    multiplies rows.  A reference whose child table is empty still gets its
+    row of zeros.
     """
-    parts = []
-    for child, col, parent, pcol in references or REFERENCES:
-        values = tables[child].groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-        keys = tables[parent].select(F.col(pcol).alias("_k")).distinct()
-        matched = values.join(keys, F.col("_v") == F.col("_k"), "left")
-        orphan = F.col("_v").isNotNull() & F.col("_k").isNull()
-        parts.append(
-            matched.agg(
-                F.lit(f"{child}.{col}").alias("child"),
-                F.lit(f"{parent}.{pcol}").alias("parent"),
-                F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("long").alias("orphan_rows"),
-                F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("null_rows"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    refs = references or REFERENCES
+    spark = next(iter(tables.values())).sparkSession
+    counted = []
+    for child in dict.fromkeys(r[0] for r in refs):
+        pairs = [F.struct(F.lit(i).alias("_ref"), F.col(col).cast("long").alias("_v"))
+                 for i, (c, col, _, _) in enumerate(refs) if c == child]
+        stacked = tables[child].select(F.explode(F.array(*pairs)).alias("_p")).select("_p._ref", "_p._v")
+        counted.append(stacked.groupBy("_ref", "_v").agg(F.count(F.lit(1)).alias("_n")))
+    # A zero row per reference, so that every reference appears in the report.
+    counted.append(spark.range(len(refs)).select(F.col("id").cast("int").alias("_ref"),
+                                                 F.lit(None).cast("long").alias("_v"), F.lit(0).cast("long").alias("_n")))
+    keys = []
+    for parent, pcol in dict.fromkeys((r[2], r[3]) for r in refs):
+        ids = [F.lit(i) for i, r in enumerate(refs) if (r[2], r[3]) == (parent, pcol)]
+        distinct_keys = tables[parent].select(F.col(pcol).cast("long").alias("_k")).filter(F.col("_k").isNotNull()).distinct()
+        keys.append(distinct_keys.select(F.explode(F.array(*ids)).alias("_kref"), "_k"))
+    values, parents = counted[0], keys[0]
+    for c in counted[1:]:
+        values = values.unionByName(c)
+    for k in keys[1:]:
+        parents = parents.unionByName(k)
+    matched = values.join(parents, (F.col("_ref") == F.col("_kref")) & (F.col("_v") == F.col("_k")), "left")
+    orphan = F.col("_v").isNotNull() & F.col("_k").isNull()
+    totals = matched.groupBy("_ref").agg(
+        F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("long").alias("orphan_rows"),
+        F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("null_rows"),
+    )
+    child_names = F.array(*[F.lit(f"{c}.{col}") for c, col, _, _ in refs])
+    parent_names = F.array(*[F.lit(f"{p}.{pcol}") for _, _, p, pcol in refs])
+    return totals.select(
+        F.element_at(child_names, F.col("_ref") + 1).alias("child"),
+        F.element_at(parent_names, F.col("_ref") + 1).alias("parent"),
+        "orphan_rows",
+        "null_rows",
+    )
 
 
 ORPHAN_REFERENCE_REPORT_SQL = "\nunion all\n".join(

@@ -139,30 +139,61 @@ def _single_pass(df: DataFrame, checks: list[Check]) -> list[DataFrame]:
     return [counted.select(*_row(c, F.col(f"_f{i}"))) for i, c in enumerate(checks)]
 
 
+def _unique_failures(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
+    """Duplicate-value counts of every unique check in one aggregation.
+
+    Each table is read once: its checked columns are stacked as (check, value)
+    pairs (values compared as text, which keeps equality exact), counted per
+    distinct pair, and the pairs seen more than once are counted per check.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    parts = []
+    for model in dict.fromkeys(c.model for c in checks):
+        pairs = [F.struct(F.lit(i).alias("_chk"), F.col(c.column).cast("string").alias("_v"))
+                 for i, c in enumerate(checks) if c.model == model]
+        parts.append(tables[model].select(F.explode(F.array(*pairs)).alias("_p")).select("_p._chk", "_p._v")
+                     .filter(F.col("_v").isNotNull()))
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    repeated = (stacked.groupBy("_chk", "_v").agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") > 1).select("_chk", F.lit(1).cast("long").alias("_f")))
+    zeros = spark.range(len(checks)).select(F.col("id").cast("int").alias("_chk"), F.lit(0).cast("long").alias("_f"))
+    per_check = repeated.unionByName(zeros).groupBy("_chk").agg(F.sum("_f").alias("_failures"))
+    meta = [F.array(*[F.lit(getattr(c, a)) for c in checks]) for a in ("model", "column", "kind")]
+    return per_check.select(
+        F.element_at(meta[0], F.col("_chk") + 1).alias("model"),
+        F.element_at(meta[1], F.col("_chk") + 1).alias("column_name"),
+        F.element_at(meta[2], F.col("_chk") + 1).alias("check"),
+        F.col("_failures").cast("long").alias("failures"),
+    )
+
+
 def run_checks(tables: dict[str, DataFrame], checks: list[Check] | None = None) -> DataFrame:
     """Run declared checks and report (model, column_name, check, failures, passed).
 
     failures: unique, distinct non-NULL values occurring more than once;
     not_null, NULL rows; accepted_values, distinct non-NULL values outside the
-    list; relationships, rows whose non-NULL key has no parent.
+    list; relationships, rows whose non-NULL key has no parent.  NULL-count and
+    accepted-value checks share one pass per table, and all unique checks
+    share one aggregation.
     """
     checks = list(DEFAULT_CHECKS if checks is None else checks)
-    parts: dict[Check, DataFrame] = {}
+    parts: list[DataFrame] = []
     for model in dict.fromkeys(c.model for c in checks):
         simple = [c for c in checks if c.model == model and c.kind in ("not_null", "accepted_values")]
         if simple:
-            parts.update(zip(simple, _single_pass(tables[model], simple)))
+            parts.extend(_single_pass(tables[model], simple))
+    uniques = [c for c in checks if c.kind == "unique"]
+    if uniques:
+        parts.append(_unique_failures(tables, uniques))
     for c in checks:
-        if c.kind == "unique":
-            dup = check_unique(tables[c.model].select(c.column), c.column)
-            parts[c] = dup.agg(*_row(c, F.count(F.lit(1))))
-        elif c.kind == "relationships":
+        if c.kind == "relationships":
             orphans = check_relationships(tables[c.model].select(c.column), c.column,
                                           tables[c.parent], c.parent_column)
-            parts[c] = orphans.agg(*_row(c, F.count(F.lit(1))))
-    ordered = [parts[c] for c in checks]
-    report = ordered[0]
-    for p in ordered[1:]:
+            parts.append(orphans.agg(*_row(c, F.count(F.lit(1)))))
+    report = parts[0]
+    for p in parts[1:]:
         report = report.unionByName(p)
     return report.withColumn("passed", F.col("failures") == 0)
 

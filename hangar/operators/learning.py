@@ -1,7 +1,9 @@
 """Predictive reports: late-delivery risk, negotiation outcome and revenue forecast.
 
 Training and scoring are Spark ML pipelines, distributed like any other job;
-features are built with DataFrame expressions and aggregates.  The revenue
+features are built with DataFrame expressions and aggregates.  Nothing is
+cached here: the logistic regression persists its own training rows while it
+iterates and releases them afterwards.  The revenue
 forecast needs no model library at all: per-product least-squares trends come
 from grouped sums.
 """
@@ -77,7 +79,7 @@ def late_delivery_model(sales_orders: DataFrame, contractors: DataFrame, product
     Learns from every delivered order, then scores the open ones:
     (order_id, delivery_deadline, late_probability).
     """
-    feats = delivery_features(sales_orders, contractors, products).cache()
+    feats = delivery_features(sales_orders, contractors, products)
     model = fit_late_delivery(late_delivery_training_set(feats))
     open_orders = feats.filter((F.col("status") == "active") & F.col("actual_delivery_date").isNull())
     scored = model.transform(open_orders)
@@ -132,7 +134,7 @@ def negotiation_outcome_model(docs: DataFrame) -> DataFrame:
 
     Uses the current version of each document: (negotiation_id, signed_probability).
     """
-    feats = negotiation_features(docs).cache()
+    feats = negotiation_features(docs)
     model = fit_negotiation_outcome(negotiation_training_set(feats))
     open_docs = feats.filter(F.col("final_outcome") == "still_negotiating")
     scored = model.transform(open_docs)

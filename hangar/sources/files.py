@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 # CSV dialect shared by reader and writer: RFC 4180 quoting, text kept with its
 # leading and trailing spaces, NULL as an empty field and only an empty field
 # read back as NULL (so "NA" stays text).
-_CSV_OPTIONS = {
+CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -100,7 +100,7 @@ def read_object_csv(spark: SparkSession, uri: str, schema: StructType, multi_lin
     Files are split across tasks; pass ``multi_line`` for files whose quoted
     values contain line breaks (such files are then read whole, one per task).
     """
-    return (spark.read.schema(schema).options(**_CSV_OPTIONS).option("multiLine", str(multi_line).lower())
+    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower())
             .option("mode", "FAILFAST").csv(uri))
 
 
@@ -111,7 +111,7 @@ def write_csv(df: DataFrame, uri: str) -> None:
     spaces are kept.  Empty text is written as a quoted empty field, which the
     reader, like NULL, reads back as NULL.
     """
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).option("emptyValue", '""').csv(uri)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", '""').csv(uri)
 
 
 # A written folder read back equals its input, so the reference result of an

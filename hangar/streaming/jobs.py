@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from hangar import schemas
 from hangar.functions import iso_date, month_start
 from hangar.operators.negotiations import negotiation_latest_versions
+from hangar.sources.files import CSV_OPTIONS
 from hangar.sources.tables import checkpoint_dir
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -55,8 +56,7 @@ def read_file_stream(spark: SparkSession, path: str, schema: StructType, fmt: st
     """A stream of rows from files arriving in ``path``, read with a declared schema."""
     reader = spark.readStream.schema(schema).format(fmt)
     if fmt == "csv":
-        reader = reader.options(header="true", quote='"', escape='"', nullValue="",
-                                ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+        reader = reader.options(**CSV_OPTIONS)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:

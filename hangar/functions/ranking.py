@@ -1,12 +1,14 @@
 """Global ranks computed in parallel.
 
 A window with an ORDER BY but no PARTITION BY runs in a single task.  Here the
-rows are instead cut into value ranges (buckets) at approximate quantiles of
-the ranked column; each bucket is ranked by its own task, and each bucket's
-offset (rows, or distinct values, in all higher buckets) comes from a
-per-bucket count table whose size is the bucket count, so it is broadcast
-safely.  Equal values always share a bucket, so ties rank exactly as with
-``rank`` / ``dense_rank`` over the whole table.
+distinct values of the ranked column, each with its row count, are cut into
+value ranges (buckets) at approximate quantiles; each bucket is ranked by its
+own task, and each bucket's offset (rows, or distinct values, in all higher
+buckets) comes from a per-bucket count table whose size is the bucket count,
+so it is broadcast safely.  The ranks then reach the rows through an
+equi-join on the value.  Because ties were collapsed first, a value carried
+by a third of all rows costs one row in the ranking, and ties rank exactly as
+with ``rank`` / ``dense_rank`` over the whole table.
 
 When the optimizer's size estimate for the rows is small (an upper bound for
 aggregated rows), one task can rank them all, and the plain window is used:
@@ -47,24 +49,28 @@ def global_rank(df: DataFrame, column: str, out: str, dense: bool = False, bucke
     spark = df.sparkSession
     k = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     value = F.col(column)
-    key = value.cast("double")
+    # A row's rank depends only on its value, so rank the distinct values, each with
+    # its row count; heavy ties collapse to one row in the partial aggregate.
+    values = df.groupBy(value.alias("_val")).agg(F.count(F.lit(1)).alias("_rows"))
+    v = F.col("_val")
+    key = v.cast("double")
     probs = [i / k for i in range(1, k)] or [0.5]
-    # The k - 1 bucket edges, as a scalar subquery: one small array, planned lazily.
-    edges = df.filter(value.isNotNull()).select(F.percentile_approx(key, probs, accuracy)).scalar()
+    # The k - 1 range edges, as a scalar subquery: one small array, planned lazily.
+    edges = values.filter(v.isNotNull()).select(F.percentile_approx(key, probs, accuracy)).scalar()
     empty = F.array().cast("array<double>")
-    with_edges = df.withColumn("_edges", F.coalesce(edges, empty) if k > 1 else empty)
-    # Bucket 0 holds the highest values; NULLs get their own last bucket.
-    bucket = F.when(value.isNull(), F.lit(k)).otherwise(F.size(F.filter("_edges", lambda e: e > key)))
+    with_edges = values.withColumn("_edges", F.coalesce(edges, empty) if k > 1 else empty)
+    # Range 0 holds the highest values; NULL gets its own last range.
+    bucket = F.when(v.isNull(), F.lit(k)).otherwise(F.size(F.filter("_edges", lambda e: e > key)))
     placed = with_edges.withColumn(_BUCKET, bucket.cast("int")).drop("_edges")
-    w = Window.partitionBy(_BUCKET).orderBy(value.desc_nulls_last())
-    local = placed.withColumn("_local", (F.dense_rank() if dense else F.rank()).over(w))
-    # Bucket sizes come from the bucketed rows directly (one partial aggregate),
-    # not from the ranked rows, so the per-bucket sort runs once.
-    sizes = placed.groupBy(_BUCKET).agg(
-        (F.count_distinct(value) + F.max(value.isNull().cast("int")) if dense else F.count(F.lit(1))).alias("_size"))
+    w = Window.partitionBy(_BUCKET).orderBy(v.desc_nulls_last())
+    # Within a range the values are distinct: dense ranks count values, ranks count rows before.
+    local_rank = F.row_number().over(w) if dense else \
+        F.coalesce(F.sum("_rows").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + 1
+    local = placed.withColumn("_local", local_rank)
+    sizes = placed.groupBy(_BUCKET).agg((F.count(F.lit(1)) if dense else F.sum("_rows")).alias("_size"))
     offsets = sizes.select(
         _BUCKET,
-        (F.sum("_size").over(Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"))
-    ranked = local.join(F.broadcast(offsets), _BUCKET, "left")
-    return ranked.withColumn(out, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("long")).drop(
-        _BUCKET, "_local", "_offset")
+        F.sum("_size").over(Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"))
+    ranked = local.join(F.broadcast(offsets), _BUCKET, "left").select(
+        "_val", (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("long").alias(out))
+    return df.join(ranked, value.eqNullSafe(F.col("_val")), "left").drop("_val")

@@ -126,3 +126,23 @@ def test_late_delivery_model_is_calibrated_on_held_out_orders(spark, data_root):
     out = learning.late_delivery_model(read_table(spark, d, "sales_orders"), read_table(spark, d, "contractors"),
                                        read_table(spark, d, "products"))
     assert out.filter((F.col("late_probability") < 0) | (F.col("late_probability") > 1)).count() == 0
+
+
+def test_latest_versions_keep_a_best_input_document(spark, data_root):
+    from hangar.operators.negotiations import negotiation_latest_versions
+
+    docs = read_table(spark, f"{data_root}/odd", "negotiations")
+    inputs = {}
+    for r in docs.collect():
+        if r.negotiation_id is not None:
+            inputs.setdefault(r.negotiation_id, []).append(r)
+
+    def rank(r):
+        day = dt.date.fromisoformat(r.last_update) if r.last_update else None
+        return (day is not None, day or dt.date.min, len(r.rounds) if r.rounds is not None else -1)
+
+    kept = negotiation_latest_versions(docs).collect()
+    assert sorted(r.negotiation_id for r in kept) == sorted(inputs)
+    for r in kept:
+        assert r in inputs[r.negotiation_id]
+        assert rank(r) == max(rank(x) for x in inputs[r.negotiation_id])

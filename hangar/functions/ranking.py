@@ -74,3 +74,43 @@ def global_rank(df: DataFrame, column: str, out: str, dense: bool = False, bucke
     ranked = local.join(F.broadcast(offsets), _BUCKET, "left").select(
         "_val", (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("long").alias(out))
     return df.join(ranked, value.eqNullSafe(F.col("_val")), "left").drop("_val")
+
+
+def partitioned_row_number(df: DataFrame, partition: str, column: str, tiebreak: str, out: str,
+                           buckets: int | None = None, accuracy: int = 10000,
+                           single_task_bytes: int = SINGLE_TASK_BYTES) -> DataFrame:
+    """Add ``out``: row numbers 1, 2, ... within each ``partition`` value, ordered by
+    ``column`` descending (NULL last), then ``tiebreak`` ascending (NULL last).
+
+    Small inputs use one window.  Larger ones are cut, per partition value, into
+    ranges of ``column`` at approximate quantiles; each (partition, range) is
+    numbered by its own task and shifted by the row count of the higher ranges
+    of its partition, so one partition value holding a third of all rows is
+    still numbered in parallel.  Equal values share a range, so the tiebreak
+    order is kept exactly.
+    """
+    order = [F.col(column).desc_nulls_last(), F.col(tiebreak).asc_nulls_last()]
+    size = estimated_bytes(df)
+    if size is not None and size <= single_task_bytes:
+        return df.withColumn(out, F.row_number().over(Window.partitionBy(partition).orderBy(*order)).cast("long"))
+    spark = df.sparkSession
+    k = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    key = F.col(column).cast("double")
+    probs = [i / k for i in range(1, k)] or [0.5]
+    edges = (df.filter(F.col(column).isNotNull()).groupBy(F.col(partition).alias("_part"))
+             .agg(F.percentile_approx(key, probs, accuracy).alias("_edges")))
+    empty = F.array().cast("array<double>")
+    with_edges = df.join(edges, F.col(partition).eqNullSafe(F.col("_part")), "left").drop("_part")
+    bucket = F.when(F.col(column).isNull(), F.lit(k)).otherwise(
+        F.size(F.filter(F.coalesce(F.col("_edges"), empty) if k > 1 else empty, lambda e: e > key)))
+    placed = with_edges.withColumn(_BUCKET, bucket.cast("int")).drop("_edges")
+    local = placed.withColumn("_local", F.row_number().over(Window.partitionBy(partition, _BUCKET).orderBy(*order)))
+    sizes = placed.groupBy(F.col(partition).alias("_part"), _BUCKET).agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        "_part", F.col(_BUCKET).alias("_obucket"),
+        F.sum("_size").over(Window.partitionBy("_part").orderBy(_BUCKET)
+                            .rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"))
+    joined = local.join(offsets, F.col(partition).eqNullSafe(F.col("_part")) & (F.col(_BUCKET) == F.col("_obucket")),
+                        "left")
+    return joined.withColumn(out, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("long")).drop(
+        "_part", "_obucket", _BUCKET, "_local", "_offset")

@@ -7,7 +7,8 @@ where the mart groups by the dimension's key, the partial results are merged
 again.  All merged measures are sums and counts, so the results are exact.
 Windows run after aggregation, over one row per group; the two ranks over
 all customers or suppliers use ``global_rank``, which ranks value ranges in
-parallel instead of in one task.
+parallel instead of in one task, and the per-product value rank of
+negotiations uses ``partitioned_row_number`` likewise.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from hangar.functions import (
     pct,
     sum_money,
 )
-from hangar.functions.ranking import global_rank
+from hangar.functions.ranking import global_rank, partitioned_row_number
 from hangar.operators.staging import SQL_DISCOUNT_PCT, SQL_WHITESPACE, discount_pct
 
 _UNBOUNDED_TO_CURRENT = (Window.unboundedPreceding, Window.currentRow)
@@ -209,10 +210,9 @@ def mart_negotiation_analytics(negotiations: DataFrame) -> DataFrame:
         exact_sum_double("final_total_value").alias("total_contract_value"),
         (F.sum("num_rounds").cast("double") / F.count("num_rounds")).alias("avg_negotiation_rounds"),
     )
-    w = Window.partitionBy("product_code").orderBy(
-        F.col("total_contract_value").desc_nulls_last(), F.col("contractor").asc_nulls_last()
-    )
-    return grouped.select(
+    numbered = partitioned_row_number(grouped, "product_code", "total_contract_value", "contractor",
+                                      "contractor_rank_by_value")
+    return numbered.select(
         "contractor",
         "product_code",
         "total_negotiations",
@@ -221,7 +221,7 @@ def mart_negotiation_analytics(negotiations: DataFrame) -> DataFrame:
         "avg_discount_pct",
         "total_contract_value",
         "avg_negotiation_rounds",
-        F.row_number().over(w).cast("long").alias("contractor_rank_by_value"),
+        "contractor_rank_by_value",
     )
 
 

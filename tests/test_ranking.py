@@ -50,3 +50,30 @@ def test_parallel_path_keeps_rows_off_a_single_partition(spark):
     assert "Exchange hashpartitioning(_rank_bucket" in plan
     small = global_rank(df, "v", "r")._jdf.queryExecution().executedPlan().toString()
     assert "_rank_bucket" not in small and "SinglePartition" in small
+
+
+@pytest.mark.parametrize("buckets", [1, 4])
+def test_partitioned_row_numbers_match_window(spark, buckets):
+    from hangar.functions.ranking import partitioned_row_number
+
+    rng = random.Random(5)
+    # One partition holds a third of the rows; values tie often; NULL values and NULL partitions occur.
+    rows = []
+    for i in range(4000):
+        part = "hot" if i % 3 == 0 else (None if i % 101 == 0 else f"p{i % 7}")
+        value = None if i % 13 == 0 else float(rng.choice([1, 1, 2, 3] + list(range(40))))
+        name = None if i % 97 == 0 else f"c{rng.randrange(3000):04d}-{i}"
+        rows.append((i, part, value, name))
+    df = spark.createDataFrame(rows, "id long, part string, v double, name string")
+    w = Window.partitionBy("part").orderBy(F.col("v").desc_nulls_last(), F.col("name").asc_nulls_last())
+
+    def numbers(result):
+        # Rows tied on value and name may take their numbers in any order: compare per tie group.
+        groups = {}
+        for r in result.collect():
+            groups.setdefault((r.part, r.v, r.name), set()).add(r.n)
+        return groups
+
+    want = numbers(df.select("part", "v", "name", F.row_number().over(w).alias("n")))
+    got = numbers(partitioned_row_number(df, "part", "v", "name", "n", buckets=buckets, single_task_bytes=-1))
+    assert got == want

@@ -35,14 +35,17 @@ def estimated_bytes(df: DataFrame) -> int | None:
 
 
 def global_rank(df: DataFrame, column: str, out: str, dense: bool = False, buckets: int | None = None,
-                accuracy: int = 10000, single_task_bytes: int = SINGLE_TASK_BYTES) -> DataFrame:
+                accuracy: int = 10000, single_task_bytes: int = SINGLE_TASK_BYTES,
+                size_hint: DataFrame | None = None) -> DataFrame:
     """Add ``out``: the rank of ``column`` over all rows, highest first, NULL last.
 
     ``dense`` gives ``dense_rank`` (no gaps after ties), otherwise ``rank``.
     Rows estimated at no more than ``single_task_bytes`` are ranked by one
-    window; larger inputs are ranked in parallel value ranges.
+    window; larger inputs are ranked in parallel value ranges.  ``size_hint``
+    is a table whose size bounds ``df`` (for example the dimension an
+    aggregate is keyed by) when the optimizer's own estimate is loose.
     """
-    size = estimated_bytes(df)
+    size = estimated_bytes(size_hint if size_hint is not None else df)
     if size is not None and size <= single_task_bytes:
         fn = F.dense_rank() if dense else F.rank()
         return df.withColumn(out, fn.over(Window.orderBy(F.col(column).desc_nulls_last())).cast("long"))

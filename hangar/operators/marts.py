@@ -123,7 +123,8 @@ def mart_revenue_by_contractor(sales_orders: DataFrame, contractors: DataFrame,
             (F.sum("_revenue").cast("double") / F.sum("_price_n")).alias("avg_order_value"),
         )
     )
-    return global_rank(merged, "total_revenue", "revenue_rank", dense=True)
+    # One row per customer (plus one for unknown customers): the customer table bounds the size.
+    return global_rank(merged, "total_revenue", "revenue_rank", dense=True, size_hint=dim)
 
 
 MART_REVENUE_BY_CONTRACTOR_SQL = f"""
@@ -276,7 +277,8 @@ def mart_supplier_scorecard(purchase_orders: DataFrame, components: DataFrame,
             F.sum("_rows").alias("_rows"),
         )
     )
-    ranked = global_rank(merged, "total_orders", "rank_by_order_volume")
+    # One row per supplier (plus one for unknown ones): the supplier table bounds the size.
+    ranked = global_rank(merged, "total_orders", "rank_by_order_volume", size_hint=sup)
     return ranked.select(
         "supplier_id",
         "supplier_name",

@@ -166,6 +166,7 @@ def upsert_documents(spark: SparkSession, batch: DataFrame, target: str, buckets
     """
     incoming = _with_bucket(negotiation_latest_versions(batch), buckets)
     fs, fs_path = _fs(spark, target)
+    _check_bucket_count(spark, target, buckets)
     if fs.exists(fs_path):
         # The touched bucket numbers: at most ``buckets`` small integers.
         touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
@@ -178,6 +179,28 @@ def upsert_documents(spark: SparkSession, batch: DataFrame, target: str, buckets
         merged = incoming
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(target))
+    _check_bucket_count(spark, target, buckets, record=True)
+
+
+def _check_bucket_count(spark: SparkSession, target: str, buckets: int, record: bool = False) -> None:
+    """The bucket count a target was written with lives in a marker file beside its
+    partitions; merging with another count would look for documents in the wrong
+    buckets, so it is refused."""
+    fs, marker = _fs(spark, f"{target}/_bucket_count")
+    if fs.exists(marker):
+        stream = fs.open(marker)
+        try:
+            stored = int(stream.readUTF())
+        finally:
+            stream.close()
+        if stored != buckets:
+            raise ValueError(f"{target} holds documents in {stored} buckets, not {buckets}")
+    elif record:
+        out = fs.create(marker, True)
+        try:
+            out.writeUTF(str(buckets))
+        finally:
+            out.close()
 
 
 def _bucketed_schema() -> StructType:

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from hangar.operators.negotiations import negotiation_latest_versions
@@ -91,3 +92,14 @@ def test_stream_rebuilds_a_removed_target(spark, data_root, scratch):
     shutil.rmtree(target)
     again = streams.stream_payments_cash_flow(spark, sf, inv, target, glob="payments.parquet")
     assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
+
+
+def test_upsert_refuses_another_bucket_count(spark, data_root, scratch):
+    docs = read_table(spark, f"{data_root}/sf0.001", "negotiations")
+    target = f"{scratch}/current"
+    streams.upsert_documents(spark, docs, target, buckets=4)
+    streams.upsert_documents(spark, docs, target, buckets=4)
+    with pytest.raises(ValueError):
+        streams.upsert_documents(spark, docs, target, buckets=8)
+    stored = spark.read.parquet(target).drop("_bucket")
+    assert stored.count() == negotiation_latest_versions(docs).count()

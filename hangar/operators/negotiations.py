@@ -233,3 +233,35 @@ select s.*, cast(o.total_price as double) as order_total,
        s.final_total_value - cast(o.total_price as double) as difference
 from s left join sales_orders o on s.linked_order_id = o.order_id
 """
+
+
+def negotiation_concessions_by_round(docs: DataFrame) -> DataFrame:
+    """How offers move through a negotiation: per round number, how many rounds, who
+    proposed, the mean offered unit price as a share of list price (documents with a
+    positive list price), and how the rounds ended.  Every document row counts, like
+    the negotiation mart.
+    """
+    r = docs.select("negotiation_id", "initial_list_price", F.inline("rounds"))
+    ratio = F.when(F.col("initial_list_price") > 0, F.col("unit_price_proposed") / F.col("initial_list_price"))
+    return r.groupBy("round_number").agg(
+        F.count(F.lit(1)).alias("rounds"),
+        F.count_if(F.col("proposed_by") == "contractor").cast("long").alias("by_contractor"),
+        F.count_if(F.col("proposed_by") == "company").cast("long").alias("by_company"),
+        (F.sum(ratio.cast("decimal(38,10)")).cast("double") / F.count(ratio)).alias("avg_price_to_list"),
+        F.count_if(F.col("outcome") == "accepted").cast("long").alias("accepted"),
+        F.count_if(F.col("outcome") == "rejected").cast("long").alias("rejected"),
+        F.count_if(F.col("outcome") == "counter_offered").cast("long").alias("countered"),
+    )
+
+
+NEGOTIATION_CONCESSIONS_BY_ROUND_SQL = """
+select r.round_number, count(*) as rounds,
+       count(*) filter (where r.proposed_by = 'contractor') as by_contractor,
+       count(*) filter (where r.proposed_by = 'company') as by_company,
+       avg(case when n.initial_list_price > 0 then r.unit_price_proposed / n.initial_list_price end) as avg_price_to_list,
+       count(*) filter (where r.outcome = 'accepted') as accepted,
+       count(*) filter (where r.outcome = 'rejected') as rejected,
+       count(*) filter (where r.outcome = 'counter_offered') as countered
+from negotiations n, unnest(n.rounds) as u(r)
+group by 1
+"""

@@ -169,6 +169,10 @@ def negotiation_contractor_match(spark, data_dir):
                                                      _t(spark, data_dir, "contractors"))
 
 
+def negotiation_concessions_by_round(spark, data_dir):
+    return negotiations.negotiation_concessions_by_round(_t(spark, data_dir, "negotiations"))
+
+
 def signed_deal_price_check(spark, data_dir):
     return negotiations.signed_deal_price_check(_t(spark, data_dir, "negotiations"),
                                                 _t(spark, data_dir, "sales_orders"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hangar.functions import days_between, month_start, pct
@@ -153,3 +153,39 @@ from purchase_orders po left join components c on po.component_id = c.component_
 where po.status in ('delivered', 'partially_delivered')
 group by 1, 2
 """
+
+
+def customer_cohort_retention(sales_orders: DataFrame) -> DataFrame:
+    """Customers by the month of their first order, and how many order again later.
+
+    Orders with a customer and an order date, any status.  Each customer's
+    months with orders are made distinct first (a heavy customer becomes at
+    most one row per month); the first month comes from a window per customer.
+    One row per cohort_month and months_since (0 for the first month):
+    active_customers ordered in that month, cohort_size is the cohort's
+    customer count, retention_pct = active_customers * 100 / cohort_size.
+    """
+    months = (sales_orders.filter(F.col("contractor_id").isNotNull() & F.col("order_date").isNotNull())
+              .select("contractor_id", month_start("order_date").alias("month")).distinct())
+    cohorts = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("contractor_id")))
+    since = F.months_between("month", "cohort_month").cast("int")
+    active = cohorts.groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_customers"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_size", size).withColumn(
+        "retention_pct", pct(F.col("active_customers"), F.col("cohort_size")))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+with m as (select distinct contractor_id, cast(date_trunc('month', order_date) as date) as month
+           from sales_orders where contractor_id is not null and order_date is not null),
+c as (select *, min(month) over (partition by contractor_id) as cohort_month from m),
+a as (select cohort_month, cast(datediff('month', cohort_month, month) as integer) as months_since,
+             count(*) as active_customers from c group by 1, 2)
+select *, max(case when months_since = 0 then active_customers end) over (partition by cohort_month) as cohort_size,
+       cast(round(cast(active_customers as decimal(20,0)) * 100
+                  / cast(max(case when months_since = 0 then active_customers end) over (partition by cohort_month)
+                         as decimal(20,0)), 2) as double) as retention_pct
+from a
+"""

@@ -228,6 +228,10 @@ def purchase_spend_by_category_month(spark, data_dir):
                                                      _t(spark, data_dir, "components"))
 
 
+def customer_cohort_retention(spark, data_dir):
+    return insights.customer_cohort_retention(_t(spark, data_dir, "sales_orders"))
+
+
 def on_time_delivery_by_contractor_month(spark, data_dir):
     return insights.on_time_delivery_by_contractor_month(_t(spark, data_dir, "sales_orders"))
 

@@ -98,3 +98,28 @@ def test_landed_invoices_and_payments_join_without_shuffle(spark, data_root):
                                                          read_table(spark, d, "invoices")).count()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_mart_job_loads_seeds_first(spark, data_root, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/seeds")
+    with open(f"{scratch}/seeds/seed_product_catalog.csv", "w") as fh:
+        fh.write("product_code,product_name,product_class,product_type,max_range_km,max_speed_ms\n"
+                 "K-1,Kite 1,cargo,uav,120,40\nK-2,Kite 2,relay,uav,300,55\n")
+    with open(f"{scratch}/seeds/seed_component_categories.csv", "w") as fh:
+        fh.write('category_name,description,category_group\nairframe,"Frames, wings and booms",mechanical\n')
+    d = f"{data_root}/sf0.001"
+    raw = {n: read_table(spark, d, n) for n in ("sales_orders", "products")}
+    marts_built = {r.mart: r.rows for r in jobs.refresh_marts(spark, raw, seeds_folder=f"{scratch}/seeds").collect()}
+    assert set(marts_built) == {"mart_sales_summary", "mart_order_status_overview"}
+    assert spark.table("seeds.seed_product_catalog").count() == 2
+
+
+def test_command_line_report(spark, data_root, scratch):
+    from hangar.plans import run
+
+    d = f"{data_root}/sf0.001"
+    assert run.main(["report", "invoice_aging", "--data", d, "--out", f"{scratch}/aging"]) == 0
+    written = spark.read.parquet(f"{scratch}/aging")
+    assert written.count() == reports.invoice_aging(spark, d).count()

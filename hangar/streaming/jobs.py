@@ -138,6 +138,10 @@ def stream_payments_cash_flow(spark: SparkSession, source: str, invoices: DataFr
 
     A complete-mode aggregate: a late payment for an earlier month updates
     that month, and each micro-batch rewrites the (small) result whole.
+    Every micro-batch joins the static ``invoices``: when that table is too
+    large to broadcast, pass the raw table landed bucketed on ``invoice_id``
+    (``land_tables(..., co_located=CO_LOCATED)``) so each batch shuffles only
+    its own payments instead of the whole invoice table.
     """
     payments = read_file_stream(spark, source, schemas.PAYMENTS, fmt, glob, max_files_per_trigger)
     q = (cash_flow_totals(payments, invoices).writeStream.outputMode("complete")

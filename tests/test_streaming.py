@@ -103,3 +103,28 @@ def test_upsert_refuses_another_bucket_count(spark, data_root, scratch):
         streams.upsert_documents(spark, docs, target, buckets=8)
     stored = spark.read.parquet(target).drop("_bucket")
     assert stored.count() == negotiation_latest_versions(docs).count()
+
+
+def test_cash_flow_batches_do_not_reshuffle_bucketed_invoices(spark, data_root, scratch):
+    from hangar import schemas
+    from hangar.plans import jobs
+
+    sf = f"{data_root}/sf0.001"
+    jobs.land_tables(spark, {"invoices": read_table(spark, sf, "invoices")}, database="stream_layout",
+                     co_located=jobs.CO_LOCATED)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pays = streams.read_file_stream(spark, sf, schemas.PAYMENTS, glob="payments.parquet")
+        q = (streams.cash_flow_totals(pays, spark.table("stream_layout.invoices")).writeStream
+             .outputMode("complete").format("memory").queryName("cash_flow_layout")
+             .option("checkpointLocation", f"{scratch}/ckpt").start())
+        q.processAllAvailable()
+        plan = q._jsq.explainInternal(False)
+        q.stop()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    invoice_scan = [line for line in plan.splitlines() if "raw" not in line and "stream_layout.invoices" in line]
+    assert invoice_scan and "Bucketed: true" in invoice_scan[0]
+    # Only the batch's payments are shuffled to the buckets; the invoice side is never exchanged.
+    assert "hashpartitioning(invoice_id" in plan
+    assert "hashpartitioning(_iid" not in plan

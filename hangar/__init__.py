@@ -8,8 +8,10 @@ cluster.
 
 Layout:
 
+* ``hangar.session``     a session with the settings the jobs are designed around
 * ``hangar.schemas``     declared source schemas and status domains
 * ``hangar.functions``   column-expression helpers (rounding, rates, months, trims)
+                         and parallel global ranks
 * ``hangar.sources``     readers, writers, table landing and views
 * ``hangar.operators``   staging models, marts, checks and derived tables
 * ``hangar.plans``       end-to-end jobs and ``(spark, data_dir)`` entry points

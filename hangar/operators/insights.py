@@ -189,3 +189,41 @@ select *, max(case when months_since = 0 then active_customers end) over (partit
                          as decimal(20,0)), 2) as double) as retention_pct
 from a
 """
+
+
+def employee_order_load(sales_orders: DataFrame, purchase_orders: DataFrame, employees: DataFrame) -> DataFrame:
+    """Orders handled per responsible employee and month, sales and purchasing together.
+
+    Each side is aggregated per (employee, month) before the two are combined,
+    so a busy employee adds one row per task to the shuffle.  NULL responsible
+    forms one group; the department comes from the employee table (NULL for
+    unknown employees).  Columns: responsible, department_id, order_month,
+    sales_orders, sales_value, purchase_orders.
+    """
+    sales = sales_orders.groupBy("responsible", month_start("order_date").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("sales_orders"), F.sum("total_price").alias("sales_value"),
+        F.lit(0).cast("long").alias("purchase_orders"))
+    buying = purchase_orders.groupBy("responsible", month_start("order_date").alias("order_month")).agg(
+        F.lit(0).cast("long").alias("sales_orders"), F.lit(None).cast("decimal(28,2)").alias("sales_value"),
+        F.count(F.lit(1)).alias("purchase_orders"))
+    combined = sales.unionByName(buying).groupBy("responsible", "order_month").agg(
+        F.sum("sales_orders").cast("long").alias("sales_orders"),
+        F.coalesce(F.sum("sales_value"), F.lit(0)).cast("decimal(38,2)").alias("sales_value"),
+        F.sum("purchase_orders").cast("long").alias("purchase_orders"))
+    emp = employees.select(F.col("employee_id").alias("_eid"), "department_id")
+    return combined.join(emp, combined.responsible == emp._eid, "left").select(
+        "responsible", "department_id", "order_month", "sales_orders", "sales_value", "purchase_orders")
+
+
+EMPLOYEE_ORDER_LOAD_SQL = """
+with u as (
+  select responsible, cast(date_trunc('month', order_date) as date) as order_month,
+         1 as s, total_price as v, 0 as p from sales_orders
+  union all
+  select responsible, cast(date_trunc('month', order_date) as date), 0, null, 1 from purchase_orders),
+g as (select responsible, order_month, cast(sum(s) as bigint) as sales_orders,
+             cast(coalesce(sum(v), 0) as decimal(38,2)) as sales_value, cast(sum(p) as bigint) as purchase_orders
+      from u group by 1, 2)
+select g.responsible, e.department_id, g.order_month, g.sales_orders, g.sales_value, g.purchase_orders
+from g left join employees e on g.responsible = e.employee_id
+"""

@@ -228,6 +228,11 @@ def purchase_spend_by_category_month(spark, data_dir):
                                                      _t(spark, data_dir, "components"))
 
 
+def employee_order_load(spark, data_dir):
+    return insights.employee_order_load(_t(spark, data_dir, "sales_orders"), _t(spark, data_dir, "purchase_orders"),
+                                        _t(spark, data_dir, "employees"))
+
+
 def customer_cohort_retention(spark, data_dir):
     return insights.customer_cohort_retention(_t(spark, data_dir, "sales_orders"))
 

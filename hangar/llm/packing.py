@@ -1,8 +1,8 @@
 """Pack documents into training sequences of one length, next to documents of like wording.
 
-Documents are dealt to tasks by their most telling token, so that like ones meet. Each task
+Documents are dealt to tasks by their rarest token, so that like ones meet. Each task
 takes them in shards of bounded size and builds an inverted index of a shard with BM25 weights,
-whose document frequencies are those of the whole corpus. A seed document opens a sequence;
+whose document frequencies are those of the whole corpus; tokens that half of all documents hold weigh nothing. A seed document opens a sequence;
 the unused documents that match it best fill it. The one that no longer fits is cut, and its
 rest opens the next sequence. What is left at the end of a task becomes sequences whose
 lengths are powers of two, so none needs padding.
@@ -23,19 +23,30 @@ from pyspark.sql import functions as F
 from hangar.llm import texts
 from hangar.llm.texts import parts_for, read, store
 
-_CACHED_WORDS = 400_000
+#: Words whose tokens a Python worker remembers; further ones are encoded anew whenever they come.
+_CACHED_WORDS = 1_000_000
+# The tokenizer splits letters from other signs. Where both are ASCII, that can be done beforehand
+# (but for the apostrophe of contractions), which leaves far fewer distinct words to encode.
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[[*range(65, 91), *range(97, 123)]] = 1
+_KINDS[[b for b in range(33, 127) if not chr(b).isalnum() and chr(b) != "'"]] = 2
+_known: dict[str, dict[int, bytes]] = {}
 
 
-def _binary(rows: list[np.ndarray]) -> pa.Array:
-    return pa.array([x.tobytes() for x in rows], pa.binary())
+def _encode(model, words: list[bytes]) -> list[bytes]:
+    """Token ids of lower-case words. ASCII letters pass the tokenizer's clean-up unchanged, so its model takes them as they are."""
+    plain = [w.isalpha() and w.isascii() for w in words]
+    other = iter(model.encode_batch_fast([w.decode() for w, p in zip(words, plain) if not p], add_special_tokens=False))
+    pairs = model.model
+    return [np.array([t.id for t in pairs.tokenize(w.decode())] if p else next(other).ids, "<u2").tobytes() for w, p in zip(words, plain)]
 
 
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int = 1) -> DataFrame:
-    """Token ids of every text, with ``end_id`` behind them, as little-endian 32-bit binary.
+    """Token ids of every text, with ``end_id`` behind them, as little-endian 16-bit binary.
 
-    ``tokenizer`` is the path of a tokenizer file whose tokens never span white space, so that each
-    distinct word is encoded once. Returns ``doc_id``, ``ids``, and ``topic``, the token that tells
-    most about the text: frequent in it, and late in the vocabulary, where the rare tokens stand.
+    ``tokenizer`` is the path of a byte-pair tokenizer file with at most 65,536 tokens that lower-cases,
+    and splits at white space and between letters and other signs; each distinct word is then encoded once.
+    Returns ``doc_id``, ``ids``, and ``topic``, the text's rarest token (the last one in the vocabulary).
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
 
@@ -43,36 +54,34 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int = 1) -> DataFrame:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
+        from hangar.llm.packing import _known  # shared by the tasks of one worker
+
         model = Tokenizer.from_str(definition.value)
-        known: dict[int, bytes] = {}
+        known = _known.setdefault(tokenizer, {})
         for batch in batches:
-            column = batch.column("text")
-            for first, last, data, offsets in texts.slices(column, 4 << 20):
-                starts, ends, codes, firsts = texts.words(data, offsets)
+            for first, last, data, offsets in texts.slices(batch.column("text"), 4 << 20):
+                data = texts.TO_LOWER[data]
+                starts, ends, codes, firsts = texts.words(data, offsets, kinds=_KINDS)
                 codes, at, where = np.unique(codes, return_index=True, return_inverse=True)
-                if len(known) > _CACHED_WORDS:
-                    known.clear()
-                raw = data.tobytes()
-                codes = codes.tolist()
-                new = [i for i, c in enumerate(codes) if c not in known]
-                spelled = [raw[starts[at[i]]:ends[at[i]]].decode() for i in new]
-                for i, got in zip(new, model.encode_batch_fast(spelled, add_special_tokens=False)):
-                    known[codes[i]] = np.array(got.ids, "<u4").tobytes()
-                pieces = [known[c] for c in codes]
-                sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
-                flat = np.frombuffer(b"".join(pieces), "<u4")
-                begin = (np.cumsum(sizes) - sizes)[where]
-                length = sizes[where]
-                ends_at = np.cumsum(length)
-                ids = flat[np.repeat(begin - (ends_at - length), length) + np.arange(int(length.sum()))]
-                bounds = np.concatenate(([0], ends_at))[firsts]
-                rows = [np.append(ids[a:b], np.uint32(end_id)).astype("<u4") for a, b in zip(bounds[:-1], bounds[1:])]
-                topics = []
-                for x in rows:
-                    token, often = np.unique(x, return_counts=True)
-                    topics.append(int(token[np.argmax(often * np.log1p(token))]))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, last - first), _binary(rows), pa.array(topics, pa.int32())],
-                                                 names=["doc_id", "ids", "topic"])
+                codes, raw = codes.tolist(), data.tobytes()
+                pieces = [known.get(c) for c in codes]
+                new = [i for i, x in enumerate(pieces) if x is None]
+                for i, ids in zip(new, _encode(model, [raw[a:b] for a, b in zip(starts[at[new]], ends[at[new]])])):
+                    pieces[i] = ids
+                    if len(known) < _CACHED_WORDS:
+                        known[codes[i]] = ids
+                sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 2
+                length = np.append(sizes[where], 0)
+                stops = np.cumsum(length)
+                flat = np.frombuffer(b"".join(pieces), "<u2")
+                ids = flat[np.repeat((np.cumsum(sizes) - sizes)[where] - (stops - length)[:-1], length[:-1]) + np.arange(stops[-1])]
+                bounds = (stops - length)[firsts]
+                ids = np.insert(ids, bounds[1:], end_id)
+                bounds = bounds + np.arange(len(bounds))
+                rows = pa.Array.from_buffers(pa.large_binary(), last - first, [None, pa.py_buffer(2 * bounds.astype(np.int64)), pa.py_buffer(ids.astype("<u2"))])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(first, last - first), rows.cast(pa.binary()),
+                     pa.array(np.maximum.reduceat(ids, bounds[:-1]), pa.int32())], names=["doc_id", "ids", "topic"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary, topic int")
 
@@ -83,7 +92,7 @@ def _document_frequencies(tokens: DataFrame) -> np.ndarray:
         held = np.zeros(0, np.int64)
         for batch in batches:
             for x in batch.column("ids"):
-                token = np.unique(np.frombuffer(x.as_py(), "<u4"))
+                token = np.unique(np.frombuffer(x.as_py(), "<u2"))
                 if token[-1] >= len(held):
                     held = np.append(held, np.zeros(int(token[-1]) + 1 - len(held), np.int64))
                 held[token] += 1
@@ -100,7 +109,7 @@ class _Index:
     """Inverted index of one shard: for each token the documents that hold it, with BM25 weights."""
 
     def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean: float, k1: float = 1.2, b: float = 0.75):
-        held = [np.unique(x, return_counts=True) for x in docs]
+        held = [(t[idf[t] > 0], n[idf[t] > 0]) for t, n in (np.unique(x, return_counts=True) for x in docs)]
         self.terms = [t for t, _ in held]
         token, often = np.concatenate(self.terms), np.concatenate([n for _, n in held])
         doc = np.repeat(np.arange(len(docs)), [len(t) for t in self.terms])
@@ -140,7 +149,7 @@ class _Sequences:
     def _close(self, pieces: list) -> None:
         offset = 0
         for (doc_id, ids), start, size in pieces:
-            self.done.append((doc_id, start, size, len(ids), self.next, offset, ids[start:start + size].tobytes()))
+            self.done.append((doc_id, start, size, len(ids), self.next, offset, ids[start:start + size].astype("<u4").tobytes()))
             offset += size
         self.next += 1
 
@@ -170,7 +179,7 @@ class _Sequences:
 _PIECE = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, shard_tokens: int = 500_000) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, shard_tokens: int = 250_000) -> DataFrame:
     """Deal every token of every document to exactly one sequence.
 
     Returns a row per piece: ``doc_id``, ``start`` (tokens of the document before it), ``length``,
@@ -180,8 +189,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, shard_to
     """
     tokens = store(tokenize(docs, tokenizer))
     held = _document_frequencies(tokens)
-    n, total = tokens.agg(F.count(F.lit(1)), F.sum(F.length("ids") / 4)).first()
-    corpus = docs.sparkSession.sparkContext.broadcast((np.log1p((n - held + 0.5) / (held + 0.5)), max(1.0, (total or 0) / max(n, 1))))
+    n, total = tokens.agg(F.count(F.lit(1)), F.sum(F.length("ids") / 2)).first()
+    corpus = docs.sparkSession.sparkContext.broadcast((np.log(np.maximum(1, (n - held + 0.5) / (held + 0.5))), max(1.0, (total or 0) / max(n, 1))))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = _Sequences(length, TaskContext.get().partitionId())
@@ -214,7 +223,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, shard_to
         size = 0
         for batch in batches:
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
-                shard.append((doc_id, np.frombuffer(ids.as_py(), "<u4")))
+                shard.append((doc_id, np.frombuffer(ids.as_py(), "<u2")))
                 size += len(shard[-1][1])
                 if size >= shard_tokens:
                     fill()

@@ -19,8 +19,8 @@ NO_ID = 2**63 - 1
 # Space and the control characters tab to carriage return end a word; nothing else does.
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
-_TO_LOWER = np.arange(256, dtype=np.uint8)
-_TO_LOWER[65:91] += 32
+TO_LOWER = np.arange(256, dtype=np.uint8)
+TO_LOWER[65:91] += 32
 _BYTE_CODES = np.random.default_rng(20240601).integers(1, 2**63, 256, dtype=np.uint64)
 _ODD = np.random.default_rng(20240602).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 
@@ -95,15 +95,22 @@ def _codes(data: np.ndarray, starts: np.ndarray, skip: np.ndarray | None) -> np.
     return mix(np.add.reduceat(value, starts - starts[0]))
 
 
-def words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words of rows laid end to end: starts, ends, 64-bit codes, and each row's first word."""
+def words(data: np.ndarray, offsets: np.ndarray, lower: bool = False,
+          kinds: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words of rows laid end to end: starts, ends, 64-bit codes, and each row's first word.
+
+    ``kinds`` numbers the 256 bytes; words are also cut between two bytes of different kinds above 0.
+    """
     if lower:
-        data = _TO_LOWER[data]
+        data = TO_LOWER[data]
     blank = _BLANK[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before = np.concatenate(([True], blank[:-1])) if len(data) else blank
     after = np.concatenate((blank[1:], [True])) if len(data) else blank
+    if kinds is not None and len(data):
+        kind = kinds[data]
+        edge[1:-1] |= (kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0)
     starts = np.flatnonzero(~blank & (before | edge[:-1]))
     ends = np.flatnonzero(~blank & (after | edge[1:])) + 1
     return starts, ends, _codes(data, starts, blank), np.searchsorted(starts, offsets)

@@ -21,7 +21,7 @@ _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
 TO_LOWER = np.arange(256, dtype=np.uint8)
 TO_LOWER[65:91] += 32
-_BYTE_CODES = np.random.default_rng(20240601).integers(1, 2**63, 256, dtype=np.uint64)
+BYTE_CODES = np.random.default_rng(20240601).integers(1, 2**63, 256, dtype=np.uint64)
 _ODD = np.random.default_rng(20240602).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 
 
@@ -88,7 +88,7 @@ def _codes(data: np.ndarray, starts: np.ndarray, skip: np.ndarray | None) -> np.
         return np.zeros(0, np.uint64)
     lengths = np.diff(np.append(starts, len(data)))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
-    value = _BYTE_CODES[data[starts[0]:]] * (place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1))
+    value = BYTE_CODES[data[starts[0]:]] * (place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1))
     value ^= value >> np.uint64(32)
     if skip is not None:
         value[skip[starts[0]:]] = 0

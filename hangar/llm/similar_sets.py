@@ -96,7 +96,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, task_sh
     """Group documents whose shingle sets are linked, directly or through others.
 
     Words are lower-cased for A to Z and end at white space. Returns ``doc_id``, ``n_shingles`` and
-    ``component_id``, the smallest id that links lead to. A null, empty or blank text has an empty set and
+    ``component_id``, the smallest id that links lead to, ``stays``, true for one document of each group, and ``text_key``. A null, empty or blank text has an empty set and
     links with nothing, so its component is its own id. Repeated rows and rows of equal sets are linked;
     null ids are ignored as component ids unless a component has no other. An empty table gives no rows.
     Sets are told apart by 64-bit codes.
@@ -169,15 +169,26 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, task_sh
              .groupBy("task", "low", "high").applyInArrow(link, "u long, v long"))
     linked = components(links)
     linked = linked.unionByName(linked.select(F.col("root").alias("node"), "root").distinct())
-    smallest = sets.select("set_id", F.col("one.id").alias("id")).join(linked, F.col("set_id") == F.col("node"), "left").select(
-        "set_id", "id", F.coalesce("root", "set_id").alias("root"))
+    smallest = sets.select("set_id", "one").join(linked, F.col("set_id") == F.col("node"), "left").select(
+        "set_id", "one", F.coalesce("root", "set_id").alias("root"))
     smallest = store(smallest)
-    of_root = smallest.groupBy("root").agg(F.min("id").alias("component_id"))
-    of_set = smallest.join(of_root, "root").select("set_id", F.nullif("component_id", F.lit(texts.NO_ID)).alias("component_id"))
-    return held.select("doc_id", "n_shingles", "set_id").join(of_set, "set_id", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+    of_root = smallest.groupBy("root").agg(F.min("one").alias("best"))
+    of_set = smallest.join(of_root, "root").select("set_id", "best")
+    empty = F.col("n_shingles") == 0
+    own = (F.coalesce("doc_id", F.lit(texts.NO_ID)) == F.col("best.id")) & F.col("text_key").eqNullSafe(F.col("best.text_key"))
+    return held.drop("prefix").join(of_set, "set_id", "left").select(
+        "doc_id", "n_shingles", F.when(empty, F.col("doc_id")).otherwise(F.nullif("best.id", F.lit(texts.NO_ID))).alias("component_id"),
+        (empty | own).alias("stays"), "text_key")
+
+
+def keep_one_of_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` that stay, with all their columns: of each group of similar documents the one with the
+    smallest id, and every document without words. If that row is repeated, its repetitions stay too."""
+    stay = similar_documents(docs, size, percent).filter("stays").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    return docs.withColumn("_text_key", F.xxhash64("text")).join(
+        stay, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left_semi").select(*docs.columns)
 
 
 def near_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per document: the group of documents that share 85 per cent of their four-word shingles."""
-    return similar_documents(read(spark, data_dir, "documents"), size=4, percent=85)
+    return similar_documents(read(spark, data_dir, "documents"), size=4, percent=85).drop("text_key")

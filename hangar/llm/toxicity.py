@@ -168,11 +168,13 @@ def train(sample: list[tuple[str, int]], prior: float = 0.5, steps: int = 200, b
 
     ``prior`` is the share of toxic texts where the scores will be used. Words and letter runs of fewer than ``least_texts`` texts have no input of their own: the network
     could only learn its sample by heart from them. For the same reason a part of the words, ``drop``, is
-    left out at random, and weights decay. Without texts of both labels it stays untrained.
+    left out at random, and weights decay. Without texts of both labels all scores are ``prior``.
     """
     network, rng = Network(seed), np.random.default_rng(seed)
     toxic, clean = ([i for i, (_, y) in enumerate(sample) if y == k] for k in (1, 0))
     if not toxic or not clean:
+        network.p["out"] *= 0
+        network.p["base"] += np.log(prior / (1 - prior))
         return network
     raw = [(text or "").encode() for text, _ in sample]
     often = {"word": np.zeros(_BUCKETS, int), "gram": np.zeros(_BUCKETS, int)}
@@ -215,14 +217,14 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 6000, most_chars: int
     return train(rows, min(0.9, max(0.01, (toxic or 0) / max(total, 1))))
 
 
-def score_toxicity(docs: DataFrame, network: Network) -> DataFrame:
-    """Add ``score`` (0 to 1) to every row, from all windows of its whole text.
+def score_toxicity(docs: DataFrame, network: Network, out: str = "score") -> DataFrame:
+    """Add ``out`` (0 to 1) to every row, from all windows of its whole text.
 
     A null text counts as empty; that has one window of padding, and so one fixed score. Repeated rows
-    score alike, and an empty table gives no rows. A column ``score`` that was there is replaced.
+    score alike, and an empty table gives no rows. A column of that name that was there is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(network.p)
-    kept = [c for c in docs.columns if c != "score"]
+    kept = [c for c in docs.columns if c != out]
     at = kept.index("text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,9 +233,9 @@ def score_toxicity(docs: DataFrame, network: Network) -> DataFrame:
         for batch in batches:
             for first, last, data, offsets in texts.slices(batch.column(at), 2 << 20):
                 found = pa.array(network.scores(Words(data, offsets), last - first), pa.float64())
-                yield pa.RecordBatch.from_arrays([*batch.slice(first, last - first).columns, found], names=[*kept, "score"])
+                yield pa.RecordBatch.from_arrays([*batch.slice(first, last - first).columns, found], names=[*kept, out])
 
-    schema = docs.select(*kept).schema.add("score", "double")
+    schema = docs.select(*kept).schema.add(out, "double")
     return docs.select(*kept).mapInArrow(score, schema)
 
 
@@ -244,3 +246,8 @@ def toxicity_of_documents(spark: SparkSession, data_dir: str, threshold: float =
     network = fit(docs.filter(~held_out()), labels)
     return score_toxicity(docs.select("doc_id", "text"), network).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, with a network trained on those that ``labels`` covers."""
+    return score_toxicity(docs, fit(docs, labels), "_toxicity").filter(F.col("_toxicity") < threshold).select(*docs.columns)

@@ -23,7 +23,7 @@ from hangar.llm.components import components
 from hangar.llm.texts import read, store
 
 #: Every how many-th shingle two similar sets must share more of their prefixes.
-_SHARED_EVERY = 40
+_SHARED_EVERY = 10
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,13 +120,18 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, task_sh
         F.min(F.struct(F.coalesce("doc_id", F.lit(texts.NO_ID)).alias("id"), "text_key")).alias("one"),
         F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix")))
 
-    # Shingles of prefixes that more than one set has, and the sets that have enough of them.
-    firsts = sets.select("set_id", "n", F.explode("prefix").alias("shingle"))
-    shared = firsts.groupBy("shingle").agg(F.count(F.lit(1)).alias("often")).filter("often > 1")
+    # Shingles of prefixes that more than one set has, and the sets that have enough of them. Without the others,
+    # fewer shingles are shared, so this is done twice: sets that meet by chance drop out, similar ones never do.
     least = F.floor(F.ceil(F.col("n") * percent / 100) / _SHARED_EVERY)
-    near = store(firsts.join(shared, "shingle").groupBy("set_id").agg(
-        F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("often", "shingle"))).alias("shared")).filter(F.size("shared") > least)
-        .select("set_id", "n", F.slice("shared", F.lit(1), F.size("shared") - least.cast("int")).getField("shingle").alias("shared")))
+    near = sets.select("set_id", "n", F.col("prefix").alias("shared"))
+    for _ in range(2):
+        firsts = near.select("set_id", "n", F.explode("shared").alias("shingle"))
+        shared = firsts.groupBy("shingle").agg(F.count(F.lit(1)).alias("often")).filter("often > 1")
+        near = store(firsts.join(shared, "shingle").groupBy("set_id").agg(
+            F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("often", "shingle"))).getField("shingle").alias("shared"))
+            .filter(F.size("shared") > least))
+    # The most frequent may go, as long as two similar sets keep one in common.
+    near = near.select("set_id", F.slice("shared", F.lit(1), F.size("shared") - least.cast("int")).alias("shared"))
     met = near.select("set_id", F.explode("shared").alias("shingle"))
     centre = met.groupBy("shingle").agg(F.min("set_id").alias("v"), F.max("set_id").alias("most")).filter("v < most").drop("most")
     groups = components(met.join(centre, "shingle").select(F.col("set_id").alias("u"), "v"))

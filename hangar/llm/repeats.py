@@ -72,7 +72,7 @@ def _windows(units: Units, data: np.ndarray, offsets: np.ndarray) -> tuple[np.nd
     count = np.maximum(0, np.diff(firsts) - units.window + 1)
     row = np.repeat(np.arange(len(count)), count)
     at = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count) + firsts[:-1][row]
-    return codes, firsts, at, row, key[at]
+    return codes, firsts, at, row, key[at] >> np.uint64(16)
 
 
 def _changes(*columns: np.ndarray) -> np.ndarray:
@@ -95,6 +95,23 @@ def _ends_of_groups(key: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.nd
     return least, most, edge
 
 
+def _packed(ids: np.ndarray, values: np.ndarray) -> list[pa.Array]:
+    """One entry for each id, with its values (rows of a 2-D array) as binary: far smaller to shuffle than a row for each."""
+    order = np.argsort(ids, kind="stable")
+    new = np.flatnonzero(_changes(ids[order]))
+    raw = np.ascontiguousarray(values[order])
+    bounds = np.append(new, len(ids)).astype(np.int64) * raw.itemsize * raw.shape[1]
+    packed = pa.Array.from_buffers(pa.large_binary(), len(new), [None, pa.py_buffer(bounds), pa.py_buffer(raw)])
+    return [pa.array(ids[order][new]), packed.cast(pa.binary())]
+
+
+def _unpacked(column: pa.Array, width: int, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the values of each entry in lists of packed values."""
+    rows = [b"".join(x) for x in column.to_pylist()]
+    values = np.frombuffer(b"".join(rows), kind).reshape(-1, width)
+    return np.repeat(np.arange(len(rows)), [len(x) // (width * values.itemsize) for x in rows]), values
+
+
 def _meeting_keys(docs: DataFrame, units: Units) -> DataFrame:
     """For each ``id`` the smallest runs (``keys``) that documents with other ids have too."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,20 +128,20 @@ def _meeting_keys(docs: DataFrame, units: Units) -> DataFrame:
             least, most, edge = _ends_of_groups(key, ids)
             known = least != most
             send = edge | known
-            # A row that is settled here travels to any task; the first and last of a group also ask for it.
-            deal = np.where(known & ~edge, texts.mix(key ^ ids.view(np.uint64)), key)
-            yield pa.RecordBatch.from_arrays([pa.array(deal[send].view(np.int64)), pa.array(key[send].view(np.int64)), pa.array(ids[send]), pa.array(known[send])],
-                                             names=["deal", "key", "id", "known"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids[send]), pa.array(key[send].view(np.int64)), pa.array((known & ~edge)[send])],
+                                             names=["id", "key", "known"])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = pa.Table.from_batches(batches, pa.schema([("key", pa.int64()), ("id", pa.int64()), ("known", pa.bool_())]))
-        key, ids, known = (c.to_numpy() for c in held.columns)
+        held = pa.Table.from_batches(batches, pa.schema([("id", pa.int64()), ("key", pa.int64()), ("known", pa.bool_())]))
+        ids, key, known = (c.to_numpy() for c in held.columns)
         least, most, _ = _ends_of_groups(key, ids)
         shared = known | (least != most)
-        yield pa.RecordBatch.from_arrays([pa.array(ids[shared]), pa.array(key[shared])], names=["id", "key"])
+        yield pa.RecordBatch.from_arrays(_packed(ids[shared], key[shared][:, None]), names=["id", "keys"])
 
-    asked = docs.select("id", "text").mapInArrow(ask, "deal long, key long, id long, known boolean").repartition(parts_for(docs), "deal")
-    return asked.select("key", "id", "known").mapInArrow(answer, "id long, key long").groupBy("id").agg(F.collect_list("key").alias("keys"))
+    # A row that is settled already may travel to any task; the first and the last id of a group ask for it.
+    deal = F.when(F.col("known"), F.xxhash64("id", "key")).otherwise(F.col("key"))
+    asked = docs.select("id", "text").mapInArrow(ask, "id long, key long, known boolean").repartition(parts_for(docs), deal)
+    return asked.mapInArrow(answer, "id long, keys binary").groupBy("id").agg(F.collect_list("keys").alias("keys"))
 
 
 def _earlier_windows(docs: DataFrame, units: Units) -> DataFrame:
@@ -133,11 +150,10 @@ def _earlier_windows(docs: DataFrame, units: Units) -> DataFrame:
         for batch in batches:
             for first, last, data, offsets in texts.slices(batch.column("text")):
                 codes, firsts, at, row, key = _windows(units, data, offsets)
-                part = batch.column("keys").slice(first, last - first)
-                owner = np.repeat(np.arange(last - first), np.diff(part.offsets.to_numpy()))
+                owner, keys = _unpacked(batch.column("keys").slice(first, last - first), 1, np.uint64)
                 mark = lambda k, r: texts.mix(k ^ texts.mix(r.astype(np.uint64) + np.uint64(1)))
                 new = _changes(row, key)
-                meets = np.isin(mark(key[new], row[new]), mark(part.flatten().to_numpy().view(np.uint64), owner))
+                meets = np.isin(mark(key[new], row[new]), mark(keys[:, 0], owner))
                 begin = np.flatnonzero(new)
                 count = np.diff(np.append(begin, len(at)))
                 begin, count = begin[meets], count[meets]
@@ -147,18 +163,17 @@ def _earlier_windows(docs: DataFrame, units: Units) -> DataFrame:
                 content = window[at[index]]
                 total = np.add.reduceat(texts.mix(content + (index - np.repeat(begin, count)).astype(np.uint64)), np.cumsum(count) - count) if len(count) else np.zeros(0, np.uint64)
                 ids, text_keys = (batch.column(c).slice(first, last - first).to_numpy()[row[begin]] for c in ("id", "text_key"))
-                least, _, edge = _ends_of_groups(total, ids)
+                least, _, _ = _ends_of_groups(total, ids)
                 known = ids > least
                 start = at[begin] - firsts[row[begin]]
                 deal = np.where(known, total + ids.view(np.uint64), key[begin])
-                asks = ~known & edge | ~known & (ids == least)
                 stops = np.cumsum(count)
                 if units.split is _byte_units:  # the bytes take less room than the codes of their windows
                     raw = data.tobytes()
-                    sent = [raw[a:a + c - 1 + units.window] if q else None for a, c, q in zip(at[begin].tolist(), count.tolist(), asks)]
+                    sent = [raw[a:a + c - 1 + units.window] if q else None for a, c, q in zip(at[begin].tolist(), count.tolist(), ~known)]
                 else:
                     raw = content.tobytes()
-                    sent = [raw[8 * (b - c):8 * b] if q else None for b, c, q in zip(stops.tolist(), count.tolist(), asks)]
+                    sent = [raw[8 * (b - c):8 * b] if q else None for b, c, q in zip(stops.tolist(), count.tolist(), ~known)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(deal.view(np.int64)), pa.array(ids), pa.array(text_keys), pa.array(start, pa.int64()), pa.array(count, pa.int64()), pa.array(sent, pa.binary())],
                     names=["deal", "id", "text_key", "start", "count", "content"])
@@ -183,18 +198,17 @@ def _earlier_windows(docs: DataFrame, units: Units) -> DataFrame:
         last = np.append(new[1:], len(hit))[:len(new)] - 1
         who = owner[hit[new]]
         found = (ids[who], text_key[who], start[who] + place[hit[new]], start[who] + place[hit[last]] + units.window)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(a, b), pa.int64()) for a, b in zip(settled, found)], names=["id", "text_key", "begin", "end"])
+        ids, *spans = (np.append(a, b) for a, b in zip(settled, found))
+        yield pa.RecordBatch.from_arrays(_packed(ids, np.stack(spans, axis=1)), names=["id", "spans"])
 
     asked = docs.mapInArrow(ask, "deal long, id long, text_key long, start long, count long, content binary").repartition(parts_for(docs), "deal")
-    return asked.drop("deal").mapInArrow(answer, "id long, text_key long, begin long, end long").groupBy("id").agg(
-        F.collect_list(F.struct("text_key", "begin", "end")).alias("spans"))
+    return asked.drop("deal").mapInArrow(answer, "id long, spans binary").groupBy("id").agg(F.collect_list("spans").alias("spans"))
 
 
 def _removed(units: Units, batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """For parts of a batch: first and last row, bytes, offsets, each row's first token, and which tokens go."""
-    spans = batch.column("spans")
-    owner = np.repeat(np.arange(len(spans)), np.diff(spans.offsets.to_numpy()))
-    text_key, begin, end = (x.to_numpy() for x in spans.flatten().flatten())
+    owner, spans = _unpacked(batch.column("spans"), 3, np.int64)
+    text_key, begin, end = spans.T
     own = text_key == batch.column("text_key").to_numpy()[owner]
     owner, begin, end = owner[own], begin[own], end[own]
     for first, last, data, offsets in texts.slices(batch.column("text")):
@@ -208,11 +222,12 @@ def _removed(units: Units, batch: pa.RecordBatch) -> Iterator[tuple[int, int, np
 
 def _with_spans(docs: DataFrame, units: Units) -> DataFrame:
     """Each row's ``doc_id``, ``text``, ``text_key`` and ``spans`` (empty if nothing repeats)."""
-    keyed = docs.select("doc_id", F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("text").alias("text_key"))
+    # Both joins need the same columns, so the texts are shuffled once.
+    keyed = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("text").alias("text_key"))
     asking = keyed.join(_meeting_keys(keyed, units), "id").select("id", "text_key", "text", "keys")
     spans = _earlier_windows(asking, units)
-    none = F.array().cast("array<struct<text_key:bigint,begin:bigint,end:bigint>>")
-    return keyed.join(spans, "id", "left").select("doc_id", "text", "text_key", F.coalesce("spans", none).alias("spans"))
+    none = F.array().cast("array<binary>")
+    return keyed.join(spans, "id", "left").select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "text", "text_key", F.coalesce("spans", none).alias("spans"))
 
 
 def drop_repeated_words(docs: DataFrame, window: int = 13) -> DataFrame:

@@ -88,7 +88,7 @@ def _ends_of_groups(key: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.nd
     order = np.lexsort((ids, key))
     new = np.flatnonzero(_changes(key[order]))
     group = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(order))))
-    last = np.append(new[1:], len(order)) - 1
+    last = np.append(new[1:], len(order))[:len(new)] - 1
     least, most, edge = np.empty_like(ids), np.empty_like(ids), np.zeros(len(ids), bool)
     least[order], most[order] = ids[order][new][group], ids[order][last][group]
     edge[order[new]] = edge[order[last]] = True
@@ -267,7 +267,7 @@ def drop_repeated_bytes(docs: DataFrame, window: int = 50) -> DataFrame:
     binary, since a cut can fall inside a character. A null text is empty; a null id is larger than all others;
     rows with one id remove nothing from each other; an empty table gives no rows.
     """
-    units = Units(_byte_units, window, min(16, window))
+    units = Units(_byte_units, window, min(24, window))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

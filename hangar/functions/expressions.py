@@ -17,7 +17,7 @@ WHITESPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_WIDE_DECIMAL = "decimal(20,0)"
+_WIDE_DECIMAL = "decimal(20,2)"
 
 
 def _c(col: Column | str) -> Column:
@@ -76,7 +76,7 @@ def pct(part: Column | str, whole: Column | str) -> Column:
     """``part * 100 / whole`` rounded half away from zero to 2 decimals, as double.
 
     The quotient is taken exactly in decimal arithmetic, so ties such as
-    3.125 round up reliably; a zero or NULL ``whole`` gives NULL.
+    3.125 round up reliably; money keeps its cents; a zero or NULL ``whole`` gives NULL.
     """
     q = F.try_divide(_c(part).cast(_WIDE_DECIMAL) * F.lit(100), _c(whole).cast(_WIDE_DECIMAL))
     return F.round(q, 2).cast("double")

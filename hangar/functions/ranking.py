@@ -9,10 +9,6 @@ so it is broadcast safely.  The ranks then reach the rows through an
 equi-join on the value.  Because ties were collapsed first, a value carried
 by a third of all rows costs one row in the ranking, and ties rank exactly as
 with ``rank`` / ``dense_rank`` over the whole table.
-
-When the optimizer's size estimate for the rows is small (an upper bound for
-aggregated rows), one task can rank them all, and the plain window is used:
-it saves the extra passes.
 """
 
 from __future__ import annotations
@@ -23,9 +19,6 @@ from pyspark.sql import functions as F
 _BUCKET = "_rank_bucket"
 
 
-SINGLE_TASK_BYTES = 64 * 1024 * 1024
-
-
 def estimated_bytes(df: DataFrame) -> int | None:
     """The optimizer's size estimate for ``df`` in bytes, or None if unavailable."""
     try:
@@ -35,20 +28,11 @@ def estimated_bytes(df: DataFrame) -> int | None:
 
 
 def global_rank(df: DataFrame, column: str, out: str, dense: bool = False, buckets: int | None = None,
-                accuracy: int = 10000, single_task_bytes: int = SINGLE_TASK_BYTES,
-                size_hint: DataFrame | None = None) -> DataFrame:
+                accuracy: int = 10000) -> DataFrame:
     """Add ``out``: the rank of ``column`` over all rows, highest first, NULL last.
 
     ``dense`` gives ``dense_rank`` (no gaps after ties), otherwise ``rank``.
-    Rows estimated at no more than ``single_task_bytes`` are ranked by one
-    window; larger inputs are ranked in parallel value ranges.  ``size_hint``
-    is a table whose size bounds ``df`` (for example the dimension an
-    aggregate is keyed by) when the optimizer's own estimate is loose.
     """
-    size = estimated_bytes(size_hint if size_hint is not None else df)
-    if size is not None and size <= single_task_bytes:
-        fn = F.dense_rank() if dense else F.rank()
-        return df.withColumn(out, fn.over(Window.orderBy(F.col(column).desc_nulls_last())).cast("long"))
     spark = df.sparkSession
     k = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     value = F.col(column)
@@ -80,12 +64,11 @@ def global_rank(df: DataFrame, column: str, out: str, dense: bool = False, bucke
 
 
 def partitioned_row_number(df: DataFrame, partition: str, column: str, tiebreak: str, out: str,
-                           buckets: int | None = None, accuracy: int = 10000,
-                           single_task_bytes: int = SINGLE_TASK_BYTES) -> DataFrame:
+                           buckets: int | None = None, accuracy: int = 10000) -> DataFrame:
     """Add ``out``: row numbers 1, 2, ... within each ``partition`` value, ordered by
     ``column`` descending (NULL last), then ``tiebreak`` ascending (NULL last).
 
-    Small inputs use one window.  Larger ones are cut, per partition value, into
+    Rows are cut, per partition value, into
     ranges of ``column`` at approximate quantiles; each (partition, range) is
     numbered by its own task and shifted by the row count of the higher ranges
     of its partition, so one partition value holding a third of all rows is
@@ -93,9 +76,6 @@ def partitioned_row_number(df: DataFrame, partition: str, column: str, tiebreak:
     order is kept exactly.
     """
     order = [F.col(column).desc_nulls_last(), F.col(tiebreak).asc_nulls_last()]
-    size = estimated_bytes(df)
-    if size is not None and size <= single_task_bytes:
-        return df.withColumn(out, F.row_number().over(Window.partitionBy(partition).orderBy(*order)).cast("long"))
     spark = df.sparkSession
     k = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     key = F.col(column).cast("double")

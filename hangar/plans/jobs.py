@@ -108,7 +108,8 @@ def ingest_all(spark: SparkSession, sources: dict[str, DataFrame], database: str
 
 def raw_tables(spark: SparkSession, database: str = "raw") -> dict[str, DataFrame]:
     """The landed raw tables of ``database`` by name."""
-    return {t.name: spark.table(f"`{database}`.`{t.name}`") for t in spark.catalog.listTables(database)}
+    return {t.name: spark.table(f"`{database}`.`{t.name}`") for t in spark.catalog.listTables(database)
+            if not t.isTemporary}
 
 
 def register_raw_views(raw: dict[str, DataFrame]) -> list[str]:
@@ -187,14 +188,19 @@ def refresh_marts(spark: SparkSession, raw: dict[str, DataFrame], database: str
     return spark.createDataFrame(counts, "mart string, rows bigint")
 
 
-def ingest_negotiation_documents(spark: SparkSession, path: str, database: str = "raw") -> DataFrame:
-    """Read exported documents (array or line layout), split and land headers and rounds.
+def ingest_negotiation_documents(spark: SparkSession, path: str, arrays: str | None = None,
+                                 database: str = "raw") -> DataFrame:
+    """Read exported documents, split and land headers and rounds.
+
+    ``path`` holds files with one document per line, ``arrays`` (if given) files with one JSON array each.
 
     Returns (table_name, rows): documents landed as ``negotiations`` and
     array elements landed as ``negotiation_rounds``; repeated documents are
     landed as they come.
     """
     docs = read_json_documents(spark, path, schemas.NEGOTIATIONS)
+    if arrays:
+        docs = docs.unionByName(read_json_documents(spark, arrays, schemas.NEGOTIATIONS, arrays=True))
     return land_tables(spark, split_documents(docs), database)
 
 

@@ -40,12 +40,17 @@ STAGING_MODELS: dict[str, tuple[Callable[[DataFrame], DataFrame], str]] = {
 }
 
 
+def _source(raw: dict[str, DataFrame], model: str, table: str) -> str:
+    """Landed documents have their rounds in a table of their own."""
+    return "negotiation_rounds" if model == "stg_negotiation_rounds" and "negotiation_rounds" in raw else table
+
+
 def build_staging(raw: dict[str, DataFrame], model: str) -> DataFrame:
     """Build one staging model from a dict of raw tables."""
     builder, table = STAGING_MODELS[model]
-    return builder(raw[table])
+    return builder(raw[_source(raw, model, table)])
 
 
 def build_all_staging(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Every staging model whose raw table is present."""
-    return {m: b(raw[t]) for m, (b, t) in STAGING_MODELS.items() if t in raw}
+    return {m: b(raw[_source(raw, m, t)]) for m, (b, t) in STAGING_MODELS.items() if t in raw}

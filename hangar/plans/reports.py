@@ -35,6 +35,10 @@ def _stg(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
 
 # ---- staging models ---------------------------------------------------------
 
+def stg_budgets(spark, data_dir): return _stg(spark, data_dir, "stg_budgets")
+def stg_milestones(spark, data_dir): return _stg(spark, data_dir, "stg_milestones")
+def stg_production_orders(spark, data_dir): return _stg(spark, data_dir, "stg_production_orders")
+def stg_research_projects(spark, data_dir): return _stg(spark, data_dir, "stg_research_projects")
 def stg_components(spark, data_dir): return _stg(spark, data_dir, "stg_components")
 def stg_contractors(spark, data_dir): return _stg(spark, data_dir, "stg_contractors")
 def stg_departments(spark, data_dir): return _stg(spark, data_dir, "stg_departments")
@@ -58,6 +62,9 @@ def _mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return publish_mart(jobs.build_mart(raw, name), name)
 
 
+def mart_production_performance(spark, data_dir): return _mart(spark, data_dir, "mart_production_performance")
+def mart_budget_utilization(spark, data_dir): return _mart(spark, data_dir, "mart_budget_utilization")
+def mart_research_overview(spark, data_dir): return _mart(spark, data_dir, "mart_research_overview")
 def mart_sales_summary(spark, data_dir): return _mart(spark, data_dir, "mart_sales_summary")
 def mart_revenue_by_contractor(spark, data_dir): return _mart(spark, data_dir, "mart_revenue_by_contractor")
 def mart_order_status_overview(spark, data_dir): return _mart(spark, data_dir, "mart_order_status_overview")
@@ -261,6 +268,10 @@ def top_products(spark, data_dir, k: int = 1):
     return insights.top_products(_unstored_mart(spark, data_dir, "mart_sales_summary"), k)
 
 
+def top_research_spend(spark, data_dir, k: int = 1):
+    return insights.top_research_spend(_unstored_mart(spark, data_dir, "mart_research_overview"), k)
+
+
 def top_suppliers(spark, data_dir, k: int = 1):
     return insights.top_suppliers(_unstored_mart(spark, data_dir, "mart_supplier_scorecard"), k)
 

@@ -22,70 +22,15 @@ CSV_OPTIONS = {
 }
 
 
-def _hadoop_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
-    """Data files under ``path`` (recursively) with their first non-blank byte.
+def read_json_documents(spark: SparkSession, path: str, schema: StructType, arrays: bool = False) -> DataFrame:
+    """Read JSON documents from a file or folder (with its subfolders), with a declared schema.
 
-    Only the first bytes of each file are read, on the driver: a listing-sized
-    cost, whatever the size of the files.
+    By default each line holds one document and files are split across tasks.  With
+    ``arrays`` each file holds one JSON array and is read whole, so such files scale by
+    their number.  A key missing from a document reads as NULL and NULL values are kept.
     """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        raise FileNotFoundError(path)
-    if fs.isFile(hpath):
-        statuses = [fs.getFileStatus(hpath)]
-    else:
-        statuses, it = [], fs.listFiles(hpath, True)
-        while it.hasNext():
-            statuses.append(it.next())
-    base = fs.makeQualified(hpath).toUri().getPath().rstrip("/")
-    out = []
-    for st in statuses:
-        rel = st.getPath().toUri().getPath()[len(base):]
-        hidden = any(part.startswith((".", "_")) for part in rel.split("/") if part)
-        if not st.isFile() or hidden or st.getLen() == 0:
-            continue
-        stream = fs.open(st.getPath())
-        try:
-            first = -1
-            for _ in range(4096):
-                b = stream.read()
-                if b < 0:
-                    break
-                if b in (0x20, 0x09, 0x0A, 0x0D) or b in (0xEF, 0xBB, 0xBF):
-                    continue
-                first = b
-                break
-        finally:
-            stream.close()
-        if first >= 0:
-            out.append((st.getPath().toString(), first))
-    return out
-
-
-def read_json_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read JSON documents from a file or folder, in either layout, with a declared schema.
-
-    Files holding one top-level JSON array are read whole (a multi-line value
-    cannot be split, so they scale by file count); files with one document per
-    line are read splittably.  A key missing from a document reads as NULL and
-    NULL values are kept.
-    """
-    files = _hadoop_files(spark, path)
-    arrays = [f for f, b in files if b == ord("[")]
-    lines = [f for f, b in files if b != ord("[")]
-    parts = []
-    if arrays:
-        parts.append(spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST").json(arrays))
-    if lines:
-        parts.append(spark.read.schema(schema).option("mode", "FAILFAST").json(lines))
-    if not parts:
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return (spark.read.schema(schema).option("multiLine", str(arrays).lower()).option("recursiveFileLookup", "true")
+            .option("mode", "FAILFAST").json(path))
 
 
 def write_json_documents(df: DataFrame, path: str) -> None:

@@ -54,6 +54,10 @@ def stream_location(spark: SparkSession, job: str, source: str, target: str) ->
 def read_file_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
                      glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of rows from files arriving in ``path``, read with a declared schema."""
+    if glob and "*" not in glob:
+        fs, table = _fs(spark, f"{path}/{glob}")
+        if fs.isDirectory(table):  # a table stored as a folder of part files
+            path, glob = f"{path}/{glob}", None
     reader = spark.readStream.schema(schema).format(fmt)
     if fmt == "csv":
         reader = reader.options(**CSV_OPTIONS)

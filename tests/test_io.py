@@ -57,8 +57,11 @@ def test_json_documents_both_layouts(spark, data_root, scratch):
     # A document missing some keys reads them as NULL.
     with open(f"{scratch}/docs/array/partial.json", "w") as fh:
         json.dump([{"negotiation_id": "NEG-X", "rounds": []}], fh)
-    back = files.read_json_documents(spark, f"{scratch}/docs", schemas.NEGOTIATIONS)
-    assert back.count() == docs.count() + 41
+    with open(f"{scratch}/docs/array/blank.json", "w") as fh:
+        fh.write(" " * 5000 + '[{"negotiation_id": "NEG-Y"}]')
+    back = files.read_json_documents(spark, f"{scratch}/docs/lines", schemas.NEGOTIATIONS).unionByName(
+        files.read_json_documents(spark, f"{scratch}/docs/array", schemas.NEGOTIATIONS, arrays=True))
+    assert back.count() == docs.count() + 42
     assert _same(files.read_json_documents(spark, f"{scratch}/docs/lines", schemas.NEGOTIATIONS), docs)
     partial = back.filter(F.col("negotiation_id") == "NEG-X").first()
     assert partial.contractor is None and partial.rounds == []
@@ -67,7 +70,7 @@ def test_json_documents_both_layouts(spark, data_root, scratch):
 def test_document_ingest_counts(spark, data_root, scratch):
     docs = read_table(spark, f"{data_root}/sf0.001", "negotiations")
     files.write_json_documents(docs, f"{scratch}/docs")
-    counts = {r.table_name: r.rows for r in jobs.ingest_negotiation_documents(spark, f"{scratch}/docs", "io_docs").collect()}
+    counts = {r.table_name: r.rows for r in jobs.ingest_negotiation_documents(spark, f"{scratch}/docs", database="io_docs").collect()}
     elements = docs.select(F.sum(F.size("rounds"))).first()[0]
     assert counts == {"negotiations": docs.count(), "negotiation_rounds": elements}
 

@@ -19,7 +19,7 @@ def test_parallel_ranges_match_single_window(spark, dense, buckets):
     df = spark.createDataFrame(vals, "id long, v double")
     fn = F.dense_rank() if dense else F.rank()
     want = {r.id: r.r for r in df.select("id", fn.over(Window.orderBy(F.col("v").desc_nulls_last())).alias("r")).collect()}
-    got = {r.id: r.r for r in global_rank(df, "v", "r", dense=dense, buckets=buckets, single_task_bytes=-1).collect()}
+    got = {r.id: r.r for r in global_rank(df, "v", "r", dense=dense, buckets=buckets).collect()}
     assert got == want
     small = {r.id: r.r for r in global_rank(df, "v", "r", dense=dense).collect()}
     assert small == want
@@ -27,9 +27,9 @@ def test_parallel_ranges_match_single_window(spark, dense, buckets):
 
 def test_all_null_and_empty(spark):
     df = spark.createDataFrame([(1, None), (2, None)], "id long, v double")
-    assert sorted(r.r for r in global_rank(df, "v", "r", dense=True, single_task_bytes=-1).collect()) == [1, 1]
+    assert sorted(r.r for r in global_rank(df, "v", "r", dense=True).collect()) == [1, 1]
     empty = spark.createDataFrame([], "id long, v double")
-    assert global_rank(empty, "v", "r", single_task_bytes=-1).count() == 0
+    assert global_rank(empty, "v", "r").count() == 0
 
 
 def test_decimal_values_rank_exactly(spark):
@@ -37,13 +37,13 @@ def test_decimal_values_rank_exactly(spark):
     # Two decimals that are equal as doubles still rank apart.
     df = spark.createDataFrame([(1, Decimal("10000000000000000.01")), (2, Decimal("10000000000000000.02")),
                                 (3, Decimal("5.00"))], "id long, v decimal(38,2)")
-    assert {r.id: r.r for r in global_rank(df, "v", "r", dense=True, single_task_bytes=-1).collect()} == \
+    assert {r.id: r.r for r in global_rank(df, "v", "r", dense=True).collect()} == \
         {2: 1, 1: 2, 3: 3}
 
 
 def test_parallel_path_keeps_rows_off_a_single_partition(spark):
     df = spark.range(1000).select(F.col("id"), (F.col("id") % 37).cast("double").alias("v"))
-    plan = global_rank(df, "v", "r", single_task_bytes=-1)._jdf.queryExecution().executedPlan().toString()
+    plan = global_rank(df, "v", "r")._jdf.queryExecution().executedPlan().toString()
     # The rows are ranked by a window partitioned by value range, after a hash exchange on it;
     # single-partition steps only merge the quantile sketches and the per-range offsets.
     assert "windowspecdefinition(_rank_bucket" in plan
@@ -75,5 +75,5 @@ def test_partitioned_row_numbers_match_window(spark, buckets):
         return groups
 
     want = numbers(df.select("part", "v", "name", F.row_number().over(w).alias("n")))
-    got = numbers(partitioned_row_number(df, "part", "v", "name", "n", buckets=buckets, single_task_bytes=-1))
+    got = numbers(partitioned_row_number(df, "part", "v", "name", "n", buckets=buckets))
     assert got == want

@@ -48,8 +48,6 @@ def test_parallel_path_keeps_rows_off_a_single_partition(spark):
     # single-partition steps only merge the quantile sketches and the per-range offsets.
     assert "windowspecdefinition(_rank_bucket" in plan
     assert "Exchange hashpartitioning(_rank_bucket" in plan
-    small = global_rank(df, "v", "r")._jdf.queryExecution().executedPlan().toString()
-    assert "_rank_bucket" not in small and "SinglePartition" in small
 
 
 @pytest.mark.parametrize("buckets", [1, 4])

@@ -3,8 +3,8 @@
 A window of a fixed number of tokens is removed where the same window also starts in a document
 with a smaller id. Comparing every window would shuffle many times the corpus, so windows are
 first grouped by the smallest code among the short runs of tokens in them: neighbouring windows
-mostly share it, and equal windows always do. Only windows whose smallest code occurs in another
-document are compared. What one task already knows, it does not ask again: of equal passages in a
+mostly share it, and equal windows always do. Around its place a longer run is cut out of the window,
+on the side where the window has room. Only windows whose longer run occurs in another document are compared. What one task already knows, it does not ask again: of equal passages in a
 batch of documents only one is sent on, so a passage that a third of all documents hold makes as
 many rows as there are batches.
 """
@@ -56,23 +56,30 @@ def _runs(codes: np.ndarray, n: int) -> np.ndarray:
     return texts.mix(out)
 
 
-def _least(codes: np.ndarray, n: int) -> np.ndarray:
-    """Smallest of each ``n`` neighbouring codes."""
-    size, width = max(0, len(codes) - n + 1), 1
+def _least(codes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Smallest of each ``n`` neighbouring codes, and the first place where it stands."""
+    size, width, at = max(0, len(codes) - n + 1), 1, np.arange(len(codes))
     while 2 * width <= n:
+        at = np.where(codes[width:] < codes[:-width], at[width:], at[:-width])
         codes = np.minimum(codes[:-width], codes[width:])
         width *= 2
-    return np.minimum(codes[:size], codes[n - width:n - width + size])
+    left, right = slice(0, size), slice(n - width, n - width + size)
+    return np.minimum(codes[left], codes[right]), np.where(codes[right] < codes[left], at[right], at[left])
 
 
 def _windows(units: Units, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Token codes, each row's first token, and for each window within a row: its start, its row and its smallest run."""
+    """Token codes, each row's first token, and for each window within a row: its start, its row, its smallest run,
+    and the longer run around that."""
     codes, firsts = units.split(data, offsets)
-    key = _least(_runs(codes, units.run), units.window - units.run + 1)
+    key, place = _least(_runs(codes, units.run), units.window - units.run + 1)
     count = np.maximum(0, np.diff(firsts) - units.window + 1)
     row = np.repeat(np.arange(len(count)), count)
     at = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count) + firsts[:-1][row]
-    return codes, firsts, at, row, key[at] >> np.uint64(16)
+    # Whichever side of the smallest run has more room in the window has at least this much.
+    room = (units.window - units.run + 1) // 2
+    place = place[at]
+    place -= room * (place - at >= room)
+    return codes, firsts, at, row, key[at] >> np.uint64(16), _runs(codes, units.run + room)[place] >> np.uint64(16)
 
 
 def _changes(*columns: np.ndarray) -> np.ndarray:
@@ -112,36 +119,56 @@ def _unpacked(column: pa.Array, width: int, kind: type) -> tuple[np.ndarray, np.
     return np.repeat(np.arange(len(rows)), [len(x) // (width * values.itemsize) for x in rows]), values
 
 
+def _in_planes(values: np.ndarray) -> bytes:
+    """The first bytes of all numbers, then all second ones, and so on: those that are mostly zero compress to nothing."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_planes(raw: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(np.uint64)[:, 0]
+
+
 def _meeting_keys(docs: DataFrame, units: Units) -> DataFrame:
-    """For each ``id`` the smallest runs (``keys``) that documents with other ids have too."""
+    """For each ``id`` the longer runs (``keys``) that documents with other ids have too."""
+    parts = parts_for(docs)
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
+            found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
             for first, last, data, offsets in texts.slices(batch.column("text")):
-                _, _, _, row, key = _windows(units, data, offsets)
+                *_, row, _, key = _windows(units, data, offsets)
                 new = _changes(row, key)
                 found.append((key[new], batch.column("id").slice(first, last - first).to_numpy()[row[new]]))
-            key, ids = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+            key, ids = (np.concatenate(x) for x in zip(*found))
             once = np.lexsort((ids, key))
             once = once[_changes(key[once], ids[once])]
             key, ids = key[once], ids[once]
             least, most, edge = _ends_of_groups(key, ids)
+            # The first and the last id of a group ask for it. The others are settled and may travel to any task.
             known = least != most
-            send = edge | known
-            yield pa.RecordBatch.from_arrays([pa.array(ids[send]), pa.array(key[send].view(np.int64)), pa.array((known & ~edge)[send])],
-                                             names=["id", "key", "known"])
+            settled = known & ~edge
+            deal = np.where(settled, texts.mix(key ^ ids.view(np.uint64)), key << np.uint64(16)) >> np.uint64(32)
+            part = (deal * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            bounds = np.searchsorted(part[order], np.arange(parts + 1))
+            sent = [(i, order[a:b]) for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a]
+            columns = [[_in_planes(np.diff(key[x], prepend=np.uint64(0))) for _, x in sent],
+                       [_in_planes(ids[x]) for _, x in sent], [settled[x].tobytes() for _, x in sent]]
+            yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in sent], pa.int32()), *(pa.array(c, pa.binary()) for c in columns)],
+                                             names=["part", "keys", "ids", "settled"])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = pa.Table.from_batches(batches, pa.schema([("id", pa.int64()), ("key", pa.int64()), ("known", pa.bool_())]))
-        ids, key, known = (c.to_numpy() for c in held.columns)
+        found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool))]
+        for batch in batches:
+            for keys, ids, settled in zip(*(c.to_pylist() for c in batch.columns)):
+                found.append((np.cumsum(_from_planes(keys), dtype=np.uint64), _from_planes(ids).view(np.int64), np.frombuffer(settled, bool)))
+        key, ids, settled = (np.concatenate(x) for x in zip(*found))
         least, most, _ = _ends_of_groups(key, ids)
-        shared = known | (least != most)
+        shared = settled | (least != most)
         yield pa.RecordBatch.from_arrays(_packed(ids[shared], key[shared][:, None]), names=["id", "keys"])
 
-    # A row that is settled already may travel to any task; the first and the last id of a group ask for it.
-    deal = F.when(F.col("known"), F.xxhash64("id", "key")).otherwise(F.col("key"))
-    asked = docs.select("id", "text").mapInArrow(ask, "id long, key long, known boolean").repartition(parts_for(docs), deal)
-    return asked.mapInArrow(answer, "id long, keys binary").groupBy("id").agg(F.collect_list("keys").alias("keys"))
+    asked = docs.select("id", "text").mapInArrow(ask, "part int, keys binary, ids binary, settled binary").repartitionById(parts, "part")
+    return asked.drop("part").mapInArrow(answer, "id long, keys binary").groupBy("id").agg(F.collect_list("keys").alias("keys"))
 
 
 def _earlier_windows(docs: DataFrame, units: Units) -> DataFrame:
@@ -149,14 +176,14 @@ def _earlier_windows(docs: DataFrame, units: Units) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in texts.slices(batch.column("text")):
-                codes, firsts, at, row, key = _windows(units, data, offsets)
+                codes, firsts, at, row, key, longer = _windows(units, data, offsets)
                 owner, keys = _unpacked(batch.column("keys").slice(first, last - first), 1, np.uint64)
                 mark = lambda k, r: texts.mix(k ^ texts.mix(r.astype(np.uint64) + np.uint64(1)))
-                new = _changes(row, key)
-                meets = np.isin(mark(key[new], row[new]), mark(keys[:, 0], owner))
-                begin = np.flatnonzero(new)
+                new = _changes(row, longer)
+                meets = np.isin(mark(longer[new], row[new]), mark(keys[:, 0], owner))[np.cumsum(new) - 1]
+                begin = np.flatnonzero(_changes(row, key, meets))
                 count = np.diff(np.append(begin, len(at)))
-                begin, count = begin[meets], count[meets]
+                begin, count = begin[meets[begin]], count[meets[begin]]
                 window = _runs(codes, units.window)
                 size = np.repeat(count, count)
                 index = np.arange(len(size)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(begin, count)

@@ -102,34 +102,67 @@ def _ends_of_groups(key: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.nd
     return least, most, edge
 
 
-def _packed(ids: np.ndarray, values: np.ndarray) -> list[pa.Array]:
-    """One entry for each id, with its values (rows of a 2-D array) as binary: far smaller to shuffle than a row for each."""
-    order = np.argsort(ids, kind="stable")
-    new = np.flatnonzero(_changes(ids[order]))
-    raw = np.ascontiguousarray(values[order])
+def _ranges(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, one range behind the other."""
+    return np.arange(int(size.sum())) + np.repeat(begin - np.cumsum(size) + size, size)
+
+
+def _addressed(parts: int, code: np.ndarray, *columns: np.ndarray, content: tuple[np.ndarray, ...] | None = None) -> pa.RecordBatch:
+    """One row for each task that ``code`` deals entries to, with their values as binary: far smaller than a row for each.
+
+    First come the first bytes of all values, then all second ones, and so on, so that bytes that are mostly zero
+    compress to nothing. The first column is kept as differences and best sorted. ``content`` is an array and each
+    entry's begin and size in it.
+    """
+    part = ((code >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    new = np.flatnonzero(_changes(part[order]))
+    entries = [order[a:b] for a, b in zip(new, np.append(new[1:], len(order)))]
+    planes = lambda values: values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    out = [[planes(np.diff(columns[0][x], prepend=columns[0].dtype.type(0))) for x in entries]]
+    out += [[planes(c[x]) for x in entries] for c in columns[1:]]
+    if content:
+        data, begin, size = content
+        out.append([planes(data[_ranges(begin[x], size[x])]) for x in entries])
+    return pa.RecordBatch.from_arrays([pa.array(part[order[new]]), *(pa.array(c, pa.binary()) for c in out)],
+                                      names=["part", *(f"c{i}" for i in range(len(out)))])
+
+
+def _received(batches: Iterator[pa.RecordBatch], *kinds: type) -> list[np.ndarray]:
+    """The values of all entries that were dealt to a task, column by column."""
+    found = [[np.zeros(0, kind)] for kind in kinds]
+    for batch in batches:
+        for i, (kind, column) in enumerate(zip(kinds, batch.columns[1:])):
+            for raw in column.to_pylist():
+                values = np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind)[:, 0]
+                found[i].append(values if i else np.cumsum(values, dtype=kind))
+    return [np.concatenate(x) for x in found]
+
+
+def _dealt(df: DataFrame, ask: Callable, columns: int) -> DataFrame:
+    """What ``ask`` addresses to tasks, at these tasks."""
+    schema = ", ".join(["part long", *(f"c{i} binary" for i in range(columns))])
+    return df.mapInArrow(ask, schema).repartitionById(parts_for(df), F.col("part").cast("int"))
+
+
+def _packed(ids: np.ndarray, values: np.ndarray, name: str) -> pa.RecordBatch:
+    """One row for each id, with its values (rows of a 2-D array) as binary. Equal ids stand together."""
+    new = np.flatnonzero(_changes(ids))
+    raw = np.ascontiguousarray(values)
     bounds = np.append(new, len(ids)).astype(np.int64) * raw.itemsize * raw.shape[1]
     packed = pa.Array.from_buffers(pa.large_binary(), len(new), [None, pa.py_buffer(bounds), pa.py_buffer(raw)])
-    return [pa.array(ids[order][new]), packed.cast(pa.binary())]
+    return pa.RecordBatch.from_arrays([pa.array(ids[new]), packed.cast(pa.binary())], names=["id", name])
 
 
 def _unpacked(column: pa.Array, width: int, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the values of each entry in lists of packed values."""
-    rows = [b"".join(x) for x in column.to_pylist()]
+    """The row and the values of each entry in packed values; null has none."""
+    rows = [x or b"" for x in column.to_pylist()]
     values = np.frombuffer(b"".join(rows), kind).reshape(-1, width)
     return np.repeat(np.arange(len(rows)), [len(x) // (width * values.itemsize) for x in rows]), values
 
 
-def _in_planes(values: np.ndarray) -> bytes:
-    """The first bytes of all numbers, then all second ones, and so on: those that are mostly zero compress to nothing."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _from_planes(raw: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(np.uint64)[:, 0]
-
-
 def _meeting_keys(docs: DataFrame, units: Units) -> DataFrame:
-    """For each ``id`` the longer runs (``keys``) that documents with other ids have too."""
+    """For each ``id`` the longer runs (``keys``, their last 32 bits) that documents with other ids have too."""
     parts = parts_for(docs)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,91 +178,90 @@ def _meeting_keys(docs: DataFrame, units: Units) -> DataFrame:
             key, ids = key[once], ids[once]
             least, most, edge = _ends_of_groups(key, ids)
             # The first and the last id of a group ask for it. The others are settled and may travel to any task.
-            known = least != most
-            settled = known & ~edge
-            deal = np.where(settled, texts.mix(key ^ ids.view(np.uint64)), key << np.uint64(16)) >> np.uint64(32)
-            part = (deal * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            bounds = np.searchsorted(part[order], np.arange(parts + 1))
-            sent = [(i, order[a:b]) for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a]
-            columns = [[_in_planes(np.diff(key[x], prepend=np.uint64(0))) for _, x in sent],
-                       [_in_planes(ids[x]) for _, x in sent], [settled[x].tobytes() for _, x in sent]]
-            yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in sent], pa.int32()), *(pa.array(c, pa.binary()) for c in columns)],
-                                             names=["part", "keys", "ids", "settled"])
+            settled = (least != most) & ~edge
+            yield _addressed(parts, np.where(settled, texts.mix(key ^ ids.view(np.uint64)), key << np.uint64(16)), key, ids, settled)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool))]
-        for batch in batches:
-            for keys, ids, settled in zip(*(c.to_pylist() for c in batch.columns)):
-                found.append((np.cumsum(_from_planes(keys), dtype=np.uint64), _from_planes(ids).view(np.int64), np.frombuffer(settled, bool)))
-        key, ids, settled = (np.concatenate(x) for x in zip(*found))
+        key, ids, settled = _received(batches, np.uint64, np.int64, bool)
         least, most, _ = _ends_of_groups(key, ids)
-        shared = settled | (least != most)
-        yield pa.RecordBatch.from_arrays(_packed(ids[shared], key[shared][:, None]), names=["id", "keys"])
+        shared = np.flatnonzero(settled | (least != most))
+        shared = shared[np.argsort(ids[shared], kind="stable")]
+        yield _addressed(parts, texts.mix(ids[shared].view(np.uint64)), ids[shared], key[shared].astype(np.uint32))
 
-    asked = docs.select("id", "text").mapInArrow(ask, "part int, keys binary, ids binary, settled binary").repartitionById(parts, "part")
-    return asked.drop("part").mapInArrow(answer, "id long, keys binary").groupBy("id").agg(F.collect_list("keys").alias("keys"))
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, key = _received(batches, np.int64, np.uint32)
+        order = np.argsort(ids, kind="stable")
+        yield _packed(ids[order], key[order][:, None], "keys")
+
+    return _dealt(_dealt(docs.select("id", "text"), ask, 3), answer, 2).mapInArrow(gather, "id long, keys binary")
 
 
 def _earlier_windows(docs: DataFrame, units: Units) -> DataFrame:
     """For each ``id`` the stretches of tokens (``spans``) that documents with smaller ids have too."""
+    parts = parts_for(docs)
+    in_bytes = units.split is _byte_units  # bytes take less room than the codes of their windows
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in texts.slices(batch.column("text")):
                 codes, firsts, at, row, key, longer = _windows(units, data, offsets)
-                owner, keys = _unpacked(batch.column("keys").slice(first, last - first), 1, np.uint64)
-                mark = lambda k, r: texts.mix(k ^ texts.mix(r.astype(np.uint64) + np.uint64(1)))
+                owner, keys = _unpacked(batch.column("keys").slice(first, last - first), 1, np.uint32)
+                mark = lambda k, r: texts.mix(k.astype(np.uint32) ^ texts.mix(r.astype(np.uint64) + np.uint64(1)))
                 new = _changes(row, longer)
                 meets = np.isin(mark(longer[new], row[new]), mark(keys[:, 0], owner))[np.cumsum(new) - 1]
                 begin = np.flatnonzero(_changes(row, key, meets))
                 count = np.diff(np.append(begin, len(at)))
                 begin, count = begin[meets[begin]], count[meets[begin]]
+                if not len(begin):
+                    continue
                 window = _runs(codes, units.window)
-                size = np.repeat(count, count)
-                index = np.arange(len(size)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(begin, count)
-                content = window[at[index]]
-                total = np.add.reduceat(texts.mix(content + (index - np.repeat(begin, count)).astype(np.uint64)), np.cumsum(count) - count) if len(count) else np.zeros(0, np.uint64)
+                place = _ranges(np.zeros_like(count), count)
+                total = np.add.reduceat(texts.mix(window[_ranges(at[begin], count)] + place.astype(np.uint64)), np.cumsum(count) - count)
                 ids, text_keys = (batch.column(c).slice(first, last - first).to_numpy()[row[begin]] for c in ("id", "text_key"))
                 least, _, _ = _ends_of_groups(total, ids)
                 known = ids > least
-                start = at[begin] - firsts[row[begin]]
-                deal = np.where(known, total + ids.view(np.uint64), key[begin])
-                stops = np.cumsum(count)
-                if units.split is _byte_units:  # the bytes take less room than the codes of their windows
-                    raw = data.tobytes()
-                    sent = [raw[a:a + c - 1 + units.window] if q else None for a, c, q in zip(at[begin].tolist(), count.tolist(), ~known)]
-                else:
-                    raw = content.tobytes()
-                    sent = [raw[8 * (b - c):8 * b] if q else None for b, c, q in zip(stops.tolist(), count.tolist(), ~known)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(deal.view(np.int64)), pa.array(ids), pa.array(text_keys), pa.array(start, pa.int64()), pa.array(count, pa.int64()), pa.array(sent, pa.binary())],
-                    names=["deal", "id", "text_key", "start", "count", "content"])
+                size = np.where(known, 0, count + (units.window - 1 if in_bytes else 0))
+                yield _addressed(parts, texts.mix(np.where(known, total + ids.view(np.uint64), key[begin])), ids, text_keys,
+                                 at[begin] - firsts[row[begin]], count, known, content=(data if in_bytes else window, at[begin], size))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = pa.Table.from_batches(batches, pa.schema([("id", pa.int64()), ("text_key", pa.int64()), ("start", pa.int64()), ("count", pa.int64()), ("content", pa.binary())]))
-        known = held.column("content").is_null().to_numpy()
-        ids, text_key, start, count = (held.column(i).to_numpy() for i in range(4))
-        settled = (ids[known], text_key[known], start[known], start[known] + count[known] - 1 + units.window)
-        ids, text_key, start, count = ids[~known], text_key[~known], start[~known], count[~known]
-        raw = np.frombuffer(b"".join(held.column("content").drop_null().to_pylist()), np.uint8)
-        owner = np.repeat(np.arange(len(ids)), count)
-        place = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-        if units.split is _byte_units:
+        *columns, known, content = _received(batches, *[np.int64] * 4, bool, np.uint8 if in_bytes else np.uint64)
+        ids, text_key, start, count = (c[~known] for c in columns)
+        if in_bytes:
             size = count - 1 + units.window
-            content = _runs(texts.BYTE_CODES[raw], units.window)[(np.cumsum(size) - size)[owner] + place] if len(owner) else np.zeros(0, np.uint64)
-        else:
-            content = raw.view(np.uint64)
+            content = _runs(texts.BYTE_CODES[content], units.window)[_ranges(np.cumsum(size) - size, count)]
+        owner = np.repeat(np.arange(len(ids)), count)
+        place = _ranges(np.zeros_like(count), count)
         least, _, _ = _ends_of_groups(content, ids[owner])
         hit = np.flatnonzero(ids[owner] > least)
         new = np.flatnonzero(_changes(owner[hit], hit - np.arange(len(hit))))
         last = np.append(new[1:], len(hit))[:len(new)] - 1
         who = owner[hit[new]]
         found = (ids[who], text_key[who], start[who] + place[hit[new]], start[who] + place[hit[last]] + units.window)
-        ids, *spans = (np.append(a, b) for a, b in zip(settled, found))
-        yield pa.RecordBatch.from_arrays(_packed(ids, np.stack(spans, axis=1)), names=["id", "spans"])
+        ids, text_key, start, count = (c[known] for c in columns)
+        yield send_spans(*(np.append(a, b) for a, b in zip(found, (ids, text_key, start, start + count - 1 + units.window))))
+
+    def send_spans(ids: np.ndarray, text_key: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+        spans = _joined(ids, text_key, begin, end)
+        return _addressed(parts, texts.mix(spans[0].view(np.uint64)), *spans)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, *spans = _joined(*_received(batches, *[np.int64] * 4))
+        yield _packed(ids, np.stack(spans, axis=1), "spans")
+
+    return _dealt(_dealt(docs, ask, 6), answer, 4).mapInArrow(gather, "id long, spans binary")
+
 
-    asked = docs.mapInArrow(ask, "deal long, id long, text_key long, start long, count long, content binary").repartition(parts_for(docs), "deal")
-    return asked.drop("deal").mapInArrow(answer, "id long, spans binary").groupBy("id").agg(F.collect_list("spans").alias("spans"))
+def _joined(ids: np.ndarray, text_key: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Spans in order of id, text and begin; those that touch or overlap become one."""
+    order = np.lexsort((begin, text_key, ids))
+    ids, text_key, begin, end = ids[order], text_key[order], begin[order], end[order]
+    text = np.cumsum(_changes(ids, text_key)) << 36  # beyond any place in a text
+    reach = np.maximum.accumulate(end + text)
+    new = np.ones(len(ids), bool)
+    new[1:] = (begin + text)[1:] > reach[:-1]
+    at = np.flatnonzero(new)
+    return ids[at], text_key[at], begin[at], (reach - text)[np.append(at[1:], len(ids))[:len(at)] - 1]
 
 
 def _removed(units: Units, batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -248,13 +280,12 @@ def _removed(units: Units, batch: pa.RecordBatch) -> Iterator[tuple[int, int, np
 
 
 def _with_spans(docs: DataFrame, units: Units) -> DataFrame:
-    """Each row's ``doc_id``, ``text``, ``text_key`` and ``spans`` (empty if nothing repeats)."""
+    """Each row's ``doc_id``, ``text``, ``text_key`` and ``spans`` (null if nothing repeats)."""
     # Both joins need the same columns, so the texts are shuffled once.
-    keyed = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("text").alias("text_key"))
+    keyed = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("text").bitwiseAND(F.lit(2**32 - 1)).alias("text_key"))
     asking = keyed.join(_meeting_keys(keyed, units), "id").select("id", "text_key", "text", "keys")
     spans = _earlier_windows(asking, units)
-    none = F.array().cast("array<binary>")
-    return keyed.join(spans, "id", "left").select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "text", "text_key", F.coalesce("spans", none).alias("spans"))
+    return keyed.join(spans, "id", "left").select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "text", "text_key", "spans")
 
 
 def drop_repeated_words(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -294,7 +325,7 @@ def drop_repeated_bytes(docs: DataFrame, window: int = 50) -> DataFrame:
     binary, since a cut can fall inside a character. A null text is empty; a null id is larger than all others;
     rows with one id remove nothing from each other; an empty table gives no rows.
     """
-    units = Units(_byte_units, window, min(16, window))
+    units = Units(_byte_units, window, min(12, window))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -113,6 +113,12 @@ DEFAULT_CHECKS: list[Check] = [
     *_both("suppliers", "supplier_id"),
 ]
 
+# Added when production orders are landed too.
+PRODUCTION_ORDER_CHECKS: list[Check] = [
+    *_both("production_orders", "prod_order_id"),
+    Check("production_orders", "status", "accepted_values", tuple(schemas.PRODUCTION_ORDER_STATUSES)),
+]
+
 REPORT_COLUMNS = ["model", "column_name", "check", "failures", "passed"]
 
 
@@ -125,8 +131,8 @@ def _row(check: Check, failures) -> list:
     ]
 
 
-def _single_pass(df: DataFrame, checks: list[Check]) -> list[DataFrame]:
-    """NULL counts and accepted-value failures of one table, in one aggregate."""
+def _single_pass(df: DataFrame, checks: list[Check]) -> DataFrame:
+    """NULL counts and accepted-value failures of one table: one aggregate row, unfolded to a row per check."""
     aggs = []
     for i, c in enumerate(checks):
         col = F.col(c.column)
@@ -135,8 +141,8 @@ def _single_pass(df: DataFrame, checks: list[Check]) -> list[DataFrame]:
         else:
             outside = F.when(col.isNotNull() & ~col.isin(list(c.values)), col)
             aggs.append(F.count_distinct(outside).alias(f"_f{i}"))
-    counted = df.agg(*aggs)
-    return [counted.select(*_row(c, F.col(f"_f{i}"))) for i, c in enumerate(checks)]
+    rows = F.array(*[F.struct(*_row(c, F.col(f"_f{i}"))) for i, c in enumerate(checks)])
+    return df.agg(*aggs).select(F.inline(rows))
 
 
 def _unique_failures(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
@@ -176,14 +182,16 @@ def run_checks(tables: dict[str, DataFrame], checks: list[Check] | None = None)
     not_null, NULL rows; accepted_values, distinct non-NULL values outside the
     list; relationships, rows whose non-NULL key has no parent.  NULL-count and
     accepted-value checks share one pass per table, and all unique checks
-    share one aggregation.
+    share one aggregation.  Without ``checks`` the declared ones run, those on
+    production orders only when that table is given.
     """
-    checks = list(DEFAULT_CHECKS if checks is None else checks)
+    if checks is None:
+        checks = DEFAULT_CHECKS + (PRODUCTION_ORDER_CHECKS if "production_orders" in tables else [])
     parts: list[DataFrame] = []
     for model in dict.fromkeys(c.model for c in checks):
         simple = [c for c in checks if c.model == model and c.kind in ("not_null", "accepted_values")]
         if simple:
-            parts.extend(_single_pass(tables[model], simple))
+            parts.append(_single_pass(tables[model], simple))
     uniques = [c for c in checks if c.kind == "unique"]
     if uniques:
         parts.append(_unique_failures(tables, uniques))
@@ -199,8 +207,8 @@ def run_checks(tables: dict[str, DataFrame], checks: list[Check] | None = None)
 
 
 def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """The declared checks over the landed tables: one row per check, 26 in all."""
-    return run_checks(tables, DEFAULT_CHECKS)
+    """The declared checks over the landed tables: one row per check."""
+    return run_checks(tables)
 
 
 def _sql_check(c: Check) -> str:

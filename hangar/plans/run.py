@@ -2,7 +2,8 @@
 
 Jobs:
 
-* ``ingest --data DIR``           land every source of DIR as a raw table
+* ``ingest --data DIR``           land every source of DIR as a raw table; ``--tables`` names others, such as budgets
+* ``ingest --jdbc URL --documents DIR --attendance DIR``  land them from the database, JSON documents and CSV files
 * ``staging [--no-fail]``         publish views over the raw tables and run the checks
 * ``marts [--seeds DIR]``         rebuild every mart from the raw tables
 * ``report NAME --data DIR [--out PATH]``  run one report; print it or write Parquet
@@ -11,20 +12,49 @@ Jobs:
 from __future__ import annotations
 
 import argparse
+import json
 import sys
 
-
 from hangar import schemas
 from hangar.plans import jobs, reports
 from hangar.session import build_session
-from hangar.sources.tables import read_table
+from hangar.sources.files import read_json_documents, read_object_csv
+from hangar.sources.jdbc import read_jdbc_snapshot
+from hangar.sources.tables import ALL_SCHEMAS, read_table
+
+FEEDS = ("negotiations", "employee_attendance")
+
+
+def ingest_sources(spark, args) -> dict:
+    """The tables to land, from the places that the command line names."""
+    names = args.tables or list(schemas.SOURCE_TABLES)
+    sources = {}
+    if args.jdbc:
+        properties = {}
+        if args.jdbc_properties:
+            with open(args.jdbc_properties) as file:
+                properties = json.load(file)
+        flat = {n: ALL_SCHEMAS[n] for n in names if n not in FEEDS}
+        sources |= read_jdbc_snapshot(spark, args.jdbc, flat, properties=properties)
+    if args.documents:
+        sources["negotiations"] = read_json_documents(spark, args.documents, schemas.NEGOTIATIONS)
+    if args.attendance:
+        sources["employee_attendance"] = read_object_csv(spark, args.attendance, schemas.EMPLOYEE_ATTENDANCE)
+    if args.data:
+        sources |= {n: read_table(spark, args.data, n) for n in names if n not in sources}
+    return sources
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="hangar")
     sub = parser.add_subparsers(dest="job", required=True)
     ingest = sub.add_parser("ingest")
-    ingest.add_argument("--data", required=True)
+    ingest.add_argument("--data", help="folder of Parquet tables, for all that no other option provides")
+    ingest.add_argument("--tables", nargs="+", choices=sorted(ALL_SCHEMAS), metavar="TABLE")
+    ingest.add_argument("--jdbc", metavar="URL")
+    ingest.add_argument("--jdbc-properties", metavar="FILE", help="JSON object with user, password, driver and the like")
+    ingest.add_argument("--documents", metavar="DIR")
+    ingest.add_argument("--attendance", metavar="DIR")
     staging = sub.add_parser("staging")
     staging.add_argument("--no-fail", action="store_true")
     mart = sub.add_parser("marts")
@@ -34,11 +64,12 @@ def main(argv: list[str] | None = None) -> int:
     report.add_argument("--data", required=True)
     report.add_argument("--out")
     args = parser.parse_args(argv)
+    if args.job == "ingest" and not (args.data or args.jdbc or args.documents or args.attendance):
+        parser.error("ingest needs --data, --jdbc, --documents or --attendance")
 
     spark = build_session(f"hangar-{args.job}")
     if args.job == "ingest":
-        sources = {n: read_table(spark, args.data, n) for n in schemas.SOURCE_TABLES}
-        jobs.ingest_all(spark, sources).show(truncate=False)
+        jobs.ingest_all(spark, ingest_sources(spark, args)).show(truncate=False)
     elif args.job == "staging":
         try:
             jobs.refresh_staging(spark, jobs.raw_tables(spark), fail=not args.no_fail).show(100, truncate=False)

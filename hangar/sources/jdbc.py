@@ -3,35 +3,44 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+FETCH_ROWS = 10_000
+
+
+def key_bounds_query(table: str, key: str) -> str:
+    """A derived table of one row: the smallest and largest key, found by the database itself."""
+    return f"(select min({key}) as low, max({key}) as high from {table}) key_bounds"
+
+
+def range_options(key: str, low, high, num_partitions: int) -> dict[str, str]:
+    """Reader options that cut the keys ``low`` to ``high`` into ranges; none when the table has no key."""
+    if low is None:
+        return {}
+    return {"partitionColumn": key, "lowerBound": str(int(low)), "upperBound": str(int(high) + 1),
+            "numPartitions": str(num_partitions)}
+
+
 def read_jdbc_table(spark: SparkSession, url: str, table: str, key: str | None = None,
                     num_partitions: int = 8, properties: dict[str, str] | None = None,
                     schema: StructType | None = None) -> DataFrame:
     """Read all rows and columns of one table, range-partitioned on a numeric key.
 
-    The key's bounds come from one ``min/max`` pushed into the database; executors then
+    The database computes the key's bounds and sends one row; executors then
     read ``num_partitions`` key ranges in parallel, so no rows pass through
     the driver.  With a declared ``schema`` the columns are cast to it and
-    put in its order.
+    put in its order.  Rows arrive ``FETCH_ROWS`` at a time unless ``properties``
+    sets ``fetchsize``.
     """
-    props = dict(properties or {})
-
-    def reader():
-        return spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**props)
+    props = {"fetchsize": str(FETCH_ROWS), **(properties or {})}
 
+    reader = spark.read.format("jdbc").option("url", url).options(**props)
+    ranges = {}
     if key:
-        # MIN/MAX run inside the database (aggregate pushdown), one row comes back.
-        lo, hi = reader().option("pushDownAggregate", "true").load().agg(F.min(key), F.max(key)).first()
-        if lo is not None:
-            df = (reader().option("partitionColumn", key).option("lowerBound", str(int(lo)))
-                  .option("upperBound", str(int(hi) + 1)).option("numPartitions", str(num_partitions)).load())
-        else:
-            df = reader().load()
-    else:
-        df = reader().load()
+        low, high = reader.option("dbtable", key_bounds_query(table, key)).load().first()
+        ranges = range_options(key, low, high, num_partitions)
+    df = reader.option("dbtable", table).options(**ranges).load()
     if schema is not None:
         lower = {c.lower(): c for c in df.columns}
         df = df.select(*[df[lower[f.name.lower()]].cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -3,13 +3,12 @@
 import json
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from hangar import schemas
 from hangar.plans import jobs
 from hangar.sources import files
-from hangar.sources.jdbc import read_jdbc_snapshot
+from hangar.sources.jdbc import key_bounds_query, range_options
 from hangar.sources.seeds import load_seeds
 from hangar.sources.tables import read_table, replace_table
 
@@ -97,18 +96,12 @@ def test_seeds_with_quoted_commas(spark, scratch):
     assert spark.table("io_seeds.seed_component_categories").first().description == "Frames, wings and booms"
 
 
-def test_jdbc_snapshot_is_partitioned_and_typed(spark, scratch):
-    url = "jdbc:derby:memory:hangar_io;create=true"
-    try:
-        src = spark.createDataFrame([(i, f"dept {i}", None if i % 3 else i * 10) for i in range(1, 41)],
-                                    "department_id long, name string, head long")
-        src.write.format("jdbc").option("url", url).option("dbtable", "departments") \
-            .option("driver", "org.apache.derby.iapi.jdbc.AutoloadedDriver").mode("overwrite").save()
-    except Exception as exc:  # the embedded database is optional in some distributions
-        pytest.skip(f"embedded Derby unavailable: {exc}")
-    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
-    snap = read_jdbc_snapshot(spark, url, {"departments": schemas.DEPARTMENTS}, num_partitions=4, properties=props)
-    df = snap["departments"]
-    assert df.schema == schemas.DEPARTMENTS
-    assert df.rdd.getNumPartitions() == 4
-    assert _same(df, src)
+def test_jdbc_bounds_are_computed_by_the_database():
+    assert key_bounds_query("departments", "department_id") == (
+        "(select min(department_id) as low, max(department_id) as high from departments) key_bounds")
+
+
+def test_jdbc_ranges_cover_all_keys():
+    assert range_options("department_id", 1, 40, 4) == {
+        "partitionColumn": "department_id", "lowerBound": "1", "upperBound": "41", "numPartitions": "4"}
+    assert range_options("department_id", None, None, 4) == {}

@@ -4,7 +4,7 @@ results independent of partitioning, and jobs that can simply be rerun."""
 import pytest
 from pyspark.sql import functions as F
 
-from hangar.operators import marts, staging
+from hangar.operators import marts, quality, staging
 from hangar.plans import jobs, reports
 from hangar.sources.tables import read_table
 
@@ -123,3 +123,28 @@ def test_command_line_report(spark, data_root, scratch):
     assert run.main(["report", "invoice_aging", "--data", d, "--out", f"{scratch}/aging"]) == 0
     written = spark.read.parquet(f"{scratch}/aging")
     assert written.count() == reports.invoice_aging(spark, d).count()
+
+
+def test_command_line_ingest_from_several_places(spark, data_root, scratch):
+    from hangar.plans import run
+    from hangar.sources import files
+
+    d = f"{data_root}/sf0.001"
+    attendance = spark.read.parquet(f"{d}/employee_attendance.parquet")
+    files.write_csv(attendance, f"{scratch}/attendance")
+    assert run.main(["ingest", "--data", d, "--attendance", f"{scratch}/attendance",
+                     "--tables", "budgets", "production_orders"]) == 0
+    assert spark.table("raw.employee_attendance").count() == attendance.count()
+    assert spark.table("raw.budgets").count() == spark.read.parquet(f"{d}/budgets.parquet").count()
+
+
+def test_simple_checks_read_each_table_once(spark):
+    orders = spark.createDataFrame([(1, "planned"), (1, "lost"), (None, "odd"), (2, None)],
+                                   "prod_order_id long, status string")
+    simple = [c for c in quality.PRODUCTION_ORDER_CHECKS if c.kind != "unique"]
+    report = quality.run_checks({"production_orders": orders}, simple)
+    assert {(r.column_name, r.failures) for r in report.collect()} == {("prod_order_id", 1), ("status", 2)}
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") + plan.count("LocalRelation") == 1
+    unique = quality.run_checks({"production_orders": orders}, quality.PRODUCTION_ORDER_CHECKS[:1]).first()
+    assert unique.failures == 1 and not unique.passed

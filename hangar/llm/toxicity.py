@@ -205,16 +205,17 @@ def train(sample: list[tuple[str, int]], prior: float = 0.5, steps: int = 200, b
 def fit(docs: DataFrame, labels: DataFrame, sample: int = 6000, most_chars: int = 6000) -> Network:
     """Train on up to ``sample`` labelled texts, half of them toxic if there are enough, each of at most ``most_chars``.
 
-    ``labels`` has ``doc_id`` and ``toxic``. These bounds hold for training only.
+    ``labels`` has ``doc_id`` and ``toxic``. These bounds hold for training only; the share of toxic
+    texts is that of all labelled rows of ``docs``.
     """
     labels = labels.filter(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    toxic, total = labels.agg(F.sum("toxic"), F.count(F.lit(1))).first()
+    share = docs.select("doc_id").join(labels, "doc_id").agg(F.avg("toxic")).first()[0]
     known = docs.select("doc_id", "text").filter(F.length("text") <= most_chars).join(labels, "doc_id")
     rows = []
-    for toxic in (1, 0):
-        some = known.filter(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "text").limit(sample // 2)
-        rows += [(r["text"], toxic) for r in some.collect()]
-    return train(rows, min(0.9, max(0.01, (toxic or 0) / max(total, 1))))
+    for label in (1, 0):
+        some = known.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "text").limit(sample // 2)
+        rows += [(r["text"], label) for r in some.collect()]
+    return train(rows, min(0.9, max(0.01, share or 0)))
 
 
 def score_toxicity(docs: DataFrame, network: Network, out: str = "score") -> DataFrame:

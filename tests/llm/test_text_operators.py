@@ -184,3 +184,10 @@ def test_insults_are_learned_for_held_out_texts(spark, empty):
     got = {r.doc_id: r.score for r in toxicity.score_toxicity(spark.createDataFrame(held_out, SCHEMA), network).collect()}
     assert np.mean([(got[i] >= 0.5) == bool(i % 2) for i in range(40)]) >= 0.95 and got[40] == got[41]
     assert toxicity.score_toxicity(empty, network).count() == 0
+
+
+def test_share_of_toxic_texts_is_that_of_the_labelled_documents(spark):
+    made_up = spark.createDataFrame([(i, f"text {i}", None, None, 0, 0) for i in range(8)], SCHEMA)
+    labels = spark.createDataFrame([(i, 1) for i in range(4)] + [(i, 0) for i in range(100, 140)], "doc_id long, toxic int")
+    scores = toxicity.score_toxicity(made_up, toxicity.fit(made_up, labels)).collect()
+    assert all(abs(r.score - 0.9) < 1e-3 for r in scores)

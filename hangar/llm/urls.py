@@ -5,7 +5,7 @@ therefore shrunk towards its registered domain's, that towards its suffix's, and
 that towards the overall rate. How strongly is estimated from the data: the more
 the hosts of a domain differ beyond chance, the weaker the pull (beta-binomial
 model, moments). A page is blocked only when the lower bound of its host's rate
-is above a limit, so hosts with little evidence are let through.
+is above the overall rate by a margin, so hosts with little evidence are let through.
 """
 
 from __future__ import annotations
@@ -34,15 +34,15 @@ def rule_for(rules: list[tuple[str, str, str]]) -> Column:
     return F.coalesce(*found, F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 
-def page_outcomes(pages: DataFrame, most_symbols: float = 0.5, least_words: int = 5) -> DataFrame:
-    """Label pages by their own text: 1 if it is mostly symbols or has hardly a word, else 0.
+def page_outcomes(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """Label pages by their documents: ``bad`` is 1 for text of low quality or toxic text, else 0.
 
-    Pages without HTML get no label.
+    A path ends in the number of the page's document, maybe with a file ending or a slash behind it.
+    ``labels`` has ``doc_id``, ``quality`` (1 is good) and ``toxic``. Pages whose document has no label get null.
     """
-    body = F.regexp_replace(F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1\s*>", " "), r"(?s)<[^>]*>", " ")
-    text = pages.withColumn("body", body)
-    words, symbols = F.regexp_count("body", F.lit(r"\S+")), F.regexp_count("body", F.lit(r"[#*$%|]"))
-    return text.withColumn("bad", ((words < least_words) | (symbols > most_symbols * words)).cast("int")).drop("body")
+    known = labels.groupBy("doc_id").agg(F.max(F.greatest(1 - F.col("quality"), F.col("toxic"))).alias("bad"))
+    number = F.regexp_extract("path", r"/(\d+)(?:\.\w+)?/?$", 1).try_cast("long")
+    return with_host(pages.select("page_id", "url")).withColumn("doc_id", number).join(known, "doc_id", "left").select("page_id", "url", "bad")
 
 
 def _pull(children: DataFrame) -> Column:
@@ -59,7 +59,7 @@ def host_reputation(judged: DataFrame, bound: float = 2.0) -> DataFrame:
 
     ``judged`` has ``host`` and ``bad`` (1, 0, or null for a page without a label). The registered
     domain is the last two labels of the host, the suffix the last one. Returns one row per host:
-    ``host``, ``n``, ``rate``, ``least_rate``.
+    ``host``, ``n``, ``rate``, ``least_rate``, and ``overall``, the rate of all judged pages.
     """
     hosts = store(judged.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
                   .withColumns({"domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)}))
@@ -75,17 +75,19 @@ def host_reputation(judged: DataFrame, bound: float = 2.0) -> DataFrame:
         parents = group.select(level, (F.col("a") / (F.col("a") + F.col("b"))).alias("mean"))
     weight = F.col("a") + F.col("b")
     rate = F.col("a") / weight
-    return group.select("host", "n", rate.alias("rate"), (rate - bound * F.sqrt(rate * (1 - rate) / (weight + 1))).alias("least_rate"))
+    return group.select("host", "n", rate.alias("rate"), (rate - bound * F.sqrt(rate * (1 - rate) / (weight + 1))).alias("least_rate"),
+                        totals.select("mean").scalar().alias("overall"))
 
 
-def filter_urls(pages: DataFrame, judged: DataFrame, rules: list[tuple[str, str, str]] = RULES, limit: float = 0.5) -> DataFrame:
+def filter_urls(pages: DataFrame, judged: DataFrame, rules: list[tuple[str, str, str]] = RULES, margin: float = 0.05) -> DataFrame:
     """Allow or block every page by the longest fitting rule, else by its host's reputation.
 
-    ``judged`` has ``url`` and ``bad``. Pages without a host share the empty host; a host without
+    ``judged`` has ``url`` and ``bad``. A host is blocked if even the lower bound of its rate of bad pages
+    is more than ``margin`` above the overall rate. Pages without a host share the empty host; a host without
     judged pages has its domain's rate. Repeated rows are judged alike; an empty table gives no rows.
     Returns ``page_id``, ``host``, ``path``, ``rule`` (null if none fits), ``verdict``.
     """
-    reputation = host_reputation(with_host(judged)).filter(F.col("least_rate") > limit).select(F.col("host").alias("_bad_host"))
+    reputation = host_reputation(with_host(judged)).filter(F.col("least_rate") > F.col("overall") + margin).select(F.col("host").alias("_bad_host"))
     found = with_host(pages.select("page_id", "url")).withColumn("_rule", rule_for(rules))
     return found.join(reputation, F.col("host") == F.col("_bad_host"), "left").select(
         "page_id", "host", "path", F.col("_rule.rule").alias("rule"),
@@ -95,4 +97,4 @@ def filter_urls(pages: DataFrame, judged: DataFrame, rules: list[tuple[str, str,
 def allowed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per page: its host and path, the rule that fits it, and whether it may be used."""
     pages = read(spark, data_dir, "pages")
-    return filter_urls(pages, page_outcomes(pages))
+    return filter_urls(pages, page_outcomes(pages, read(spark, data_dir, "labels")))

@@ -174,6 +174,16 @@ def test_rules_come_before_reputation(spark):
         5: ("", "", None, "allow"), 6: ("", "", None, "allow"), 7: ("notexample.net", "", None, "allow")}
 
 
+def test_hosts_of_badly_labelled_documents_are_blocked(spark):
+    # Made-up addresses: a third of the documents of one host are bad, none of the others'.
+    address = lambda i: f"http://{'poor' if i % 4 == 0 else f'fine{i % 4}'}.example.com/en/{i}" + ("", "/", ".html", "?page=2")[i // 4 % 4]
+    pages = spark.createDataFrame([(i, address(i), "<p>Enough plain words to look like a good page.</p>") for i in range(1200)], "page_id long, url string, html string")
+    labels = spark.createDataFrame([(i, int(i % 24 != 0), int(i % 24 == 4)) for i in range(1000)], "doc_id long, quality int, toxic int")
+    judged = urls.page_outcomes(pages, labels)
+    assert {r.page_id: r.bad for r in judged.collect()} == {i: int(i % 24 in (0, 4)) if i < 1000 else None for i in range(1200)}
+    assert {r.page_id for r in urls.filter_urls(pages, judged).collect() if r.verdict == "block"} == set(range(0, 1200, 4))
+
+
 def test_insults_are_learned_for_held_out_texts(spark, empty):
     # Invented insults in invented prose.
     rng = random.Random(1)

@@ -30,12 +30,46 @@ _VOID = set("area base br col embed hr img input link meta source track wbr".spl
 _ARTICLE = {"article", "main"}
 #: Elements that hold no article text; a header counts only outside an article.
 _OUTSIDE = set("nav footer aside form button dialog menu header".split())
-#: Words in class, id or role that mark such parts of a page.
+#: Names in class, id or role that mark such parts of a page, alone or joined with each other.
 _OUTSIDE_NAMES = set("""ad ads adv advert advertisement advertisements banner breadcrumb breadcrumbs comment comments consent cookie cookies
 disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo related
 search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
 
 
+def _outside(attributes: str) -> bool:
+    """Whether a class, id or role names a part without article text: ``sidebar`` or ``ad-banner``, but not ``has-sidebar``."""
+    for found in _NAMED.finditer(attributes):
+        for name in "".join(filter(None, found.groups())).lower().split():
+            words = set(re.split(r"[^a-z]+", name)) - {""}
+            if words and words <= _OUTSIDE_NAMES:
+                return True
+    return False
+
+
+def _wrappers(parts: list[re.Match]) -> set[int]:
+    """Numbers of the start tags whose elements hold the page's first article, or a main element."""
+    opened: dict[str, list[int]] = {}
+    found: set[int] = set()
+    articles = 0
+    for i, part in enumerate(parts):
+        tag = (part["tag"] or "").lower()
+        if not tag or tag in _VOID or tag in ("p", "li"):  # these two end where a block starts
+            continue
+        if part["end"]:
+            if opened.get(tag):
+                opened[tag].pop()
+            continue
+        if tag == "main" or tag == "article" and not articles:
+            for starts in opened.values():
+                for start in reversed(starts):
+                    if start in found:
+                        break
+                    found.add(start)
+        articles += tag in _ARTICLE
+        opened.setdefault(tag, []).append(i)
+    return found
+
+
 def _lines(html: str, window: int) -> tuple[list[str], list[int], list[int]]:
     """Lines of a page, their text lengths outside links, and the number of the article that each is in."""
     lines, lengths, inside = [], [], []
@@ -66,7 +100,9 @@ def _lines(html: str, window: int) -> tuple[list[str], list[int], list[int]]:
                 plain += sum(map(len, piece.split()))
 
     at = 0
-    for part in _PART.finditer(html):
+    parts = list(_PART.finditer(html))
+    wrappers = _wrappers(parts)
+    for number, part in enumerate(parts):
         add(html[at:part.start()])
         at = part.end()
         tag, end = (part["tag"] or "").lower(), bool(part["end"])
@@ -89,8 +125,8 @@ def _lines(html: str, window: int) -> tuple[list[str], list[int], list[int]]:
         if tag in _INLINE and not part["attributes"] or tag in _VOID:
             continue
         if not end:
-            named = {w for m in _NAMED.finditer(part["attributes"]) for w in re.split(r"[^a-z]+", "".join(filter(None, m.groups())).lower())}
-            if tag in _OUTSIDE and not (tag == "header" and article) or named & _OUTSIDE_NAMES and tag not in _ARTICLE | {"html", "body"}:
+            outside = tag in _OUTSIDE and not (tag == "header" and article) or tag not in _ARTICLE | {"html", "body"} and _outside(part["attributes"])
+            if outside and number not in wrappers:
                 close(window)
                 skipped, depth = tag, 1
                 continue

@@ -158,7 +158,10 @@ def test_sources_get_their_weights_and_no_document_is_lost(spark, docs, rows, em
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("<nav><a>Menu</a></nav>", ""), ("plain &amp; simple", "plain & simple"),
     ("<nav>Menu</nav><div class='ad'>Buy now</div><article><h1>Title</h1><p>First\n <b>pa</b>ra.<br>More<p>Second</article><footer>End</footer>", "Title\n\nFirst para. More\n\nSecond"),
-    ("<script>var a='</p>';</script><aside>Side text here</aside><main><p>Text</p><div id=comments><p>I disagree</p></div><p>Last</p></main>", "Text\n\nLast")])
+    ("<script>var a='</p>';</script><aside>Side text here</aside><main><p>Text</p><div id=comments><p>I disagree</p></div><p>Last</p></main>", "Text\n\nLast"),
+    ("<div class='content has-sidebar'><article><p>Text</p></article></div>", "Text"),
+    ("<div id=page class='no-comments'><p>Text</p><div class='ad-banner'>Buy</div></div>", "Text"),
+    ("<form class=search><main><p>Text</p></main></form><div class=related><article><p>Another text</p></article></div>", "Text")])
 def test_article_is_found(page, text):
     assert html.main_text(page) == text
 

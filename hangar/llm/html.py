@@ -1,9 +1,9 @@
 """Main text of web pages by the distribution of text over lines.
 
 Each block of a page becomes a line; markup, and elements that never hold an article, leave
-blank lines. Text lengths are summed over a sliding window of lines. Where the sum surges from
-nothing a stretch of text begins, where it dives to nothing the stretch ends. The article is
-the stretch with the densest window, with others as dense and others of its article element.
+blank lines. Text lengths outside links are summed over a sliding window of lines. The part of
+the page with the densest window is the article, with others as dense, and all their lines are
+kept. Parts are the article elements; on pages without them, what lies between lists of links.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ _NAMED = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _ARTICLE = {"article", "main"}
+#: A link that fills one of these belongs to the text; elsewhere several in a row are a menu.
+_PROSE = set("p h1 h2 h3 h4 h5 h6".split())
 #: Elements that hold no article text; a header counts only outside an article.
 _OUTSIDE = set("nav footer aside form button dialog menu header".split())
 #: Names in class, id or role that mark such parts of a page, alone or joined with each other.
@@ -70,12 +72,12 @@ def _wrappers(parts: list[re.Match]) -> set[int]:
     return found
 
 
-def _lines(html: str, window: int) -> tuple[list[str], list[int], list[int]]:
-    """Lines of a page, their text lengths outside links, and the number of the article that each is in."""
-    lines, lengths, inside = [], [], []
+def _lines(html: str, window: int) -> tuple[list[str], list[int], list[int], list[bool]]:
+    """Lines of a page, their text lengths outside links, the number of the article that each is in, and whether it is a heading or paragraph."""
+    lines, lengths, inside, prose = [], [], [], []
     text: list[str] = []
     plain, article, opened, articles, links = 0, 0, 0, 0, 0
-    skipped, depth = "", 0
+    skipped, depth, block = "", 0, ""
 
     def close(blanks: int = 0) -> None:
         nonlocal plain
@@ -85,10 +87,12 @@ def _lines(html: str, window: int) -> tuple[list[str], list[int], list[int]]:
             lines.append(line)
             lengths.append(plain)
             inside.append(article)
+            prose.append(block in _PROSE)
         for _ in range(blanks):
             lines.append("")
             lengths.append(0)
             inside.append(article)
+            prose.append(False)
         plain = 0
 
     def add(piece: str) -> None:
@@ -134,6 +138,7 @@ def _lines(html: str, window: int) -> tuple[list[str], list[int], list[int]]:
             continue
         edge = tag in _ARTICLE
         close(window if edge and not (opened and not end) else 0)
+        block = "" if end else tag
         if edge:
             opened = max(0, opened + (-1 if end else 1))
             if opened == 1 and not end:
@@ -141,7 +146,30 @@ def _lines(html: str, window: int) -> tuple[list[str], list[int], list[int]]:
             article = articles if opened else 0
     add(html[at:])
     close()
-    return lines, lengths, inside
+    return lines, lengths, inside, prose
+
+
+def _parts(lines: list[str], lengths: list[int], inside: list[int], prose: list[bool], window: int) -> dict[int, list[int]]:
+    """Line numbers of each article element, or of the stretches between lists of links if no article element has text."""
+    parts: dict[int, list[int]] = {}
+    if any(inside[i] for i, size in enumerate(lengths) if size) or not any(lengths):
+        for i, line in enumerate(lines):
+            if line and inside[i]:
+                parts.setdefault(inside[i], []).append(i)
+        return parts
+    part, links = 0, []
+    for i in [i for i, line in enumerate(lines) if line] + [None]:
+        if i is not None and not lengths[i] and not prose[i]:
+            links.append(i)
+            continue
+        if len(links) < window:
+            parts.setdefault(part, []).extend(links)
+        else:
+            part += 1
+        links = []
+        if i is not None:
+            parts.setdefault(part, []).append(i)
+    return parts
 
 
 def main_text(html: str | None, window: int = 3, density: float = 0.5) -> str:
@@ -150,25 +178,11 @@ def main_text(html: str | None, window: int = 3, density: float = 0.5) -> str:
     White space inside a block becomes one space, and character references are decoded.
     A null or blank page, and one without text outside menus and the like, gives an empty text.
     """
-    lines, lengths, inside = _lines(html or "", window)
+    lines, lengths, inside, prose = _lines(html or "", window)
     sums = [sum(lengths[i:i + window]) for i in range(len(lengths))]
-    stretches, start, blank = [], None, 0
-    for i, size in enumerate([*lengths, *[0] * window]):
-        if size:
-            start, blank = i if start is None else start, 0
-        elif start is not None:
-            blank += 1
-            if blank == window:  # the window's sum has dived to nothing
-                stretches.append((start, i - window + 1))
-                start = None
-    if any(inside[a] for a, _ in stretches):
-        stretches = [x for x in stretches if inside[x[0]]]
-    if not stretches:
-        return ""
-    peaks = [max(sums[a:b]) for a, b in stretches]
-    best = inside[stretches[peaks.index(max(peaks))][0]]
-    kept = [x for x, peak in zip(stretches, peaks) if peak >= density * max(peaks) or best and inside[x[0]] == best]
-    return "\n\n".join(line for a, b in kept for line in lines[a:b] if line)
+    parts = [(max(sums[i] for i in part), part) for part in _parts(lines, lengths, inside, prose, window).values() if part]
+    most = max((peak for peak, _ in parts), default=0)
+    return "\n\n".join(lines[i] for peak, part in parts if peak >= density * most for i in part)
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", window: int = 3, density: float = 0.5) -> DataFrame:

@@ -161,7 +161,11 @@ def test_sources_get_their_weights_and_no_document_is_lost(spark, docs, rows, em
     ("<script>var a='</p>';</script><aside>Side text here</aside><main><p>Text</p><div id=comments><p>I disagree</p></div><p>Last</p></main>", "Text\n\nLast"),
     ("<div class='content has-sidebar'><article><p>Text</p></article></div>", "Text"),
     ("<div id=page class='no-comments'><p>Text</p><div class='ad-banner'>Buy</div></div>", "Text"),
-    ("<form class=search><main><p>Text</p></main></form><div class=related><article><p>Another text</p></article></div>", "Text")])
+    ("<form class=search><main><p>Text</p></main></form><div class=related><article><p>Another text</p></article></div>", "Text"),
+    ("<article><h1><a href=/1>Title</a></h1><p>Text</p><p><a href=/2>Last</a></p></article>", "Title\n\nText\n\nLast"),
+    ("<ul><li><a href=/>Home</a><li><a href=/a>News</a><li><a href=/b>About</a></ul><h1><a href=/1>Title</a></h1>"
+     "<p>A long first paragraph of text</p><div class=ad>Buy now</div><p>The end</p><p><a href=/2>Last</a></p>",
+     "Title\n\nA long first paragraph of text\n\nThe end\n\nLast")])
 def test_article_is_found(page, text):
     assert html.main_text(page) == text
 

@@ -8,6 +8,8 @@ because the DataFrames stay lazy.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -50,6 +52,29 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+_staged: list[str] = []
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Later steps then all see the same rows, and survive lost executors without repeating
+    what came before. ``discard_staged`` removes the folder.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/staged-{uuid.uuid4().hex}"
+    _staged.append(path)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def discard_staged(spark: SparkSession) -> None:
+    """Remove what this process staged; results that are still to be read from it are lost."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    while _staged:
+        path = jvm.org.apache.hadoop.fs.Path(_staged.pop())
+        path.getFileSystem(conf).delete(path, True)
+
+
 def replace_table(df: DataFrame, name: str, database: str = "raw", location: str | None = None,
                   partition_by: list[str] | None = None,
                   bucket_by: tuple[int, list[str]] | None = None, count: bool = True) -> int | None:

@@ -35,20 +35,20 @@ def running_totals(df: DataFrame, within: list[str], order: list[Column], totals
     group = F.struct(*within) if within else F.struct(F.lit(0).alias("all"))
     rows = stage(placed.withColumns({n: F.sum(F.coalesce(c, F.lit(0))).over(up_to) for n, c in totals.items()}))
     ends = rows.groupBy("_range").agg(
-        F.min_by(group, "_place").alias("first"), F.max_by(group, "_place").alias("last"),
-        F.max_by(F.struct(*names), "_place").alias("sums"))
+        F.min_by(group, "_place").alias("_first"), F.max_by(group, "_place").alias("_last"),
+        F.max_by(F.struct(*names), "_place").alias("_sums"))
     carried, open_group, sums = [], None, None
     for r in sorted(ends.collect(), key=lambda r: r["_range"]):
-        goes_on = open_group is not None and r["first"] == open_group
+        goes_on = open_group is not None and r["_first"] == open_group
         if goes_on:
-            carried.append((r["_range"], r["first"], tuple(sums)))
-        sums = [a + b for a, b in zip(r["sums"], sums)] if goes_on and r["first"] == r["last"] else list(r["sums"])
-        open_group = r["last"]
+            carried.append((r["_range"], r["_first"], tuple(sums)))
+        sums = [a + b for a, b in zip(r["_sums"], sums)] if goes_on and r["_first"] == r["_last"] else list(r["_sums"])
+        open_group = r["_last"]
     if not carried:
         return rows.drop("_place", "_range")
-    kinds = StructType([StructField("_carried_to", LongType()), ends.schema["first"], ends.schema["sums"]])
+    kinds = StructType([StructField("_carried_to", LongType()), ends.schema["_first"], ends.schema["_sums"]])
     before = df.sparkSession.createDataFrame(carried, kinds)
-    added = F.when(group.eqNullSafe(F.col("first")), F.col("sums"))
+    added = F.when(group.eqNullSafe(F.col("_first")), F.col("_sums"))
     joined = rows.join(F.broadcast(before), F.col("_range") == F.col("_carried_to"), "left").withColumn("_before", added)
     return joined.select(*[c for c in df.columns if c not in names], *[
         (F.col(n) + F.coalesce(F.col("_before")[n], F.lit(0))).cast(rows.schema[n].dataType).alias(n) for n in names])
@@ -65,16 +65,16 @@ def global_rank(df: DataFrame, column: str, out: str, dense: bool = False) -> Da
     placed = _in_order(df, [value.desc_nulls_last(), F.xxhash64(*df.columns)])
     rows = stage(placed.withColumn("_local", (F.dense_rank() if dense else F.rank()).over(by_value).cast("long")))
     ends = rows.groupBy("_range").agg(
-        F.struct(F.min_by(value, "_place")).alias("first"), F.struct(F.max_by(value, "_place")).alias("last"),
+        F.struct(F.min_by(value, "_place")).alias("_first"), F.struct(F.max_by(value, "_place")).alias("_last"),
         F.max("_local").alias("top"), F.count(F.lit(1)).alias("rows"))
     offsets, before, last, rank = [], 0, None, 0
     for r in sorted(ends.collect(), key=lambda r: r["_range"]):
         # ``rank`` is that of the last value so far: a range that goes on with it starts at the same rank.
-        head = rank if last is not None and r["first"][0] == last[0] else (rank if dense else before) + 1
+        head = rank if last is not None and r["_first"][0] == last[0] else (rank if dense else before) + 1
         shift = head - 1 if dense else before
         offsets.append((r["_range"], head, shift))
         rank = head if r["top"] == 1 else shift + r["top"]
-        before, last = before + r["rows"], r["last"]
+        before, last = before + r["rows"], r["_last"]
     if len(offsets) < 2:
         return rows.withColumn(out, F.col("_local")).drop("_place", "_range", "_local")
     known = df.sparkSession.createDataFrame(offsets, "_of long, _head long, _shift long")

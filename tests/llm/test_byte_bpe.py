@@ -51,7 +51,7 @@ def test_whole_texts_encode_and_decode(spark, vocabulary, library):
 @settings(max_examples=300, deadline=None)
 @given(st.text())
 def test_any_text_gives_the_tokens_of_the_library(encoder, library, text):
-    assert encoder.encode(text) == library.encode_ordinary(text)
+    assert encoder.encode(text).tolist() == library.encode_ordinary(text)
 
 
 @settings(max_examples=300, deadline=None)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hangar.functions import days_between
+from hangar.functions.ranges import running_totals
 
 
 def _paid_per_invoice(payments: DataFrame) -> DataFrame:
@@ -63,6 +64,89 @@ RECEIVABLES_BY_CONTRACTOR_SQL = _balance_sql("sales_order", "client_id", "outsta
 PAYABLES_BY_SUPPLIER_SQL = _balance_sql("purchase_order", "supplier_id", "owed")
 
 
+def customer_account_statement(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """Every sales invoice (not cancelled) and every payment to it in date order, with the balance owed after each.
+
+    Payments count against the customer of their invoice, with their sign reversed. On one date invoices
+    come first; entries without a date come last. A NULL customer is one account, and NULL amounts
+    leave the balance as it is.
+    """
+    status = F.col("status")
+    sales = invoices.filter((F.col("source_type") == "sales_order") & (status.isNull() | (status != "cancelled")))
+    billed = sales.select("client_id", F.lit("invoice").alias("entry_type"), F.col("invoice_id").alias("entry_id"),
+                          F.col("issue_date").alias("entry_date"), "amount")
+    owners = sales.select("client_id", F.col("invoice_id").alias("_iid"))
+    received = payments.join(owners, payments.invoice_id == owners._iid).select(
+        "client_id", F.lit("payment").alias("entry_type"), F.col("payment_id").alias("entry_id"),
+        F.col("payment_date").alias("entry_date"), (-F.col("amount")).cast("decimal(18,2)").alias("amount"))
+    by_date = [F.col("entry_date").asc_nulls_last(), F.col("entry_type"), F.col("entry_id")]
+    return running_totals(billed.unionByName(received), ["client_id"], by_date, {"balance": F.col("amount")}).withColumn(
+        "balance", F.col("balance").cast("decimal(38,2)"))
+
+
+CUSTOMER_ACCOUNT_STATEMENT_SQL = """
+with i as (select * from invoices where source_type = 'sales_order' and (status is null or status <> 'cancelled')),
+e as (select client_id, 'invoice' as entry_type, invoice_id as entry_id, issue_date as entry_date, amount from i
+      union all
+      select i.client_id, 'payment', p.payment_id, p.payment_date, cast(-p.amount as decimal(18,2))
+      from payments p join i on p.invoice_id = i.invoice_id)
+select *, cast(coalesce(sum(amount) over (partition by client_id order by entry_date asc nulls last, entry_type, entry_id
+          rows between unbounded preceding and current row), 0) as decimal(38,2)) as balance
+from e
+"""
+
+
+def purchase_invoice_match(purchase_orders: DataFrame, components: DataFrame, invoices: DataFrame,
+                           payments: DataFrame) -> DataFrame:
+    """Compare what was ordered, received and billed per purchase order, and name what doesn't agree.
+
+    Covers orders that were received (also in part) or that a purchase invoice (not cancelled) names.
+    ``match_result`` is the first that holds: ``unknown_order``, ``not_received``, ``not_invoiced``,
+    ``matched`` (billed exactly price times quantity), ``amount_differs``. Payments are reduced to
+    invoices and those to orders first, so that the sides meet with one row per order.
+    """
+    status, zero = F.col("status"), F.lit(0).cast("decimal(38,2)")
+    purchases = invoices.filter((F.col("source_type") == "purchase_order") & F.col("source_id").isNotNull()
+                                & (status.isNull() | (status != "cancelled")))
+    paid = _paid_per_invoice(payments)
+    billed = purchases.join(paid, purchases.invoice_id == paid._iid, "left").groupBy(F.col("source_id").alias("_billed")).agg(
+        F.coalesce(F.sum("amount").cast("decimal(38,2)"), zero).alias("invoiced"),
+        F.coalesce(F.sum("_paid").cast("decimal(38,2)"), zero).alias("paid"))
+    price = components.select(F.col("component_id").alias("_comp"), "price")
+    ordered = purchase_orders.join(price, purchase_orders.component_id == price._comp, "left").select(
+        F.col("order_id").alias("_ordered"), F.coalesce(status.isin("delivered", "partially_delivered"), F.lit(False)).alias("_received"),
+        (F.col("price") * F.col("quantity").cast("decimal(18,0)")).cast("decimal(38,2)").alias("order_value"))
+    both = ordered.join(billed, F.col("_ordered") == F.col("_billed"), "full").filter(F.col("_received") | F.col("_billed").isNotNull())
+    result = (
+        F.when(F.col("_ordered").isNull(), "unknown_order")
+        .when(~F.col("_received"), "not_received")
+        .when(F.col("_billed").isNull(), "not_invoiced")
+        .when(F.col("invoiced") == F.col("order_value"), "matched")
+        .otherwise("amount_differs")
+    )
+    return both.select(F.coalesce("_ordered", "_billed").alias("order_id"), "order_value", F.coalesce("invoiced", zero).alias("invoiced"),
+                       F.coalesce("paid", zero).alias("paid"), result.alias("match_result"))
+
+
+PURCHASE_INVOICE_MATCH_SQL = """
+with i as (select * from invoices where source_type = 'purchase_order' and source_id is not null
+           and (status is null or status <> 'cancelled')),
+p as (select invoice_id, sum(amount) as paid from payments group by 1),
+b as (select i.source_id, coalesce(sum(i.amount), 0) as invoiced, coalesce(sum(p.paid), 0) as paid
+      from i left join p on i.invoice_id = p.invoice_id group by 1),
+o as (select po.order_id, coalesce(po.status in ('delivered', 'partially_delivered'), false) as received,
+             c.price * po.quantity as order_value
+      from purchase_orders po left join components c on po.component_id = c.component_id)
+select coalesce(o.order_id, b.source_id) as order_id, cast(o.order_value as decimal(38,2)) as order_value,
+       cast(coalesce(b.invoiced, 0) as decimal(38,2)) as invoiced, cast(coalesce(b.paid, 0) as decimal(38,2)) as paid,
+       case when o.order_id is null then 'unknown_order' when not o.received then 'not_received'
+            when b.source_id is null then 'not_invoiced' when b.invoiced = o.order_value then 'matched'
+            else 'amount_differs' end as match_result
+from o full join b on o.order_id = b.source_id
+where o.received or b.source_id is not null
+"""
+
+
 def duplicate_payments(payments: DataFrame, invoices: DataFrame) -> DataFrame:
     """Invoices paid more than once, with the amounts paid against the invoice amount."""
     repeated = (

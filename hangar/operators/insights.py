@@ -64,10 +64,14 @@ group by 1
 
 
 def top_contractors(revenue_by_contractor: DataFrame, k: int = 1) -> DataFrame:
-    """The k customers of the revenue mart with the highest revenue (ties: smaller id)."""
-    return revenue_by_contractor.orderBy(
+    """The k customers with the highest revenue (ties: smaller id) and their dense revenue rank.
+
+    Nobody outside the top k has more revenue, so only these rows are ranked.
+    """
+    top = revenue_by_contractor.orderBy(
         F.col("total_revenue").desc_nulls_last(), F.col("contractor_id").asc_nulls_last()
     ).limit(k)
+    return top.withColumn("revenue_rank", F.dense_rank().over(Window.orderBy(F.col("total_revenue").desc_nulls_last())).cast("long"))
 
 
 def top_products(sales_summary: DataFrame, k: int = 1) -> DataFrame:
@@ -81,11 +85,19 @@ def top_products(sales_summary: DataFrame, k: int = 1) -> DataFrame:
                                F.col("product_id").asc_nulls_last()).limit(k)
 
 
-def top_suppliers(supplier_scorecard: DataFrame, k: int = 1) -> DataFrame:
-    """The k suppliers from whom the most component units were ordered."""
-    return supplier_scorecard.orderBy(
+def top_suppliers(supplier_volumes: DataFrame, k: int = 1) -> DataFrame:
+    """The k suppliers from whom the most component units were ordered, and their rank by number of orders.
+
+    The rank is one more than the suppliers with more orders, which are counted for these k rows only.
+    """
+    top = supplier_volumes.orderBy(
         F.col("total_units_ordered").desc_nulls_last(), F.col("supplier_id").asc_nulls_last()
     ).limit(k)
+    counts = top.select(F.col("total_orders").alias("_own")).distinct()
+    ahead = supplier_volumes.select(F.col("total_orders").alias("_other")).join(
+        F.broadcast(counts), F.col("_other") > F.col("_own")).groupBy("_own").agg(F.count(F.lit(1)).alias("_ahead"))
+    return top.join(F.broadcast(ahead), F.col("total_orders") == F.col("_own"), "left").select(
+        *supplier_volumes.columns, (F.coalesce("_ahead", F.lit(0)) + 1).cast("long").alias("rank_by_order_volume"))
 
 
 def top_research_spend(research_overview: DataFrame, k: int = 1) -> DataFrame:

@@ -5,10 +5,9 @@ the partial (map-side) aggregation absorbs hot customers and popular products
 before any shuffle; the dimension is then joined to the aggregated rows and,
 where the mart groups by the dimension's key, the partial results are merged
 again.  All merged measures are sums and counts, so the results are exact.
-Windows run after aggregation, over one row per group; the two ranks over
-all customers or suppliers use ``global_rank``, which ranks value ranges in
-parallel instead of in one task, and the per-product value rank of
-negotiations uses ``partitioned_row_number`` likewise.
+Windows run after aggregation, over one row per group; ranks over all
+customers or suppliers, and the value rank within a product, are worked out
+over sorted ranges (``hangar.functions.ranges``) instead of in one task.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ from hangar.functions import (
     pct,
     sum_money,
 )
-from hangar.functions.ranking import global_rank, partitioned_row_number
+from hangar.functions.ranges import global_rank, running_totals
 from hangar.operators.staging import SQL_DISCOUNT_PCT, SQL_WHITESPACE, discount_pct
 
 _UNBOUNDED_TO_CURRENT = (Window.unboundedPreceding, Window.currentRow)
@@ -90,9 +89,9 @@ from m
 """
 
 
-def mart_revenue_by_contractor(sales_orders: DataFrame, contractors: DataFrame,
-                               excluded_status: str = "terminated") -> DataFrame:
-    """Orders, units and revenue per customer with a dense revenue rank.
+def revenue_by_contractor(sales_orders: DataFrame, contractors: DataFrame,
+                          excluded_status: str = "terminated") -> DataFrame:
+    """Orders, units and revenue per customer.
 
     Groups by the customer table's key: orders of unknown customers merge
     into one row whose customer columns are all NULL.
@@ -113,7 +112,7 @@ def mart_revenue_by_contractor(sales_orders: DataFrame, contractors: DataFrame,
         "country",
         "client_type",
     )
-    merged = (
+    return (
         per_customer.join(dim, per_customer.contractor_id == dim._cid, "left")
         .groupBy(F.col("_cid").alias("contractor_id"), "contractor_name", "country", "client_type")
         .agg(
@@ -123,8 +122,12 @@ def mart_revenue_by_contractor(sales_orders: DataFrame, contractors: DataFrame,
             (F.sum("_revenue").cast("double") / F.sum("_price_n")).alias("avg_order_value"),
         )
     )
-    # One row per customer (plus one for unknown customers): the customer table bounds the size.
-    return global_rank(merged, "total_revenue", "revenue_rank", dense=True)
+
+
+def mart_revenue_by_contractor(sales_orders: DataFrame, contractors: DataFrame,
+                               excluded_status: str = "terminated") -> DataFrame:
+    """``revenue_by_contractor`` with a dense revenue rank."""
+    return global_rank(revenue_by_contractor(sales_orders, contractors, excluded_status), "total_revenue", "revenue_rank", dense=True)
 
 
 MART_REVENUE_BY_CONTRACTOR_SQL = f"""
@@ -211,8 +214,8 @@ def mart_negotiation_analytics(negotiations: DataFrame) -> DataFrame:
         exact_sum_double("final_total_value").alias("total_contract_value"),
         (F.sum("num_rounds").cast("double") / F.count("num_rounds")).alias("avg_negotiation_rounds"),
     )
-    numbered = partitioned_row_number(grouped, "product_code", "total_contract_value", "contractor",
-                                      "contractor_rank_by_value")
+    by_value = [F.col("total_contract_value").desc_nulls_last(), F.col("contractor").asc_nulls_last()]
+    numbered = running_totals(grouped, ["product_code"], by_value, {"contractor_rank_by_value": F.lit(1)})
     return numbered.select(
         "contractor",
         "product_code",
@@ -243,9 +246,8 @@ from g
 """
 
 
-def mart_supplier_scorecard(purchase_orders: DataFrame, components: DataFrame,
-                            suppliers: DataFrame) -> DataFrame:
-    """Purchase volume, lead time, delivery rate and order-count rank per supplier.
+def supplier_volumes(purchase_orders: DataFrame, components: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Purchase volume, lead time and delivery rate per supplier.
 
     Orders are aggregated per component first, then mapped to suppliers through
     the components table; unknown components or suppliers merge into one NULL row.
@@ -277,9 +279,7 @@ def mart_supplier_scorecard(purchase_orders: DataFrame, components: DataFrame,
             F.sum("_rows").alias("_rows"),
         )
     )
-    # One row per supplier (plus one for unknown ones): the supplier table bounds the size.
-    ranked = global_rank(merged, "total_orders", "rank_by_order_volume")
-    return ranked.select(
+    return merged.select(
         "supplier_id",
         "supplier_name",
         "country",
@@ -288,10 +288,14 @@ def mart_supplier_scorecard(purchase_orders: DataFrame, components: DataFrame,
         "avg_lead_time_days",
         "delivered_count",
         pct(F.col("delivered_count"), F.col("_rows")).alias("delivery_rate_pct"),
-        "rank_by_order_volume",
     )
 
 
+def mart_supplier_scorecard(purchase_orders: DataFrame, components: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """``supplier_volumes`` with the rank by number of orders."""
+    return global_rank(supplier_volumes(purchase_orders, components, suppliers), "total_orders", "rank_by_order_volume")
+
+
 MART_SUPPLIER_SCORECARD_SQL = f"""
 with m as (
   select s.supplier_id, s.name as supplier_name, upper(trim(s.country, {SQL_WHITESPACE})) as country,

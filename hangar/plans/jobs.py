@@ -44,16 +44,19 @@ CO_LOCATED: dict[str, str] = {"invoices": "invoice_id", "payments": "invoice_id"
 BUCKET_BYTES = 512 * 1024 * 1024
 
 
+def _estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def bucket_layout(tables: dict[str, DataFrame], co_located: dict[str, str]
                   ) -> dict[str, tuple[int, list[str]]]:
     """Bucket spec per table: one bucket count for all co-located tables, sized so a
     bucket of the largest holds about ``BUCKET_BYTES`` (a power of two, at least 8)."""
-    from hangar.functions.ranking import estimated_bytes
-
     present = {n: k for n, k in co_located.items() if n in tables}
     if not present:
         return {}
-    largest = max((estimated_bytes(tables[n]) or 0) for n in present)
+    largest = max(_estimated_bytes(tables[n]) for n in present)
     count = 8
     while count * BUCKET_BYTES < largest:
         count *= 2

@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from hangar import schemas
-from hangar.operators import approx, attendance, derive, finance, insights, learning, marts, negotiations, quality
+from hangar.operators import allocation, approx, attendance, derive, finance, insights, learning, marts, negotiations, quality
 from hangar.plans import jobs
 from hangar.plans.models import STAGING_MODELS, build_staging
 from hangar.sources import files
@@ -195,6 +195,18 @@ def payables_by_supplier(spark, data_dir):
     return finance.payables_by_supplier(_t(spark, data_dir, "invoices"), _t(spark, data_dir, "payments"))
 
 
+def customer_account_statement(spark, data_dir):
+    return finance.customer_account_statement(_t(spark, data_dir, "invoices"), _t(spark, data_dir, "payments"))
+
+
+def purchase_invoice_match(spark, data_dir):
+    return finance.purchase_invoice_match(*[_t(spark, data_dir, n) for n in ("purchase_orders", "components", "invoices", "payments")])
+
+
+def allocate_production_to_orders(spark, data_dir):
+    return allocation.allocate_production_to_orders(_t(spark, data_dir, "production_orders"), _t(spark, data_dir, "sales_orders"))
+
+
 def duplicate_payments(spark, data_dir):
     return finance.duplicate_payments(_t(spark, data_dir, "payments"), _t(spark, data_dir, "invoices"))
 
@@ -261,7 +273,8 @@ def _unstored_mart(spark, data_dir, name):
 
 
 def top_contractors(spark, data_dir, k: int = 1):
-    return insights.top_contractors(_unstored_mart(spark, data_dir, "mart_revenue_by_contractor"), k)
+    return insights.top_contractors(marts.revenue_by_contractor(
+        _stg(spark, data_dir, "stg_sales_orders"), _stg(spark, data_dir, "stg_contractors")), k)
 
 
 def top_products(spark, data_dir, k: int = 1):
@@ -273,7 +286,8 @@ def top_research_spend(spark, data_dir, k: int = 1):
 
 
 def top_suppliers(spark, data_dir, k: int = 1):
-    return insights.top_suppliers(_unstored_mart(spark, data_dir, "mart_supplier_scorecard"), k)
+    return insights.top_suppliers(marts.supplier_volumes(
+        *[_stg(spark, data_dir, m) for m in ("stg_purchase_orders", "stg_components", "stg_suppliers")]), k)
 
 
 # ---- approximate aggregates -------------------------------------------------

@@ -1,4 +1,4 @@
-"""The parallel global rank equals rank / dense_rank over one window."""
+"""Ranks over sorted ranges equal those over one window."""
 
 import random
 
@@ -6,23 +6,31 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from hangar.functions.ranking import global_rank
+from hangar.functions.ranges import _in_order, global_rank, running_totals
+
+
+@pytest.fixture(params=[1, 3, 8])
+def ranges(spark, request):
+    names = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": str(request.param)}
+    old = {n: spark.conf.get(n) for n in names}
+    for n, v in names.items():
+        spark.conf.set(n, v)
+    yield request.param
+    for n, v in old.items():
+        spark.conf.set(n, v)
 
 
 @pytest.mark.parametrize("dense", [True, False])
-@pytest.mark.parametrize("buckets", [1, 3, 8])
-def test_parallel_ranges_match_single_window(spark, dense, buckets):
-    rng = random.Random(buckets)
+def test_parallel_ranges_match_single_window(spark, dense, ranges):
+    rng = random.Random(ranges)
     # Many ties, a heavy repeated value, NULLs and negative values.
     vals = [(i, None if i % 17 == 0 else float(rng.choice([5, 5, 5, 5, 7, -3] + list(range(60)))))
             for i in range(3000)]
     df = spark.createDataFrame(vals, "id long, v double")
     fn = F.dense_rank() if dense else F.rank()
     want = {r.id: r.r for r in df.select("id", fn.over(Window.orderBy(F.col("v").desc_nulls_last())).alias("r")).collect()}
-    got = {r.id: r.r for r in global_rank(df, "v", "r", dense=dense, buckets=buckets).collect()}
+    got = {r.id: r.r for r in global_rank(df, "v", "r", dense=dense).collect()}
     assert got == want
-    small = {r.id: r.r for r in global_rank(df, "v", "r", dense=dense).collect()}
-    assert small == want
 
 
 def test_all_null_and_empty(spark):
@@ -41,19 +49,13 @@ def test_decimal_values_rank_exactly(spark):
         {2: 1, 1: 2, 3: 3}
 
 
-def test_parallel_path_keeps_rows_off_a_single_partition(spark):
-    df = spark.range(1000).select(F.col("id"), (F.col("id") % 37).cast("double").alias("v"))
-    plan = global_rank(df, "v", "r")._jdf.queryExecution().executedPlan().toString()
-    # The rows are ranked by a window partitioned by value range, after a hash exchange on it;
-    # single-partition steps only merge the quantile sketches and the per-range offsets.
-    assert "windowspecdefinition(_rank_bucket" in plan
-    assert "Exchange hashpartitioning(_rank_bucket" in plan
-
+def test_hot_value_is_spread_over_ranges(spark, ranges):
+    df = spark.range(3000).select("id", F.when(F.col("id") % 3 > 0, 5).otherwise(F.col("id")).alias("v"))
+    sizes = [r["count"] for r in _in_order(df, [F.col("v").desc(), F.xxhash64("id")]).groupBy("_range").count().collect()]
+    assert len(sizes) == ranges and max(sizes) < 2 * 3000 / ranges
 
-@pytest.mark.parametrize("buckets", [1, 4])
-def test_partitioned_row_numbers_match_window(spark, buckets):
-    from hangar.functions.ranking import partitioned_row_number
 
+def test_row_numbers_within_groups_match_window(spark, ranges):
     rng = random.Random(5)
     # One partition holds a third of the rows; values tie often; NULL values and NULL partitions occur.
     rows = []
@@ -73,5 +75,5 @@ def test_partitioned_row_numbers_match_window(spark, buckets):
         return groups
 
     want = numbers(df.select("part", "v", "name", F.row_number().over(w).alias("n")))
-    got = numbers(partitioned_row_number(df, "part", "v", "name", "n", buckets=buckets))
+    got = numbers(running_totals(df, ["part"], [F.col("v").desc_nulls_last(), F.col("name").asc_nulls_last()], {"n": F.lit(1)}))
     assert got == want

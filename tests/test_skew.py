@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from hangar import schemas
-from hangar.functions.ranking import global_rank
+from hangar.functions.ranges import global_rank
 from hangar.operators import approx, finance, marts, staging
 
 
@@ -48,7 +48,7 @@ def test_heavy_customer_and_rank_under_skew(spark):
     so = _skewed_orders(spark)
     heavy = {r.contractor_id: r.estimated_orders for r in approx.approx_heavy_contractors(so).collect()}
     assert heavy == {1: 20000.0}
-    ranked = global_rank(so, "contractor_id", "r", dense=True, buckets=4)
+    ranked = global_rank(so, "contractor_id", "r", dense=True)
     assert ranked.count() == so.count()
     assert ranked.filter(F.col("contractor_id") == 1).select(F.max("r")).first()[0] == 998
 

@@ -206,6 +206,31 @@ def run_checks(tables: dict[str, DataFrame], checks: list[Check] | None = None)
     return report.withColumn("passed", F.col("failures") == 0)
 
 
+def mark_broken_checks(tables: dict[str, DataFrame], model: str, checks: list[Check]) -> DataFrame:
+    """Every row of ``model`` with ``broken_checks``: the checks that it breaks itself, as ``column.check``.
+
+    A value that several rows share breaks ``unique`` in all of them. Repeated values and parent keys are
+    reduced to one row each before they are joined, so no row is lost or doubled.
+    """
+    df, broken = tables[model], []
+    names = df.columns
+    for i, c in enumerate(c for c in checks if c.model == model):
+        value, key = F.col(c.column), f"_key{i}"
+        if c.kind == "not_null":
+            fails = value.isNull()
+        elif c.kind == "accepted_values":
+            fails = value.isNotNull() & ~value.isin(list(c.values))
+        elif c.kind == "unique":
+            df = df.join(check_unique(tables[model], c.column).select(value.alias(key)), value == F.col(key), "left")
+            fails = F.col(key).isNotNull()
+        else:
+            parents = tables[c.parent].select(F.col(c.parent_column).alias(key)).filter(F.col(key).isNotNull()).distinct()
+            df = df.join(parents, value == F.col(key), "left")
+            fails = value.isNotNull() & F.col(key).isNull()
+        broken.append(F.when(fails, f"{c.column}.{c.kind}"))
+    return df.select(*names, F.array_compact(F.array(*broken)).alias("broken_checks"))
+
+
 def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     """The declared checks over the landed tables: one row per check."""
     return run_checks(tables)

@@ -8,19 +8,23 @@ with tasks of whichever jobs are ready.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hangar import schemas
 from hangar.operators import marts
 from hangar.operators.negotiations import negotiation_headers, negotiation_rounds
-from hangar.operators.quality import run_checks
+from hangar.operators.quality import DEFAULT_CHECKS, PRODUCTION_ORDER_CHECKS, Check, mark_broken_checks, run_checks
 from hangar.plans.models import STAGING_MODELS, build_all_staging, build_staging
 from hangar.sources.files import read_json_documents, read_object_csv
 from hangar.sources.seeds import load_seeds
-from hangar.sources.tables import publish_view, replace_table
+from hangar.sources.releases import add_tables, publish_release, released_tables
+from hangar.sources.tables import point_view, publish_view, replace_table
 
 COUNT_SCHEMA = "table_name string, rows bigint"
 
@@ -191,6 +195,74 @@ def refresh_marts(spark: SparkSession, raw: dict[str, DataFrame], database: str
     return spark.createDataFrame(counts, "mart string, rows bigint")
 
 
+def quarantine_invalid_rows(spark: SparkSession, tables: dict[str, DataFrame], checks: list[Check] | None = None) -> DataFrame:
+    """Split each checked table into ``accepted.<table>`` and ``quarantine.<table>`` and count both.
+
+    Quarantined rows carry ``broken_checks``, the names of all checks they break. The rows are written in
+    one pass, to one stored table per source that is partitioned by the outcome; the two tables show its halves.
+    Both are replaced whole, and as with ``replace_table`` readers see the old rows until the new ones are complete.
+
+    Returns (table_name, input_rows, accepted_rows, quarantined_rows).
+    """
+    checks = checks or DEFAULT_CHECKS + PRODUCTION_ORDER_CHECKS
+
+    def split(name: str) -> DataFrame:
+        marked = mark_broken_checks(tables, name, checks).withColumn("_accepted", F.size("broken_checks") == 0)
+        replace_table(marked, name, database="checked", partition_by=["_accepted"], count=False)
+        version = spark.table(f"checked.`{name}`")
+        columns = ", ".join(f"`{c}`" for c in tables[name].columns)
+        point_view(spark, "accepted", name, f"SELECT {columns} FROM checked.`{name}` WHERE _accepted")
+        point_view(spark, "quarantine", name, f"SELECT {columns}, broken_checks FROM checked.`{name}` WHERE NOT _accepted")
+        return version.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("input_rows"),
+                           F.count_if("_accepted").alias("accepted_rows"), F.count_if(~F.col("_accepted")).alias("quarantined_rows"))
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counts = list(pool.map(split, dict.fromkeys(c.model for c in checks)))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def raw_sources(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The raw tables that ``sources`` give: each as it is, negotiation documents split into headers and rounds."""
+    documents = sources["negotiations"]
+    return {n: df for n, df in sources.items() if n != "negotiations"} | split_documents(documents)
+
+
+def publish_raw_release(spark: SparkSession, sources: dict[str, DataFrame], name: str = "raw_data", run: str | None = None) -> dict[str, DataFrame]:
+    """Land all sources as one release: readers of ``name`` find the earlier one until every table is complete.
+
+    A run that was stopped goes on where it ended when it is started again under the same ``run``.
+    """
+    release = f"{name}_{run or uuid.uuid4().hex}"
+    add_tables(spark, release, raw_sources(sources))
+    publish_release(spark, name, release)
+    return released_tables(spark, name)
+
+
+def build_warehouse(spark: SparkSession, sources: dict[str, DataFrame], run: str | None = None) -> DataFrame:
+    """The full daily build: land every source, publish views, run all checks, rebuild all marts, report on each.
+
+    Everything after landing reads only what was landed. All tables belong to one release of ``warehouse``, which
+    readers (``releases.released_tables``) find once it is complete; failed checks are reported and don't stop it.
+    ``run`` names the build, such as its date: started again after a stop, it keeps the tables that are
+    complete and builds the others. Without a name every call builds anew.
+
+    Returns (layer, name, rows): rows landed per raw table, failures per check, rows per mart.
+    """
+    release = f"warehouse_{run or uuid.uuid4().hex}"
+    raw = add_tables(spark, release, raw_sources(sources))
+    register_raw_views(raw)
+    for model, df in build_all_staging(raw).items():
+        publish_view(df, model)
+    report = add_tables(spark, release, {"quality_checks": lambda: run_checks(raw)})["quality_checks"]
+    built = {m: partial(build_mart, raw, m) for m, (_, models) in MART_BUILDERS.items() if all(STAGING_MODELS[m][1] in raw for m in models)}
+    stored = add_tables(spark, release, built)
+    publish_release(spark, "warehouse", release)
+    checks = report.select(F.lit("check").alias("layer"), F.concat_ws(".", "model", "column_name", "check").alias("name"), F.col("failures").alias("rows"))
+    counts = [df.agg(F.lit(layer).alias("layer"), F.lit(name).alias("name"), F.count(F.lit(1)).alias("rows"))
+              for layer, tables in (("raw", raw), ("mart", stored)) for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, [*counts, checks])
+
+
 def ingest_negotiation_documents(spark: SparkSession, path: str, arrays: str | None = None,
                                  database: str = "raw") -> DataFrame:
     """Read exported documents, split and land headers and rounds.

@@ -331,6 +331,12 @@ def refresh_marts(spark, data_dir):
     return jobs.refresh_marts(spark, _sources(spark, data_dir, list(schemas.SOURCE_TABLES)))
 
 
+def quarantine_invalid_rows(spark, data_dir):
+    """Split the checked tables into accepted and quarantined rows; report both counts per table."""
+    checks = quality.DEFAULT_CHECKS + quality.PRODUCTION_ORDER_CHECKS
+    return jobs.quarantine_invalid_rows(spark, _sources(spark, data_dir, sorted({c.model for c in checks} | {"departments"})))
+
+
 def export_attendance_csv(spark, data_dir):
     """Write attendance as CSV under the warehouse and return the folder read back."""
     out = f"{warehouse_dir(spark)}/exports/employee_attendance_csv"

@@ -47,19 +47,44 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, key: str | None =
     return df
 
 
+#: How databases that keep earlier rows read a table as of a moment.
+AS_OF = {
+    "mariadb": "{table} for system_time as of timestamp '{moment}'",
+    "sqlserver": "{table} for system_time as of '{moment}'",
+    "oracle": "{table} as of timestamp timestamp '{moment}'",
+}
+
+
+def table_at(table: str, moment: str, as_of: str) -> str:
+    """A derived table with the rows that ``table`` held at ``moment``; ``as_of`` names the database kind in ``AS_OF``."""
+    return f"(select * from {AS_OF[as_of].format(table=table, moment=moment)}) {table}_then"
+
+
+def moment_query(as_of: str) -> str:
+    """A derived table of one row: the database's own clock, as text."""
+    clock = {"sqlserver": "convert(varchar(26), sysutcdatetime(), 121)",
+             "oracle": "to_char(systimestamp, 'YYYY-MM-DD HH24:MI:SS.FF6')"}.get(as_of, "cast(now(6) as char(26))")
+    return f"(select {clock} as moment{' from dual' if as_of == 'oracle' else ''}) clock"
+
+
 def read_jdbc_snapshot(spark: SparkSession, url: str, tables: dict[str, StructType],
                        keys: dict[str, str] | None = None, num_partitions: int = 8,
-                       properties: dict[str, str] | None = None) -> dict[str, DataFrame]:
+                       properties: dict[str, str] | None = None, as_of: str | None = None) -> dict[str, DataFrame]:
     """Read each named table whole with its declared schema: ``{name: DataFrame}``.
 
     ``keys`` names the partitioning column per table (default: the first
-    column of its schema).  For a consistent moment across tables, point
-    ``url`` at a replica that is not being written, or pass a
-    ``sessionInitStatement`` in ``properties``.
+    column of its schema).  Executors read over many connections, so tables that change meanwhile
+    are of one moment only with ``as_of`` (``mariadb``, ``sqlserver``, ``oracle``): the database's
+    clock is read once, and every part of every table, read again after a failure too, shows the rows of that
+    moment. That needs tables with system versioning (or flashback). Any other database must not
+    be written during the read: point ``url`` at a replica that is held.
     """
-    keys = keys or {}
+    keys, moment = keys or {}, None
+    if as_of:
+        moment = spark.read.format("jdbc").option("url", url).options(**(properties or {})).option(
+            "dbtable", moment_query(as_of)).load().first()[0]
     return {
-        name: read_jdbc_table(spark, url, name, keys.get(name, schema.fields[0].name), num_partitions,
-                              properties, schema)
+        name: read_jdbc_table(spark, url, table_at(name, moment, as_of) if as_of else name, keys.get(name, schema.fields[0].name),
+                              num_partitions, properties, schema)
         for name, schema in tables.items()
     }

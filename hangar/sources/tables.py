@@ -8,6 +8,7 @@ because the DataFrames stay lazy.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,11 @@ def read_tables(spark: SparkSession, data_dir: str, names: list[str]) -> dict[st
     return {n: read_table(spark, data_dir, n) for n in names}
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     """The session's warehouse location, where landed tables are stored."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
@@ -75,33 +81,58 @@ def discard_staged(spark: SparkSession) -> None:
         path.getFileSystem(conf).delete(path, True)
 
 
-def replace_table(df: DataFrame, name: str, database: str = "raw", location: str | None = None,
-                  partition_by: list[str] | None = None,
-                  bucket_by: tuple[int, list[str]] | None = None, count: bool = True) -> int | None:
-    """Replace a catalog table whole (rows and columns) and return the rows it now holds.
+def new_table(df: DataFrame, database: str, name: str, partition_by: list[str] | None = None,
+              bucket_by: tuple[int, list[str]] | None = None, folder: str | None = None) -> None:
+    """Store ``df`` as a catalog table in a folder that nothing has used before.
 
-    The table is external, stored at ``location`` (default
-    ``<warehouse>/<database>.db/<name>``), so a later session can replace it
-    again even though an in-memory catalog forgot it.  Unless ``count`` is
-    off, rows are counted on the stored table, which for Parquet reads only
-    file footers.  ``bucket_by``
-    (bucket count, columns) stores the rows hash-bucketed and sorted on those
-    columns, so joins between tables bucketed alike need no shuffle.
+    The catalog knows the table only once all its rows are written. ``bucket_by`` (bucket count,
+    columns) stores the rows hash-bucketed and sorted on those columns, so joins between
+    tables bucketed alike need no shuffle.
     """
     spark = df.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    location = location or f"{warehouse_dir(spark)}/{database}.db/{name}"
-    writer = df.write.mode("overwrite").format("parquet").option("path", location)
+    folder = folder or f"{warehouse_dir(spark)}/{database}.db/{name}"
+    writer = df.write.format("parquet").option("path", f"{folder}/{uuid.uuid4().hex}")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if bucket_by:
         count, cols = bucket_by
         writer = writer.bucketBy(count, *cols).sortBy(*cols)
-    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
     writer.saveAsTable(f"`{database}`.`{name}`")
+
+
+def point_view(spark: SparkSession, database: str, name: str, query: str) -> None:
+    """Make ``database.name`` show ``query``, by one change of the catalog."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    full = f"`{database}`.`{name}`"
+    if spark.catalog.tableExists(full) and spark.catalog.getTable(full).tableType != "VIEW":
+        spark.sql(f"DROP TABLE {full}")  # stored under this name itself, before versions were kept
+    spark.sql(f"CREATE OR REPLACE VIEW {full} AS {query}")
+
+
+def replace_table(df: DataFrame, name: str, database: str = "raw", location: str | None = None,
+                  partition_by: list[str] | None = None,
+                  bucket_by: tuple[int, list[str]] | None = None, count: bool = True) -> int | None:
+    """Replace a catalog table whole (rows and columns) and return the rows it now holds.
+
+    Each call writes a version of its own to ``<database>_versions`` and then points the view
+    ``database.name`` to it. Readers see the old version whole until then, and keep it if they
+    started earlier; a write that fails leaves it in place. Earlier versions are never removed
+    here: ``earlier_versions`` names them. Unless ``count`` is off, rows are counted on the stored
+    table, which for Parquet reads only file footers. ``location`` is the folder for the versions.
+    """
+    spark = df.sparkSession
+    versions, version = f"{database}_versions", f"{name}__{time.time_ns()}_{uuid.uuid4().hex[:8]}"
+    new_table(df, versions, version, partition_by, bucket_by, location)
+    point_view(spark, database, name, f"SELECT * FROM `{versions}`.`{version}`")
     return spark.table(f"`{database}`.`{name}`").count() if count else None
 
 
+def earlier_versions(spark: SparkSession, name: str, database: str = "raw") -> list[str]:
+    """Stored versions of a table but the latest, oldest first, for whoever decides when they can go."""
+    return sorted(t.name for t in spark.catalog.listTables(f"{database}_versions") if t.name.rpartition("__")[0] == name)[:-1]
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a DataFrame by name without storing it (a lazy view)."""
     df.createOrReplaceTempView(name)

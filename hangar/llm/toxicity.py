@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangar.llm import texts
-from hangar.llm.texts import read
+from hangar.llm.texts import read, store
 
 WINDOW, STRIDE = 64, 48
 _BUCKETS, _INPUT, _STATE = 1 << 15, 8, 8
@@ -209,13 +209,17 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 6000, most_chars: int
     texts is that of all labelled rows of ``docs``.
     """
     labels = labels.filter(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    share = docs.select("doc_id").join(labels, "doc_id").agg(F.avg("toxic")).first()[0]
-    known = docs.select("doc_id", "text").filter(F.length("text") <= most_chars).join(labels, "doc_id")
-    rows = []
-    for label in (1, 0):
-        some = known.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "text").limit(sample // 2)
-        rows += [(r["text"], label) for r in some.collect()]
-    return train(rows, min(0.9, max(0.01, share or 0)))
+    size = F.length(F.coalesce("text", F.lit(""))).alias("size")
+    known = store(docs.select("doc_id", size).join(labels, "doc_id"))
+    share = known.agg(F.avg("toxic")).first()[0]
+    # Ids are chosen first, so that no text but those of the sample leaves its task.
+    short = known.filter(F.col("size") <= most_chars).select("doc_id", "toxic").distinct()
+    chosen = {r["doc_id"]: r["toxic"] for label in (1, 0) for r in short.filter(F.col("toxic") == label)
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample // 2).collect()}
+    ids = docs.sparkSession.createDataFrame([(i,) for i in chosen], docs.select("doc_id").schema)
+    found = docs.select("doc_id", "text").filter(size <= most_chars).join(F.broadcast(ids), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
+    rows = sorted(((r["doc_id"], r["text"]) for r in found.collect()), key=lambda r: r[0])
+    return train([(text, chosen[i]) for i, text in rows], min(0.9, max(0.01, share or 0)))
 
 
 def score_toxicity(docs: DataFrame, network: Network, out: str = "score") -> DataFrame:
@@ -250,5 +254,9 @@ def toxicity_of_documents(spark: SparkSession, data_dir: str, threshold: float =
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """The rows of ``docs`` that score below ``threshold``, with a network trained on those that ``labels`` covers."""
+    """The rows of ``docs`` that score below ``threshold``, with a network trained on those that ``labels`` covers.
+
+    Rows keep their columns, whatever these are called. See ``score_toxicity`` for null texts, repeated rows
+    and empty tables; without toxic or without clean labels every row gets one score.
+    """
     return score_toxicity(docs, fit(docs, labels), "_toxicity").filter(F.col("_toxicity") < threshold).select(*docs.columns)

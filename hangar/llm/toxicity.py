@@ -162,7 +162,7 @@ def _words(raw: list[bytes]) -> Words:
     return Words(np.frombuffer(b"".join(raw), np.uint8), np.append(0, np.cumsum([len(x) for x in raw])))
 
 
-def train(sample: list[tuple[str, int]], prior: float = 0.5, steps: int = 200, batch: int = 48, rate: float = 0.01, least_texts: int = 4,
+def train(sample: list[tuple[str, int]], prior: float = 0.5, steps: int = 350, batch: int = 48, rate: float = 0.01, least_texts: int = 4,
           drop: float = 0.5, decay: float = 0.003, seed: int = 0) -> Network:
     """Fit a network to texts and labels (Adam); half of each batch is toxic.
 

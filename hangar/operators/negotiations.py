@@ -84,8 +84,8 @@ def _version_key(docs: DataFrame):
 def negotiation_latest_versions(docs: DataFrame) -> DataFrame:
     """Keep one current document per negotiation id; NULL ids are dropped.
 
-    A hash aggregate with ``max_by``: each task keeps only its best version per
-    id before the shuffle, so repeated exports never travel twice.  Idempotent.
+    Each task sorts its documents by id and keeps the best version of each before the
+    shuffle, so repeated exports never travel twice.  Idempotent.
     """
     best = (
         docs.filter(F.col("negotiation_id").isNotNull())

@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from hangar import schemas
-from hangar.operators import allocation, approx, attendance, derive, finance, insights, learning, marts, negotiations, quality
+from hangar.operators import allocation, approx, attendance, derive, finance, insights, learning, marts, negotiations, production, quality
 from hangar.plans import jobs
 from hangar.plans.models import STAGING_MODELS, build_staging
 from hangar.sources import files
@@ -203,6 +203,10 @@ def purchase_invoice_match(spark, data_dir):
     return finance.purchase_invoice_match(*[_t(spark, data_dir, n) for n in ("purchase_orders", "components", "invoices", "payments")])
 
 
+def production_bottlenecks(spark, data_dir):
+    return production.production_bottlenecks(_t(spark, data_dir, "production_orders"))
+
+
 def allocate_production_to_orders(spark, data_dir):
     return allocation.allocate_production_to_orders(_t(spark, data_dir, "production_orders"), _t(spark, data_dir, "sales_orders"))
 

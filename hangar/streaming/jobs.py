@@ -80,6 +80,14 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def _target(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """The stored result; an empty one when the source held no rows, so that no batch ever ran."""
+    fs, path = _fs(spark, target)
+    if not fs.exists(path):
+        spark.createDataFrame([], schema).write.parquet(target)
+    return spark.read.schema(schema).parquet(target)
+
+
 def _use_rocksdb(spark: SparkSession) -> None:
     # Large de-duplication state lives on local disk in RocksDB instead of the
     # executor heap; the provider is fixed in the checkpoint at first start.
@@ -120,7 +128,7 @@ def stream_attendance_monthly(spark: SparkSession, source: str, employees: DataF
          .option("checkpointLocation", checkpoint or stream_location(spark, "attendance_monthly", source, target))
          .trigger(availableNow=True).start())
     _run(q)
-    return spark.read.parquet(target)
+    return _target(spark, target, totals.schema)
 
 
 def cash_flow_totals(payments: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -148,78 +156,67 @@ def stream_payments_cash_flow(spark: SparkSession, source: str, invoices: DataFr
     its own payments instead of the whole invoice table.
     """
     payments = read_file_stream(spark, source, schemas.PAYMENTS, fmt, glob, max_files_per_trigger)
-    q = (cash_flow_totals(payments, invoices).writeStream.outputMode("complete")
+    totals = cash_flow_totals(payments, invoices)
+    q = (totals.writeStream.outputMode("complete")
          .foreachBatch(_overwrite_sink(target))
          .option("checkpointLocation", checkpoint or stream_location(spark, "payments_cash_flow", source, target))
          .trigger(availableNow=True).start())
     _run(q)
-    return spark.read.parquet(target)
+    return _target(spark, target, totals.schema)
+
 
+def _generations(spark: SparkSession, target: str) -> tuple[int, int]:
+    """The latest complete generation of ``target`` and the latest begun; 0 if there is none."""
+    fs, path = _fs(spark, target)
+    begun = [int(st.getPath().getName().removeprefix("generation-")) for st in fs.listStatus(path)] if fs.exists(path) else []
+    complete = [n for n in begun if fs.exists(_fs(spark, f"{target}/generation-{n}/whole/_SUCCESS")[1])]
+    return max(complete, default=0), max(begun, default=0)
 
-BUCKET = "_bucket"
 
+def _stored(spark: SparkSession, target: str, generation: int) -> DataFrame:
+    folders = [f"{target}/generation-{generation}/{part}" for part in ("whole", "added")]
+    found = [f for f in folders if _fs(spark, f)[0].exists(_fs(spark, f)[1])]
+    return spark.read.schema(schemas.NEGOTIATIONS).parquet(*found) if found else spark.createDataFrame([], schemas.NEGOTIATIONS)
 
-def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64("negotiation_id"), F.lit(buckets)).cast("int"))
 
+def current_documents(spark: SparkSession, target: str) -> DataFrame:
+    """One current document per negotiation, from all that was appended to ``target``."""
+    return negotiation_latest_versions(_stored(spark, target, _generations(spark, target)[0]))
 
-def upsert_documents(spark: SparkSession, batch: DataFrame, target: str, buckets: int = 64) -> None:
-    """Merge documents into ``target``, keeping one current document per negotiation.
 
-    The target is partitioned by a hash bucket of ``negotiation_id``; only the
-    buckets this batch touches are read and rewritten (dynamic partition
-    overwrite).  The merged rows are checkpointed first, so the write does
-    not read the files it replaces.  Merging is idempotent: replaying a batch
-    leaves the same table.
+def compact_documents(spark: SparkSession, target: str) -> None:
+    """Write the current documents to a new generation, which readers use once it is complete.
+
+    Nothing else may append meanwhile. A stop leaves the generation before as it is; that one stays in place.
     """
-    incoming = _with_bucket(negotiation_latest_versions(batch), buckets)
-    fs, fs_path = _fs(spark, target)
-    _check_bucket_count(spark, target, buckets)
-    if fs.exists(fs_path):
-        # The touched bucket numbers: at most ``buckets`` small integers.
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        current = spark.read.schema(_bucketed_schema()).parquet(target).filter(F.col(BUCKET).isin(touched))
-        merged = _with_bucket(negotiation_latest_versions(current.drop(BUCKET).unionByName(incoming.drop(BUCKET))),
-                              buckets).checkpoint(eager=True)
-    else:
-        merged = incoming
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(target))
-    _check_bucket_count(spark, target, buckets, record=True)
-
-
-def _check_bucket_count(spark: SparkSession, target: str, buckets: int, record: bool = False) -> None:
-    """The bucket count a target was written with lives in a marker file beside its
-    partitions; merging with another count would look for documents in the wrong
-    buckets, so it is refused."""
-    fs, marker = _fs(spark, f"{target}/_bucket_count")
-    if fs.exists(marker):
-        stream = fs.open(marker)
-        try:
-            stored = int(stream.readUTF())
-        finally:
-            stream.close()
-        if stored != buckets:
-            raise ValueError(f"{target} holds documents in {stored} buckets, not {buckets}")
-    elif record:
-        out = fs.create(marker, True)
-        try:
-            out.writeUTF(str(buckets))
-        finally:
-            out.close()
-
-
-def _bucketed_schema() -> StructType:
-    from pyspark.sql.types import IntegerType, StructField
-
-    return StructType(list(schemas.NEGOTIATIONS.fields) + [StructField(BUCKET, IntegerType(), True)])
+    generation = _generations(spark, target)[1] + 1
+    current_documents(spark, target).write.parquet(f"{target}/generation-{generation}/whole")
+
+
+def upsert_documents(spark: SparkSession, batch: DataFrame, target: str) -> None:
+    """Append the batch's current documents to ``target``; replaying a batch leaves the same result.
+
+    Only the batch's own rows are written. Once what was appended outweighs the documents of the last
+    compaction, all are compacted, so that rewriting costs no more than appending did.
+    """
+    generation = _generations(spark, target)[0]
+    if not generation:
+        compact_documents(spark, target)
+        generation = _generations(spark, target)[0]
+    folder = f"{target}/generation-{generation}"
+    negotiation_latest_versions(batch).write.mode("append").parquet(f"{folder}/added")
+    size = {part: _fs(spark, folder)[0].getContentSummary(_fs(spark, f"{folder}/{part}")[1]).getLength() for part in ("whole", "added")}
+    if size["added"] > max(size["whole"], COMPACT_BYTES):
+        compact_documents(spark, target)
+
+
+#: Appended documents below this size are left as they are.
+COMPACT_BYTES = 64 << 20
 
 
 def stream_negotiation_upsert(spark: SparkSession, source: str, target: str, fmt: str = "parquet",
                               glob: str | None = None, max_files_per_trigger: int | None = None,
-                              checkpoint: str | None = None, buckets: int = 64) -> DataFrame:
+                              checkpoint: str | None = None) -> DataFrame:
     """Upsert streamed negotiation documents into a table keyed by ``negotiation_id``.
 
     A stored document is replaced only by one with a later ``last_update``, or
@@ -231,11 +228,11 @@ def stream_negotiation_upsert(spark: SparkSession, source: str, target: str, fmt
         docs = spark.readStream.schema(schemas.NEGOTIATIONS).json(source)
     else:
         docs = read_file_stream(spark, source, schemas.NEGOTIATIONS, fmt, glob, max_files_per_trigger)
-    q = (docs.writeStream.foreachBatch(lambda b, i: upsert_documents(spark, b, target, buckets))
+    q = (docs.writeStream.foreachBatch(lambda b, i: upsert_documents(spark, b, target))
          .option("checkpointLocation", checkpoint or stream_location(spark, "negotiation_upsert", source, target))
          .trigger(availableNow=True).start())
     _run(q)
-    return spark.read.schema(_bucketed_schema()).parquet(target).drop(BUCKET)
+    return current_documents(spark, target)
 
 
 STREAM_ATTENDANCE_MONTHLY_SQL = """

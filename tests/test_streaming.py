@@ -75,7 +75,7 @@ def test_negotiation_upsert_is_order_independent(spark, data_root, scratch):
         for upto in (1, 3):
             _arrive(ordered, source, upto)
             got = streams.stream_negotiation_upsert(spark, source, target, max_files_per_trigger=1,
-                                                    checkpoint=ckpt, buckets=4)
+                                                    checkpoint=ckpt)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
@@ -94,15 +94,39 @@ def test_stream_rebuilds_a_removed_target(spark, data_root, scratch):
     assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
 
 
-def test_upsert_refuses_another_bucket_count(spark, data_root, scratch):
-    docs = read_table(spark, f"{data_root}/sf0.001", "negotiations")
-    target = f"{scratch}/current"
-    streams.upsert_documents(spark, docs, target, buckets=4)
-    streams.upsert_documents(spark, docs, target, buckets=4)
-    with pytest.raises(ValueError):
-        streams.upsert_documents(spark, docs, target, buckets=8)
-    stored = spark.read.parquet(target).drop("_bucket")
-    assert stored.count() == negotiation_latest_versions(docs).count()
+def test_small_batches_write_only_their_own_documents(spark, data_root, scratch, monkeypatch):
+    docs = read_table(spark, f"{data_root}/odd", "negotiations")
+    want, target = negotiation_latest_versions(docs), f"{scratch}/current"
+    streams.upsert_documents(spark, docs, target)
+    files = set(streams._stored(spark, target, 1).inputFiles())
+    streams.upsert_documents(spark, docs.limit(3), target)  # a replay, too
+    added = set(streams._stored(spark, target, 1).inputFiles()) - files
+    assert files < set(streams._stored(spark, target, 1).inputFiles()) and spark.read.parquet(*added).count() <= 3
+
+    # A compaction that stops loses nothing, and the next one goes on past it.
+    with monkeypatch.context() as patched:
+        failing = want.withColumn("quantity", F.raise_error(F.lit("stopped")).cast("long"))
+        patched.setattr(streams, "negotiation_latest_versions", lambda _: failing)
+        with pytest.raises(Exception, match="stopped"):
+            streams.compact_documents(spark, target)
+    for generation in (1, 3):
+        got = streams.current_documents(spark, target)
+        assert streams._generations(spark, target)[0] == generation
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+        if generation == 1:
+            streams.compact_documents(spark, target)
+
+
+def test_empty_sources_give_empty_tables(spark, data_root, scratch):
+    sf = f"{data_root}/sf0.001"
+    tables = {n: read_table(spark, sf, n) for n in ("employees", "invoices", "payments", "negotiations", "employee_attendance")}
+    for name in ("payments", "negotiations", "employee_attendance"):
+        tables[name].filter("1 = 0").write.parquet(f"{scratch}/{name}.parquet")
+    got = [
+        streams.stream_payments_cash_flow(spark, scratch, tables["invoices"], f"{scratch}/a", glob="payments.parquet"),
+        streams.stream_negotiation_upsert(spark, scratch, f"{scratch}/b", glob="negotiations.parquet"),
+        streams.stream_attendance_monthly(spark, scratch, tables["employees"], f"{scratch}/c", fmt="parquet", glob="employee_attendance.parquet")]
+    assert [df.count() for df in got] == [0, 0, 0]
 
 
 def test_cash_flow_batches_do_not_reshuffle_bucketed_invoices(spark, data_root, scratch):
@@ -123,7 +147,7 @@ def test_cash_flow_batches_do_not_reshuffle_bucketed_invoices(spark, data_root,
         q.stop()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    invoice_scan = [line for line in plan.splitlines() if "raw" not in line and "stream_layout.invoices" in line]
+    invoice_scan = [line for line in plan.splitlines() if "raw" not in line and "stream_layout_versions.invoices" in line]
     assert invoice_scan and "Bucketed: true" in invoice_scan[0]
     # Only the batch's payments are shuffled to the buckets; the invoice side is never exchanged.
     assert "hashpartitioning(invoice_id" in plan

@@ -57,15 +57,19 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
+    """The rows of ``docs`` that stay, with all their columns, whatever these are called.
+
+    ``exact_duplicates`` says which these are, and what it does with null texts, null ids and repeated rows.
+    """
     same = exact_duplicates(docs, id_col, text_col)
-    stay = same.groupBy(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_digest")).agg(
-        F.max("kept").alias("_kept"), F.count(F.lit(1)).alias("_copies")).filter("_kept")
+    stay = same.groupBy(F.col(id_col).alias("id"), F.col("text_sha256").alias("sha")).agg(
+        F.max("kept").alias("kept"), F.count(F.lit(1)).alias("copies")).filter("kept")
     digest = F.sha2(lower_ascii(F.coalesce(F.col(text_col), F.lit(""))), 256)
-    found = docs.withColumn("_sha", digest).join(stay, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_sha") == F.col("_digest")))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("own_id"), digest.alias("digest"))
+    found = rows.join(stay, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("sha")))
     # Rows repeated with their id need one more step; there are few, if any.
-    again = found.filter("_copies > 1").dropDuplicates(["_sha"])
-    return found.filter("_copies = 1").unionByName(again).select(*docs.columns)
+    again = found.filter("copies > 1").dropDuplicates(["digest"])
+    return found.filter("copies = 1").unionByName(again).select("row.*")
 
 
 def exact_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:

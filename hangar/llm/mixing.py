@@ -61,8 +61,9 @@ def mix_sources(docs: DataFrame, target_entropy: float = 0.95, repeats: float =
     No document is dropped. A null source is a source of its own; documents without a word weigh nothing
     and are used as often as their source's full passes. Repeated rows are chosen together. The last pass
     of a source is cut within one of ``cells`` parts of its order, so its budget is met to that part's share.
-    An empty table gives no rows.
+    An empty table gives no rows. Columns of ``docs`` with the names of the added ones are replaced.
     """
+    kept = [c for c in docs.columns if c not in ("mix_pass", "mix_weight", "mix_block", "mix_order")]
     place = _unit(F.lit(seed), F.col("source"), F.col("text"))
     tokens = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
     parts = store(docs.select("source", F.floor(place * cells).alias("cell"), tokens.alias("tokens"))
@@ -85,11 +86,12 @@ def mix_sources(docs: DataFrame, target_entropy: float = 0.95, repeats: float =
                  .select("_source", "uses", "mix_weight", filled["end"].alias("_end")))
     blocks = F.greatest(F.lit(1.0), F.ceil(total * most / F.pow(most, F.lit(x)) * scale / block_tokens))
     passes = F.floor("uses") + (F.floor(F.col("_place") * cells) < F.col("_end")).cast("long")
-    used = (docs.withColumn("_place", place).join(plan, F.col("source").eqNullSafe(F.col("_source")))
+    # The caller's columns travel in one struct, so that they may have any names.
+    used = (docs.select(F.struct(*kept).alias("row"), "source", place.alias("_place")).join(plan, F.col("source").eqNullSafe(F.col("_source")))
             .withColumn("mix_pass", F.explode(F.sequence(F.lit(0).cast("long"), passes - 1))))
     spread = (F.col("mix_pass") + _unit(F.lit(seed), F.col("_place"), F.col("mix_pass"))) / F.ceil("uses")
     return used.withColumns({"mix_block": F.floor(spread * blocks).cast("long"), "mix_order": F.xxhash64(F.lit(seed), "_place", "mix_pass", "source")}).select(
-        *docs.columns, "mix_pass", "mix_weight", "mix_block", "mix_order")
+        "row.*", "mix_pass", "mix_weight", "mix_block", "mix_order")
 
 
 def mixture_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +60,16 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int = 1) -> DataFrame:
 
         model = Tokenizer.from_str(definition.value)
         known = _known.setdefault(tokenizer, {})
+        signs = [t.content for t in model.get_added_tokens_decoder().values()]
         for batch in batches:
+            # The tokenizer looks for its own signs before anything else, so texts that hold one go to it whole.
+            whole = pc.fill_null(reduce(pc.or_, [pc.match_substring(batch.column("text"), t) for t in signs]), False) if signs else None
+            if whole is not None and pc.any(whole).as_py():
+                rows = batch.filter(whole)
+                ids = [np.array([*e.ids, end_id], "<u2") for e in model.encode_batch_fast(rows.column("text").to_pylist(), add_special_tokens=False)]
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array([x.tobytes() for x in ids], pa.binary()),
+                                                  pa.array([int(x.max()) for x in ids], pa.int32())], names=["doc_id", "ids", "topic"])
+                batch = batch.filter(pc.invert(whole))
             for first, last, data, offsets in texts.slices(batch.column("text"), 4 << 20):
                 data = texts.TO_LOWER[data]
                 starts, ends, codes, firsts = texts.words(data, offsets, kinds=_KINDS)

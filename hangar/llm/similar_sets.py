@@ -189,9 +189,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, task_sh
 def keep_one_of_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns: of each group of similar documents the one with the
     smallest id, and every document without words. If that row is repeated, its repetitions stay too."""
-    stay = similar_documents(docs, size, percent).filter("stays").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    return docs.withColumn("_text_key", F.xxhash64("text")).join(
-        stay, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left_semi").select(*docs.columns)
+    stay = similar_documents(docs, size, percent).filter("stays").select(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.xxhash64("text").alias("own_key"))
+    return rows.join(stay, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("own_key") == F.col("key")), "left_semi").select("row.*")
 
 
 def near_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from hangar.llm.texts import lower_ascii, read, store
 
+#: Below a country's ending these are endings like it, under which anyone may register a name.
+SHARED_ENDINGS = "ac co com edu gob gov go mil ne net nom or org sch".split()
 #: (host, path, verdict)
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
@@ -25,6 +27,12 @@ def with_host(pages: DataFrame, url_col: str = "url") -> DataFrame:
     return pages.withColumns({"host": lower_ascii(part(r"(?s)^.*?://([^/?#]*)")), "path": part(r"(?s)^.*?://[^/?#]*([^?#]*)")})
 
 
+def registered_domain(host: Column | str) -> Column:
+    """The name that an owner registered, such as ``bank.co.uk``; of a host without a dot, the host."""
+    ending = rf"(?:(?:{'|'.join(SHARED_ENDINGS)})\.[a-z]{{2}}|[^.]+)"
+    return F.coalesce(F.nullif(F.regexp_extract(host, rf"([^.]+\.{ending})\.?$", 1), F.lit("")), F.col(host) if isinstance(host, str) else host)
+
+
 def rule_for(rules: list[tuple[str, str, str]]) -> Column:
     """The longest rule that fits ``host`` (or a parent of it) and ``path``, as a struct of rule and verdict."""
     found = []
@@ -57,12 +65,13 @@ def _pull(children: DataFrame) -> Column:
 def host_reputation(judged: DataFrame, bound: float = 2.0) -> DataFrame:
     """Rate of bad pages of every host with its lower bound: mean less ``bound`` standard deviations.
 
-    ``judged`` has ``host`` and ``bad`` (1, 0, or null for a page without a label). The registered
-    domain is the last two labels of the host, the suffix the last one. Returns one row per host:
-    ``host``, ``n``, ``rate``, ``least_rate``, and ``overall``, the rate of all judged pages.
+    ``judged`` has ``host`` and ``bad`` (1, 0, or null for a page without a label). The suffix is what
+    follows the first label of the ``registered_domain``. Returns one row per host: ``host``, ``n`` judged pages,
+    ``bad`` ones among them, ``rate``, ``least_rate``, and ``overall``, the rate of all judged pages.
     """
     hosts = store(judged.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-                  .withColumns({"domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)}))
+                  .withColumn("domain", registered_domain("host"))
+                  .withColumn("suffix", F.regexp_replace("domain", r"^[^.]*\.", "")))
     totals = hosts.agg(((F.sum("bad") + 0.5) / (F.sum("n") + 1)).alias("mean"))
     parents = None
     for level, above in (("suffix", None), ("domain", "suffix"), ("host", "domain")):
@@ -71,11 +80,11 @@ def host_reputation(judged: DataFrame, bound: float = 2.0) -> DataFrame:
         group = group.withColumn("mean", totals.select("mean").scalar()) if parents is None else group.join(parents, above)
         pull = _pull(group)
         a, b = F.col("bad") + F.col("mean") * pull, F.col("n") - F.col("bad") + (1 - F.col("mean")) * pull
-        group = group.select(*keys, "n", a.alias("a"), b.alias("b"))
+        group = group.select(*keys, "n", "bad", a.alias("a"), b.alias("b"))
         parents = group.select(level, (F.col("a") / (F.col("a") + F.col("b"))).alias("mean"))
     weight = F.col("a") + F.col("b")
     rate = F.col("a") / weight
-    return group.select("host", "n", rate.alias("rate"), (rate - bound * F.sqrt(rate * (1 - rate) / (weight + 1))).alias("least_rate"),
+    return group.select("host", "n", "bad", rate.alias("rate"), (rate - bound * F.sqrt(rate * (1 - rate) / (weight + 1))).alias("least_rate"),
                         totals.select("mean").scalar().alias("overall"))
 
 
@@ -83,11 +92,12 @@ def filter_urls(pages: DataFrame, judged: DataFrame, rules: list[tuple[str, str,
     """Allow or block every page by the longest fitting rule, else by its host's reputation.
 
     ``judged`` has ``url`` and ``bad``. A host is blocked if even the lower bound of its rate of bad pages
-    is more than ``margin`` above the overall rate. Pages without a host share the empty host; a host without
+    is more than ``margin`` above the overall rate, but never if all its judged pages are good. Pages without a host share the empty host; a host without
     judged pages has its domain's rate. Repeated rows are judged alike; an empty table gives no rows.
     Returns ``page_id``, ``host``, ``path``, ``rule`` (null if none fits), ``verdict``.
     """
-    reputation = host_reputation(with_host(judged)).filter(F.col("least_rate") > F.col("overall") + margin).select(F.col("host").alias("_bad_host"))
+    reputation = host_reputation(with_host(judged)).filter(
+        (F.col("least_rate") > F.col("overall") + margin) & ((F.col("n") == 0) | (F.col("bad") > 0))).select(F.col("host").alias("_bad_host"))
     found = with_host(pages.select("page_id", "url")).withColumn("_rule", rule_for(rules))
     return found.join(reputation, F.col("host") == F.col("_bad_host"), "left").select(
         "page_id", "host", "path", F.col("_rule.rule").alias("rule"),

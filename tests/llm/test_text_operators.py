@@ -8,6 +8,7 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hangar.llm import exact_dedup, html, mixing, packing, quality, repeats, similar_sets, toxicity, urls
 
@@ -165,7 +166,13 @@ def test_sources_get_their_weights_and_no_document_is_lost(spark, docs, rows, em
     ("<article><h1><a href=/1>Title</a></h1><p>Text</p><p><a href=/2>Last</a></p></article>", "Title\n\nText\n\nLast"),
     ("<ul><li><a href=/>Home</a><li><a href=/a>News</a><li><a href=/b>About</a></ul><h1><a href=/1>Title</a></h1>"
      "<p>A long first paragraph of text</p><div class=ad>Buy now</div><p>The end</p><p><a href=/2>Last</a></p>",
-     "Title\n\nA long first paragraph of text\n\nThe end\n\nLast")])
+     "Title\n\nA long first paragraph of text\n\nThe end\n\nLast"),
+    ("<svg class='logo'/><article><p>Text</p></article>", "Text"),
+    ("<form id=aspnet><header>Site</header><h1>Title</h1><p>Text</p></form>", "Title\n\nText"),
+    ("<h1>Title</h1><article><p>Text</p></article>", "Title\n\nText"),
+    ("<article><p>Text</p><pre><code>x = 1 <span class='token comment'># one</span></code></pre></article>", "Text\n\nx = 1 # one"),
+    ("<div><p>A long first paragraph of text</p><ul><li><a href=a>one</a><li><a href=b>two</a><li><a href=c>three</a></ul><h2>End</h2><p>Short</p></div>",
+     "A long first paragraph of text\n\none\n\ntwo\n\nthree\n\nEnd\n\nShort")])
 def test_article_is_found(page, text):
     assert html.main_text(page) == text
 
@@ -191,6 +198,57 @@ def test_hosts_of_badly_labelled_documents_are_blocked(spark):
     assert {r.page_id for r in urls.filter_urls(pages, judged).collect() if r.verdict == "block"} == set(range(0, 1200, 4))
 
 
+def test_reputation_is_shrunk_within_the_registered_domain(spark):
+    assert {r.h: r.d for r in spark.createDataFrame([("www.bank.co.uk",), ("a.b.example.org",), ("co.uk",), ("local",), ("",)], "h string")
+            .select("h", urls.registered_domain("h").alias("d")).collect()} == {
+        "www.bank.co.uk": "bank.co.uk", "a.b.example.org": "example.org", "co.uk": "co.uk", "local": "local", "": ""}
+    # Made-up hosts: (bad, good) pages.
+    hosts = {"www.bank.co.uk": (0, 3), "spam.evil.co.uk": (50, 5), "x.fine.org": (2, 90), "y.fine.org": (1, 60), "z.fine.org": (9, 30)}
+    judged = spark.createDataFrame([(h, int(i < bad)) for h, (bad, good) in hosts.items() for i in range(bad + good)], "host string, bad int")
+    got = {r.host: r for r in urls.host_reputation(judged).collect()}
+
+    parts = {h: (h, *{"www.bank.co.uk": ("bank.co.uk", "co.uk"), "spam.evil.co.uk": ("evil.co.uk", "co.uk")}.get(h, ("fine.org", "org"))) for h in hosts}
+    total = [sum(v[i] for v in hosts.values()) for i in (0, 1)]
+    means = {None: (total[0] + 0.5) / (sum(total) + 1)}
+    for level in (2, 1, 0):
+        groups = {}
+        for h, (bad, good) in hosts.items():
+            g = groups.setdefault(parts[h][level], [0, 0, parts[h][level + 1] if level < 2 else None])
+            g[0], g[1] = g[0] + bad, g[1] + bad + good
+        noise = {k: means[up] * (1 - means[up]) for k, (_, _, up) in groups.items()}
+        excess = sum((bad - n * means[up]) ** 2 - n * noise[k] for k, (bad, n, up) in groups.items())
+        alike = min(0.5, max(1e-4, excess / sum(n * (n - 1) * noise[k] for k, (_, n, _) in groups.items())))
+        pull = 1 / alike - 1
+        means |= {k: (bad + means[up] * pull) / (n + pull) for k, (bad, n, up) in groups.items()}
+    assert all(abs(got[h].rate - means[h]) < 1e-9 for h in hosts)
+
+    pages = spark.createDataFrame([(i, f"http://{h}/") for i, h in enumerate(hosts)], "page_id long, url string")
+    outcomes = judged.withColumn("url", F.concat(F.lit("http://"), "host", F.lit("/"))).select("url", "bad")
+    blocked = {r.host for r in urls.filter_urls(pages, outcomes, rules=urls.RULES[1:3]).collect() if r.verdict == "block"}
+    assert blocked == {"spam.evil.co.uk"}
+
+
+def test_rows_may_have_columns_of_any_name(spark):
+    names = ["doc_id", "text", "source", "uses", "mix_weight", "_id", "_digest", "_key", "row", "cells", "id", "kept", "copies"]
+    docs = spark.createDataFrame([(i, f"text {i % 3}", "web", *[i] * 10) for i in range(6)], ", ".join(
+        f"{n} {'string' if n in ('text', 'source') else 'long'}" for n in names))
+    for stage in (exact_dedup.drop_exact_duplicates, similar_sets.keep_one_of_similar):
+        kept = stage(docs)
+        assert kept.columns == names and kept.count() == 3 and all(r.uses == r.doc_id for r in kept.collect())
+    assert mixing.mix_sources(docs).columns == [n for n in names if n != "mix_weight"] + ["mix_pass", "mix_weight", "mix_block", "mix_order"]
+
+
+def test_signs_of_the_tokenizer_in_a_text_are_its_tokens(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    held = ["one <|endoftext|> two", "x<|startoftext|>", "<|endoftext|>", "no < | sign|>", None]
+    model = Tokenizer.from_file(path)
+    docs = spark.createDataFrame(list(enumerate(held)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: np.frombuffer(r.ids, "<u2").tolist() for r in packing.tokenize(docs, path).collect()}
+    assert got == {i: [*model.encode(t or "", add_special_tokens=False).ids, 1] for i, t in enumerate(held)}
+
+
 def test_insults_are_learned_for_held_out_texts(spark, empty):
     # Invented insults in invented prose.
     rng = random.Random(1)

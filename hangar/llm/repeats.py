@@ -4,7 +4,9 @@ A window of a fixed number of tokens is removed where the same window also start
 with a smaller id. Comparing every window would shuffle many times the corpus, so windows are
 first grouped by the smallest code among the short runs of tokens in them: neighbouring windows
 mostly share it, and equal windows always do. Around its place a longer run is cut out of the window,
-on the side where the window has room. Only windows whose longer run occurs in another document are compared. What one task already knows, it does not ask again: of equal passages in a
+on the side where the window has room. Only windows whose longer run occurs in another document are compared: each is
+a suffix of its stretch of text. Suffixes of words meet in tasks by the hash of the smallest run and grow suffix trees there;
+suffixes of bytes are dealt by ranges of that run's leading bytes and sorted into a suffix array. What one task already knows, it does not ask again: of equal passages in a
 batch of documents only one is sent on, so a passage that a third of all documents hold makes as
 many rows as there are batches.
 """
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangar.llm import texts
+from hangar.llm.suffixes import changes, eights, repeats_in_array, repeats_in_trees
 from hangar.llm.texts import NO_ID, parts_for, read
 
 _BASE = 0x9E3779B97F4A7C15
@@ -68,8 +71,8 @@ def _least(codes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _windows(units: Units, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Token codes, each row's first token, and for each window within a row: its start, its row, its smallest run,
-    and the longer run around that."""
+    """Token codes, each row's first token, and for each window within a row: its start, its row, where its smallest run
+    stands, that run, and the longer run around it."""
     codes, firsts = units.split(data, offsets)
     key, place = _least(_runs(codes, units.run), units.window - units.run + 1)
     count = np.maximum(0, np.diff(firsts) - units.window + 1)
@@ -78,22 +81,14 @@ def _windows(units: Units, data: np.ndarray, offsets: np.ndarray) -> tuple[np.nd
     # Whichever side of the smallest run has more room in the window has at least this much.
     room = (units.window - units.run + 1) // 2
     place = place[at]
-    place -= room * (place - at >= room)
-    return codes, firsts, at, row, key[at] >> np.uint64(16), _runs(codes, units.run + room)[place] >> np.uint64(16)
-
-
-def _changes(*columns: np.ndarray) -> np.ndarray:
-    """Where a value differs from the one before; the first always does."""
-    new = np.ones(len(columns[0]), bool)
-    if len(new):
-        new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
-    return new
+    longer = _runs(codes, units.run + room)[place - room * (place - at >= room)]
+    return codes, firsts, at, row, place, key[at] >> np.uint64(16), longer >> np.uint64(16)
 
 
 def _ends_of_groups(key: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Smallest and largest id among equal keys for each entry, and which entries are the first of either."""
     order = np.lexsort((ids, key))
-    new = np.flatnonzero(_changes(key[order]))
+    new = np.flatnonzero(changes(key[order]))
     group = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(order))))
     last = np.append(new[1:], len(order))[:len(new)] - 1
     least, most, edge = np.empty_like(ids), np.empty_like(ids), np.zeros(len(ids), bool)
@@ -116,7 +111,7 @@ def _addressed(parts: int, code: np.ndarray, *columns: np.ndarray, content: tupl
     """
     part = ((code >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
     order = np.argsort(part, kind="stable")
-    new = np.flatnonzero(_changes(part[order]))
+    new = np.flatnonzero(changes(part[order]))
     entries = [order[a:b] for a, b in zip(new, np.append(new[1:], len(order)))]
     planes = lambda values: values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
     out = [[planes(np.diff(columns[0][x], prepend=columns[0].dtype.type(0))) for x in entries]]
@@ -147,7 +142,7 @@ def _dealt(df: DataFrame, ask: Callable, columns: int) -> DataFrame:
 
 def _packed(ids: np.ndarray, values: np.ndarray, name: str) -> pa.RecordBatch:
     """One row for each id, with its values (rows of a 2-D array) as binary. Equal ids stand together."""
-    new = np.flatnonzero(_changes(ids))
+    new = np.flatnonzero(changes(ids))
     raw = np.ascontiguousarray(values)
     bounds = np.append(new, len(ids)).astype(np.int64) * raw.itemsize * raw.shape[1]
     packed = pa.Array.from_buffers(pa.large_binary(), len(new), [None, pa.py_buffer(bounds), pa.py_buffer(raw)])
@@ -169,12 +164,12 @@ def _meeting_keys(docs: DataFrame, units: Units) -> DataFrame:
         for batch in batches:
             found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
             for first, last, data, offsets in texts.slices(batch.column("text")):
-                *_, row, _, key = _windows(units, data, offsets)
-                new = _changes(row, key)
+                *_, row, _, _, key = _windows(units, data, offsets)
+                new = changes(row, key)
                 found.append((key[new], batch.column("id").slice(first, last - first).to_numpy()[row[new]]))
             key, ids = (np.concatenate(x) for x in zip(*found))
             once = np.lexsort((ids, key))
-            once = once[_changes(key[once], ids[once])]
+            once = once[changes(key[once], ids[once])]
             key, ids = key[once], ids[once]
             least, most, edge = _ends_of_groups(key, ids)
             # The first and the last id of a group ask for it. The others are settled and may travel to any task.
@@ -196,45 +191,71 @@ def _meeting_keys(docs: DataFrame, units: Units) -> DataFrame:
     return _dealt(_dealt(docs.select("id", "text"), ask, 3), answer, 2).mapInArrow(gather, "id long, keys binary")
 
 
-def _earlier_windows(docs: DataFrame, units: Units) -> DataFrame:
-    """For each ``id`` the stretches of tokens (``spans``) that documents with smaller ids have too."""
+def _leading(units: Units, data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The first bytes of the smallest runs at some places, as numbers that sort like them."""
+    return eights(data)[places].astype(np.uint64) >> np.uint64(max(1, 64 - 8 * units.run))
+
+
+def _splitters(docs: DataFrame, units: Units, share: float = 0.01) -> np.ndarray:
+    """Leading bytes that cut the smallest runs into one range for each task, from a ``share`` of the documents."""
+    parts = parts_for(docs)
+
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in texts.slices(batch.column("text")):
+                _, _, _, row, place, _, _ = _windows(units, data, offsets)
+                yield pa.RecordBatch.from_arrays([pa.array(_leading(units, data, place[changes(row, place)]).view(np.int64))], names=["lead"])
+
+    cuts = [i / parts for i in range(1, parts)] or [0.5]
+    found = docs.select("text").sample(share, seed=1).mapInArrow(lead, "lead long").agg(F.percentile_approx("lead", cuts)).first()[0]
+    return np.array(found or [], np.uint64)[:parts - 1]
+
+
+def _earlier_windows(docs: DataFrame, units: Units, splitters: np.ndarray | None) -> DataFrame:
+    """For each ``id`` the stretches of tokens (``spans``) that documents with smaller ids have too.
+
+    ``splitters`` are needed for bytes only.
+    """
     parts = parts_for(docs)
-    in_bytes = units.split is _byte_units  # bytes take less room than the codes of their windows
+    in_bytes = units.split is _byte_units
+    content_kind = np.uint8 if in_bytes else np.uint64
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in texts.slices(batch.column("text")):
-                codes, firsts, at, row, key, longer = _windows(units, data, offsets)
+                codes, firsts, at, row, place, key, longer = _windows(units, data, offsets)
                 owner, keys = _unpacked(batch.column("keys").slice(first, last - first), 1, np.uint32)
                 mark = lambda k, r: texts.mix(k.astype(np.uint32) ^ texts.mix(r.astype(np.uint64) + np.uint64(1)))
-                new = _changes(row, longer)
+                new = changes(row, longer)
                 meets = np.isin(mark(longer[new], row[new]), mark(keys[:, 0], owner))[np.cumsum(new) - 1]
-                begin = np.flatnonzero(_changes(row, key, meets))
+                begin = np.flatnonzero(changes(row, key, meets))
                 count = np.diff(np.append(begin, len(at)))
                 begin, count = begin[meets[begin]], count[meets[begin]]
                 if not len(begin):
                     continue
-                window = _runs(codes, units.window)
-                place = _ranges(np.zeros_like(count), count)
-                total = np.add.reduceat(texts.mix(window[_ranges(at[begin], count)] + place.astype(np.uint64)), np.cumsum(count) - count)
+                window = _runs(codes, units.window)[_ranges(at[begin], count)]
+                total = np.add.reduceat(texts.mix(window + _ranges(np.zeros_like(count), count).astype(np.uint64)), np.cumsum(count) - count)
                 ids, text_keys = (batch.column(c).slice(first, last - first).to_numpy()[row[begin]] for c in ("id", "text_key"))
                 least, _, _ = _ends_of_groups(total, ids)
                 known = ids > least
-                size = np.where(known, 0, count + (units.window - 1 if in_bytes else 0))
-                yield _addressed(parts, texts.mix(np.where(known, total + ids.view(np.uint64), key[begin])), ids, text_keys,
-                                 at[begin] - firsts[row[begin]], count, known, content=(data if in_bytes else window, at[begin], size))
+                size = np.where(known, 0, count + units.window - 1)
+                if in_bytes:
+                    part = np.searchsorted(splitters, _leading(units, data, place[begin]), "right").astype(np.uint64)
+                    meet = ((part << np.uint64(32)) + np.uint64(parts - 1)) // np.uint64(parts) << np.uint64(32)
+                else:
+                    meet = texts.mix(key[begin])
+                yield _addressed(parts, np.where(known, texts.mix(total + ids.view(np.uint64)), meet), ids, text_keys, at[begin] - firsts[row[begin]],
+                                 count, known, content=(data if in_bytes else codes >> np.uint64(16), at[begin], size))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        *columns, known, content = _received(batches, *[np.int64] * 4, bool, np.uint8 if in_bytes else np.uint64)
+        *columns, known, content = _received(batches, *[np.int64] * 4, bool, content_kind)
         ids, text_key, start, count = (c[~known] for c in columns)
-        if in_bytes:
-            size = count - 1 + units.window
-            content = _runs(texts.BYTE_CODES[content], units.window)[_ranges(np.cumsum(size) - size, count)]
         owner = np.repeat(np.arange(len(ids)), count)
         place = _ranges(np.zeros_like(count), count)
-        least, _, _ = _ends_of_groups(content, ids[owner])
-        hit = np.flatnonzero(ids[owner] > least)
-        new = np.flatnonzero(_changes(owner[hit], hit - np.arange(len(hit))))
+        size = count - 1 + units.window
+        repeated = repeats_in_array if in_bytes else repeats_in_trees
+        hit = np.flatnonzero(repeated(content, _ranges(np.cumsum(size) - size, count), ids[owner], units.window))
+        new = np.flatnonzero(changes(owner[hit], hit - np.arange(len(hit))))
         last = np.append(new[1:], len(hit))[:len(new)] - 1
         who = owner[hit[new]]
         found = (ids[who], text_key[who], start[who] + place[hit[new]], start[who] + place[hit[last]] + units.window)
@@ -256,7 +277,7 @@ def _joined(ids: np.ndarray, text_key: np.ndarray, begin: np.ndarray, end: np.nd
     """Spans in order of id, text and begin; those that touch or overlap become one."""
     order = np.lexsort((begin, text_key, ids))
     ids, text_key, begin, end = ids[order], text_key[order], begin[order], end[order]
-    text = np.cumsum(_changes(ids, text_key)) << 36  # beyond any place in a text
+    text = np.cumsum(changes(ids, text_key)) << 36  # beyond any place in a text
     reach = np.maximum.accumulate(end + text)
     new = np.ones(len(ids), bool)
     new[1:] = (begin + text)[1:] > reach[:-1]
@@ -284,7 +305,7 @@ def _with_spans(docs: DataFrame, units: Units) -> DataFrame:
     # Both joins need the same columns, so the texts are shuffled once.
     keyed = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("text").bitwiseAND(F.lit(2**32 - 1)).alias("text_key"))
     asking = keyed.join(_meeting_keys(keyed, units), "id").select("id", "text_key", "text", "keys")
-    spans = _earlier_windows(asking, units)
+    spans = _earlier_windows(asking, units, _splitters(keyed, units) if units.split is _byte_units else None)
     return keyed.join(spans, "id", "left").select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "text", "text_key", "spans")
 
 
@@ -331,7 +352,7 @@ def drop_repeated_bytes(docs: DataFrame, window: int = 50) -> DataFrame:
         for batch in batches:
             for first, last, data, offsets, firsts, gone in _removed(units, batch):
                 row = texts.row_of(firsts)
-                spans = np.bincount(row[gone & _changes(gone, row)], minlength=last - first)
+                spans = np.bincount(row[gone & changes(gone, row)], minlength=last - first)
                 stay = data[~gone].tobytes()
                 left = np.append(0, np.cumsum(~gone))[offsets].tolist()
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, last - first), pa.array(np.diff(firsts), pa.int64()),

@@ -27,6 +27,8 @@ from hangar.llm.texts import NO_ID, parts_for, read
 
 _BASE = 0x9E3779B97F4A7C15
 _MASK = 2**64 - 1
+#: Runs and windows are described so many at a time, which a processor's cache can hold. No window may be longer.
+_BLOCK = 32_768
 
 
 class Units(NamedTuple):
@@ -49,6 +51,8 @@ def _byte_units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 def _runs(codes: np.ndarray, n: int) -> np.ndarray:
     """Codes of all runs of ``n`` tokens, from those of runs of 1, 2, 4, ... tokens."""
     size = max(0, len(codes) - n + 1)
+    if size > _BLOCK:
+        return np.concatenate([_runs(codes[first:first + _BLOCK + n - 1], n) for first in range(0, size, _BLOCK)])
     out, done, width, factor = np.zeros(size, np.uint64), 0, 1, _BASE
     while n >> width.bit_length() - 1:
         if n & width:
@@ -59,30 +63,35 @@ def _runs(codes: np.ndarray, n: int) -> np.ndarray:
     return texts.mix(out)
 
 
-def _least(codes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Smallest of each ``n`` neighbouring codes, and the first place where it stands."""
-    size, width, at = max(0, len(codes) - n + 1), 1, np.arange(len(codes))
+def _least(codes: np.ndarray, n: int) -> np.ndarray:
+    """Smallest of each ``n`` neighbouring codes, with the first place where it stands as its last 16 bits."""
+    size, width = max(0, len(codes) - n + 1), 1
+    codes = codes & ~np.uint64(0xFFFF) | np.arange(len(codes), dtype=np.uint64)
     while 2 * width <= n:
-        at = np.where(codes[width:] < codes[:-width], at[width:], at[:-width])
         codes = np.minimum(codes[:-width], codes[width:])
         width *= 2
-    left, right = slice(0, size), slice(n - width, n - width + size)
-    return np.minimum(codes[left], codes[right]), np.where(codes[right] < codes[left], at[right], at[left])
+    return np.minimum(codes[:size], codes[n - width:n - width + size])
 
 
 def _windows(units: Units, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Token codes, each row's first token, and for each window within a row: its start, its row, where its smallest run
     stands, that run, and the longer run around it."""
     codes, firsts = units.split(data, offsets)
-    key, place = _least(_runs(codes, units.run), units.window - units.run + 1)
     count = np.maximum(0, np.diff(firsts) - units.window + 1)
     row = np.repeat(np.arange(len(count)), count)
-    at = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count) + firsts[:-1][row]
+    at = _ranges(firsts[:-1], count)
     # Whichever side of the smallest run has more room in the window has at least this much.
     room = (units.window - units.run + 1) // 2
-    place = place[at]
-    longer = _runs(codes, units.run + room)[place - room * (place - at >= room)]
-    return codes, firsts, at, row, place, key[at] >> np.uint64(16), longer >> np.uint64(16)
+    size = max(0, len(codes) - units.window + 1)
+    place, key, longer = np.empty(size, np.int64), np.empty(size, np.uint64), np.empty(size, np.uint64)
+    for first in range(0, size, _BLOCK):
+        last = min(size, first + _BLOCK)
+        part = codes[first:last + units.window - 1]
+        least = _least(_runs(part, units.run), units.window - units.run + 1)
+        where = (least & np.uint64(0xFFFF)).view(np.int64)
+        around = _runs(part, units.run + room)[where - room * (where - np.arange(last - first) >= room)]
+        place[first:last], key[first:last], longer[first:last] = where + first, least >> np.uint64(16), around >> np.uint64(16)
+    return codes, firsts, at, row, place[at], key[at], longer[at]
 
 
 def _ends_of_groups(key: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -193,7 +202,7 @@ def _meeting_keys(docs: DataFrame, units: Units) -> DataFrame:
 
 def _leading(units: Units, data: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The first bytes of the smallest runs at some places, as numbers that sort like them."""
-    return eights(data)[places].astype(np.uint64) >> np.uint64(max(1, 64 - 8 * units.run))
+    return eights(data)[places] >> np.uint64(max(1, 64 - 8 * units.run))
 
 
 def _splitters(docs: DataFrame, units: Units, share: float = 0.01) -> np.ndarray:
@@ -314,7 +323,7 @@ def drop_repeated_words(docs: DataFrame, window: int = 13) -> DataFrame:
 
     Words end at white space and keep their case. Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the
     other words joined by one space. Null and blank texts have no words; a null id is larger than all others;
-    rows with one id remove nothing from each other; an empty table gives no rows.
+    rows with one id remove nothing from each other; an empty table gives no rows. A window has at most 32,768 tokens.
     """
     units = Units(_word_units, window, min(4, window))
 
@@ -344,7 +353,7 @@ def drop_repeated_bytes(docs: DataFrame, window: int = 50) -> DataFrame:
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (stretches removed) and ``kept``, the other bytes as
     binary, since a cut can fall inside a character. A null text is empty; a null id is larger than all others;
-    rows with one id remove nothing from each other; an empty table gives no rows.
+    rows with one id remove nothing from each other; an empty table gives no rows. A window has at most 32,768 tokens.
     """
     units = Units(_byte_units, window, min(12, window))
 

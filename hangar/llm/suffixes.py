@@ -71,7 +71,7 @@ def repeats_in_trees(tokens: np.ndarray, starts: np.ndarray, ids: np.ndarray, de
 
 def eights(data: np.ndarray) -> np.ndarray:
     """For each place the eight bytes from there on, as one number that sorts like them. Zeros follow the end."""
-    return np.ndarray(len(data), ">u8", np.append(data, np.zeros(7, np.uint8)), strides=(1,))
+    return np.ndarray(len(data), ">u8", np.append(data, np.zeros(7, np.uint8)), strides=(1,)).astype(np.uint64)
 
 
 def repeats_in_array(data: np.ndarray, starts: np.ndarray, ids: np.ndarray, length: int, most: int = 1_000_000) -> np.ndarray:
@@ -85,7 +85,7 @@ def repeats_in_array(data: np.ndarray, starts: np.ndarray, ids: np.ndarray, leng
     if not len(starts):
         return found
     keys = eights(data)
-    key = lambda members, at: keys[starts[members] + at].astype(np.uint64) >> np.uint64(max(0, 8 * (at + 8 - length)))
+    key = lambda members, at: keys[starts[members] + at] >> np.uint64(max(0, 8 * (at + 8 - length)))
     ranges = -(-len(starts) // most)
     lead = key(slice(None), 0)
     sample = np.sort(lead[::max(1, len(lead) // (100 * ranges))])

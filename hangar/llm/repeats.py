@@ -202,7 +202,7 @@ def _meeting_keys(docs: DataFrame, units: Units) -> DataFrame:
 
 def _leading(units: Units, data: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The first bytes of the smallest runs at some places, as numbers that sort like them."""
-    return eights(data)[places] >> np.uint64(max(1, 64 - 8 * units.run))
+    return eights(data)[places].astype(np.uint64) >> np.uint64(max(1, 64 - 8 * units.run))
 
 
 def _splitters(docs: DataFrame, units: Units, share: float = 0.01) -> np.ndarray:
@@ -259,15 +259,15 @@ def _earlier_windows(docs: DataFrame, units: Units, splitters: np.ndarray | None
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         *columns, known, content = _received(batches, *[np.int64] * 4, bool, content_kind)
         ids, text_key, start, count = (c[~known] for c in columns)
-        owner = np.repeat(np.arange(len(ids)), count)
-        place = _ranges(np.zeros_like(count), count)
-        size = count - 1 + units.window
+        size, first = count - 1 + units.window, np.cumsum(count) - count
         repeated = repeats_in_array if in_bytes else repeats_in_trees
-        hit = np.flatnonzero(repeated(content, _ranges(np.cumsum(size) - size, count), ids[owner], units.window))
-        new = np.flatnonzero(changes(owner[hit], hit - np.arange(len(hit))))
+        hit = np.flatnonzero(repeated(content, _ranges(np.cumsum(size) - size, count), np.repeat(ids, count), units.window))
+        owner = np.searchsorted(first, hit, "right") - 1
+        new = np.flatnonzero(changes(owner, hit - np.arange(len(hit))))
         last = np.append(new[1:], len(hit))[:len(new)] - 1
-        who = owner[hit[new]]
-        found = (ids[who], text_key[who], start[who] + place[hit[new]], start[who] + place[hit[last]] + units.window)
+        who = owner[new]
+        begin = start[who] - first[who]
+        found = (ids[who], text_key[who], begin + hit[new], begin + hit[last] + units.window)
         ids, text_key, start, count = (c[known] for c in columns)
         yield send_spans(*(np.append(a, b) for a, b in zip(found, (ids, text_key, start, start + count - 1 + units.window))))
 

@@ -1,13 +1,13 @@
 """Data-quality checks: each returns its violations, and passes when it returns none.
 
-The report functions run many checks in one Spark job: checks are built as
-one-row aggregates and unioned, so every check reads only the one column it
-tests, and NULL-count and accepted-value checks on the same table share a pass.
+The report functions run many checks in one Spark job: only the tested columns
+are read, and all checks on the values of one table share a pass over it.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -131,48 +131,42 @@ def _row(check: Check, failures) -> list:
     ]
 
 
-def _single_pass(df: DataFrame, checks: list[Check]) -> DataFrame:
-    """NULL counts and accepted-value failures of one table: one aggregate row, unfolded to a row per check."""
-    aggs = []
-    for i, c in enumerate(checks):
+def _single_pass(df: DataFrame, checks: dict[int, Check]) -> DataFrame:
+    """What one read of a table tells its numbered checks, as (check, value) pairs.
+
+    A unique check gets all non-NULL values, an accepted-values check those outside its list, and a
+    not-null check an empty text per NULL. Values are compared as text, which keeps equality exact.
+    """
+    pairs = []
+    for i, c in checks.items():
         col = F.col(c.column)
         if c.kind == "not_null":
-            aggs.append(F.count_if(col.isNull()).alias(f"_f{i}"))
+            value = F.when(col.isNull(), F.lit(""))
+        elif c.kind == "accepted_values":
+            value = F.when(~col.isin(list(c.values)), col.cast("string"))
         else:
-            outside = F.when(col.isNotNull() & ~col.isin(list(c.values)), col)
-            aggs.append(F.count_distinct(outside).alias(f"_f{i}"))
-    rows = F.array(*[F.struct(*_row(c, F.col(f"_f{i}"))) for i, c in enumerate(checks)])
-    return df.agg(*aggs).select(F.inline(rows))
+            value = col.cast("string")
+        pairs.append(F.struct(F.lit(i).alias("_chk"), value.alias("_v")))
+    return df.select(F.explode(F.array(*pairs)).alias("_p")).select("_p._chk", "_p._v").filter(F.col("_v").isNotNull())
 
 
-def _unique_failures(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
-    """Duplicate-value counts of every unique check in one aggregation.
+def _value_failures(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
+    """Failures of all checks that need one table only, in one aggregation that reads each table once.
 
-    Each table is read once: its checked columns are stacked as (check, value)
-    pairs (values compared as text, which keeps equality exact), counted per
-    distinct pair, and the pairs seen more than once are counted per check.
+    The tables' (check, value) pairs are counted per distinct pair. A pair is a failure, except
+    for a unique check's value that occurs once; for not-null checks its rows are the failures.
     """
-    spark = next(iter(tables.values())).sparkSession
-    parts = []
-    for model in dict.fromkeys(c.model for c in checks):
-        pairs = [F.struct(F.lit(i).alias("_chk"), F.col(c.column).cast("string").alias("_v"))
-                 for i, c in enumerate(checks) if c.model == model]
-        parts.append(tables[model].select(F.explode(F.array(*pairs)).alias("_p")).select("_p._chk", "_p._v")
-                     .filter(F.col("_v").isNotNull()))
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    repeated = (stacked.groupBy("_chk", "_v").agg(F.count(F.lit(1)).alias("_n"))
-                .filter(F.col("_n") > 1).select("_chk", F.lit(1).cast("long").alias("_f")))
-    zeros = spark.range(len(checks)).select(F.col("id").cast("int").alias("_chk"), F.lit(0).cast("long").alias("_f"))
-    per_check = repeated.unionByName(zeros).groupBy("_chk").agg(F.sum("_f").alias("_failures"))
-    meta = [F.array(*[F.lit(getattr(c, a)) for c in checks]) for a in ("model", "column", "kind")]
-    return per_check.select(
-        F.element_at(meta[0], F.col("_chk") + 1).alias("model"),
-        F.element_at(meta[1], F.col("_chk") + 1).alias("column_name"),
-        F.element_at(meta[2], F.col("_chk") + 1).alias("check"),
-        F.col("_failures").cast("long").alias("failures"),
-    )
+    numbered = dict(enumerate(checks))
+    stacked = reduce(DataFrame.unionByName, [
+        _single_pass(tables[model], {i: c for i, c in numbered.items() if c.model == model})
+        for model in dict.fromkeys(c.model for c in checks)])
+    uniques = [i for i, c in numbered.items() if c.kind == "unique"]
+    failed = (stacked.groupBy("_chk", "_v").agg(F.count(F.lit(1)).alias("_n"))
+              .filter(~F.col("_chk").isin(uniques) | (F.col("_n") > 1)))
+    totals = [F.sum(F.when(F.col("_chk") == i, F.col("_n") if c.kind == "not_null" else F.lit(1))).alias(f"_f{i}")
+              for i, c in numbered.items()]
+    rows = F.array(*[F.struct(*_row(c, F.coalesce(F.col(f"_f{i}"), F.lit(0)))) for i, c in numbered.items()])
+    return failed.agg(*totals).select(F.inline(rows))
 
 
 def run_checks(tables: dict[str, DataFrame], checks: list[Check] | None = None) -> DataFrame:
@@ -180,21 +174,16 @@ def run_checks(tables: dict[str, DataFrame], checks: list[Check] | None = None)
 
     failures: unique, distinct non-NULL values occurring more than once;
     not_null, NULL rows; accepted_values, distinct non-NULL values outside the
-    list; relationships, rows whose non-NULL key has no parent.  NULL-count and
-    accepted-value checks share one pass per table, and all unique checks
-    share one aggregation.  Without ``checks`` the declared ones run, those on
-    production orders only when that table is given.
+    list; relationships, rows whose non-NULL key has no parent.  All but the
+    relationships share one pass per table and one aggregation.  Without ``checks``
+    the declared ones run, those on production orders only when that table is given.
     """
     if checks is None:
         checks = DEFAULT_CHECKS + (PRODUCTION_ORDER_CHECKS if "production_orders" in tables else [])
     parts: list[DataFrame] = []
-    for model in dict.fromkeys(c.model for c in checks):
-        simple = [c for c in checks if c.model == model and c.kind in ("not_null", "accepted_values")]
-        if simple:
-            parts.append(_single_pass(tables[model], simple))
-    uniques = [c for c in checks if c.kind == "unique"]
-    if uniques:
-        parts.append(_unique_failures(tables, uniques))
+    on_values = [c for c in checks if c.kind != "relationships"]
+    if on_values:
+        parts.append(_value_failures(tables, on_values))
     for c in checks:
         if c.kind == "relationships":
             orphans = check_relationships(tables[c.model].select(c.column), c.column,

@@ -148,3 +148,16 @@ def test_simple_checks_read_each_table_once(spark):
     assert plan.count("LogicalRDD") + plan.count("LocalRelation") == 1
     unique = quality.run_checks({"production_orders": orders}, quality.PRODUCTION_ORDER_CHECKS[:1]).first()
     assert unique.failures == 1 and not unique.passed
+
+
+def test_all_checks_on_values_share_one_read_of_the_table(spark):
+    rows = [(1, "planned"), (1, "lost"), (1, "lost"), (None, ""), (None, "odd"), (2, None), (2, "planned"), (3, "planned")]
+    orders = spark.createDataFrame(rows, "prod_order_id long, status string")
+    report = quality.run_checks({"production_orders": orders}, quality.PRODUCTION_ORDER_CHECKS)
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") + plan.count("LocalRelation") == 1
+    # Unique and accepted values count distinct values, NULL being none of them; not_null counts rows.
+    assert {(r.column_name, r.check, r.failures, r.passed) for r in report.collect()} == {
+        ("prod_order_id", "unique", 2, False), ("prod_order_id", "not_null", 2, False), ("status", "accepted_values", 3, False)}
+    empty = quality.run_checks({"production_orders": orders.limit(0)}, quality.PRODUCTION_ORDER_CHECKS).collect()
+    assert [(r.failures, r.passed) for r in empty] == [(0, True)] * 3

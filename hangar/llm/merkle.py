op13_merkle_manifest: read proofs from the logs without copying them for every row

Symptom: Most of the CPU time of a manifest went into the stage that joins rows with their log and reads the proof from it.
Evidence: A log is one value of 65 KB. Functions with a lambda run outside generated code, so each joined row was written out with its whole log, which was copied again for every level: 117 of 167 CPU seconds over 0.5 GB of documents.
Fix: Logs are arrays of digests, of which one can be read alone, and the levels are plain expressions in the same generated code as the join.
Effect: at 0.6 GB of input CPU 354 -> 244 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.33 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 1834 -> 777 s, shuffle 1.59 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 13.20 -> 13.22 GB, longest task 120 -> 28 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 0.6 GB of input CPU 284 -> 198 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -22,21 +22,6 @@ from hangar.llm.texts import store
 #: Levels that one task builds, here logs of 2,047 digests.
 HEIGHT = 10
 
-# Each level h below the top gives one step: on which side the sibling is, and its digest (NULL where a
-# node at the right edge has none). `at` is the leaf's number in the log, `leaves` how many it has, and
-# `stop` the number of leaves up to the end of the sibling. If the sibling is complete, its last leaf is
-# stop - 1, and 2 * (stop - 1) - bit_count(stop - 1) nodes come before that leaf, then h on the way up.
-# Nodes that never become complete follow all others, the lowest first.
-_STEPS = """
-transform(transform(slice(sequence(0, levels), 1, levels),
-    h -> named_struct('h', h, 'left', (at >> h) & 1 = 1, 'stop', (((at >> h) ^ 1) + 1) << h)),
-  s -> named_struct('left', s.left, 'digest', case
-    when s.stop - (1L << s.h) >= leaves then null
-    else lower(hex(substring(log, 1 + 32 * cast(case
-      when s.stop <= leaves then 2 * (s.stop - 1) - bit_count(s.stop - 1) + s.h
-      else 2 * leaves - bit_count(leaves) + s.h - bit_count((leaves & -leaves) - 1) - 1 end as int), 32))) end))
-"""
-
 
 def row_digest(*columns: Column | str) -> Column:
     """SHA-256 of a row: of each value its length in bytes, a colon and its text, or ``-`` for NULL."""
@@ -75,18 +60,38 @@ def _builder(height: int):
         levels = height if first["block"] else (len(rows) - 1).bit_length()
         log = append_log(rows.sort_values("at")["digest"].tolist(), levels)
         return pd.DataFrame({"tree": [first["tree"]], "block": [first["block"]], "leaves": [len(rows)], "levels": [levels],
-                             "log": [bytes.fromhex("".join(log))], "top": [log[-1]]})
+                             "log": [[bytes.fromhex(node) for node in log]], "top": [log[-1]]})
 
     return build
 
 
+def _steps(height: int) -> Column:
+    """The part of a proof that one log gives: from each level below its top, on which side the sibling is, and its digest.
+
+    ``at`` is the leaf's number in the log and ``leaves`` how many it has. If a sibling is complete, its last
+    leaf is ``stop - 1``, and ``2 * (stop - 1) - bit_count(stop - 1)`` nodes come before that leaf, then h on the way
+    up. Nodes that never become complete follow all others, the lowest first. Where a node at the right edge has
+    no sibling, the digest is NULL. Levels are written out one by one, so that no row has to carry a copy of the log.
+    """
+    at, leaves = F.col("at"), F.col("leaves")
+    before = 2 * leaves - F.bit_count(leaves) - F.bit_count(leaves.bitwiseAND(-leaves) - 1) - 1
+    steps = []
+    for h in range(height):
+        start = F.shiftleft(F.shiftright(at, h).bitwiseXOR(F.lit(1)), h)
+        last = start + ((1 << h) - 1)
+        place = F.when(last < leaves, 2 * last - F.bit_count(last)).otherwise(before) + h
+        digest = F.when(start < leaves, F.lower(F.hex(F.get("log", place.cast("int")))))
+        steps.append(F.struct((F.shiftright(at, h) % 2 == 1).alias("left"), digest.alias("digest")))
+    return F.slice(F.array(*steps), F.lit(1), F.col("levels"))
+
+
 def _tiers(nodes: DataFrame, height: int) -> Iterator[DataFrame]:
     """Logs of all trees, tier by tier; ``nodes`` holds ``tree``, ``number`` and ``digest``."""
     last = nodes.agg(F.max("number")).first()[0]
     while last is not None:
         placed = nodes.select("tree", F.shiftright("number", height).alias("block"), (F.col("number") % (1 << height)).alias("at"), "digest")
         logs = store(placed.groupBy("tree", "block").applyInPandas(
-            _builder(height), "tree string, block long, leaves long, levels int, log binary, top string"))
+            _builder(height), "tree string, block long, leaves long, levels int, log array<binary>, top string"))
         yield logs
         nodes, last = logs.select("tree", F.col("block").alias("number"), F.col("top").alias("digest")), last >> height or None
 
@@ -112,7 +117,7 @@ def prove(rows: DataFrame, tree: str | None, order: list[str], digest: str = "le
         found = logs.select(F.col("tree").alias("_tree"), F.col("block").alias("_block"), "leaves", "levels", "log")
         proved = proved.withColumns({"block": F.shiftright("number", height), "at": F.col("number") % (1 << height)}).join(
             found, F.col("tree").eqNullSafe(F.col("_tree")) & (F.col("block") == F.col("_block"))).select(
-            "row", "tree", F.col("block").alias("number"), F.concat("proof", F.expr(_STEPS)).alias("proof"))
+            "row", "tree", F.col("block").alias("number"), F.concat("proof", _steps(height)).alias("proof"))
         roots = logs.select("tree", "top")
     return proved.select("row.*", "proof"), roots
 

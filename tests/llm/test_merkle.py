@@ -52,3 +52,10 @@ def test_log_lists_nodes_in_order_of_completion():
 def test_no_rows_no_roots(spark):
     none = spark.createDataFrame([], "doc_id long, lang string, leaf string")
     assert merkle.manifest(none, "lang", ["doc_id"]).count() == 0
+
+
+def test_rows_get_their_proofs_without_a_copy_of_the_log(spark):
+    rows = spark.createDataFrame([(i, f"{i:064x}") for i in range(5)], "doc_id long, leaf string")
+    proved, _ = merkle.prove(rows, None, ["doc_id"])
+    # Functions with a lambda run outside generated code, where every joined row is written out with all its columns.
+    assert "lambdafunction" not in proved._jdf.queryExecution().optimizedPlan().toString()
